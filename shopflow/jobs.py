@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import catalog, fact as fact_ops, reports
+from shopflow.operators import catalog, fact as fact_ops, orders, reports
+from shopflow.plans import ingest
+from shopflow.session import scratch_folder
 from shopflow.sources import api, tables
+from shopflow.sources.store import TableStore
 
 
 # ---------------------------------------------------------------- catalog
@@ -166,3 +169,181 @@ def revenue_by_category_brand(spark: SparkSession, tables_dir: str) -> DataFrame
 def price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.price_drift(tables.read_stored(spark, tables_dir, "order_items"),
                                tables.read_stored(spark, tables_dir, "products"))
+
+
+# ---------------------------------------------------------------- landed order lines
+
+def order_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed order lines with typed date and quantity and their first broken rule."""
+    typed = orders.typed_lines(tables.read_order_lines(spark, tables_dir))
+    return typed.select("file_name", "line_no", "order_id", "customer_id", "product_id",
+                        "order_date_parsed", "quantity_parsed", "violation")
+
+
+def _catalog_after_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored products after the feed catalog's validated upsert (lazy: no write)."""
+    wide = catalog.clean_catalog_wide(tables.read_raw_feeds(spark, tables_dir))
+    stored = tables.read_stored(spark, tables_dir, "products")
+    n, bad = ingest.check_catalog_batch(wide)
+    if n == 0 or bad:
+        return stored
+    return catalog.upsert_products(stored, catalog.narrow_catalog(wide))
+
+
+def order_batch_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, the lines that would make the loader reject it, by rule."""
+    return orders.batch_violations(tables.read_order_lines(spark, tables_dir),
+                                   _catalog_after_feed_ingest(spark, tables_dir))
+
+
+def order_header_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order headers each landed file proposes."""
+    return orders.header_extract(tables.read_order_lines(spark, tables_dir)).select(
+        "file_name", "order_id", "customer_id", "order_date", "first_line_no", "n_lines")
+
+
+def header_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose landed lines disagree on customer or date, with the winning values."""
+    return orders.header_conflicts(tables.read_order_lines(spark, tables_dir),
+                                   tables.read_stored(spark, tables_dir, "order_headers"))
+
+
+def line_price_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line with the price it would be stored at from this run's catalog."""
+    lines = tables.read_order_lines(spark, tables_dir).where("product_id IS NOT NULL")
+    price_catalog = catalog.clean_catalog(tables.read_raw_feeds(spark, tables_dir))
+    return orders.price_stamp(lines, price_catalog).select(
+        "file_name", "line_no", "product_id", "in_catalog", "unit_price_at_order")
+
+
+def order_item_id_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense line ids for all landed lines in load order, after the stored maximum."""
+    start = tables.read_stored(spark, tables_dir, "order_items").agg({"order_item_id": "max"}).first()[0] or 0
+    lines = tables.read_order_lines(spark, tables_dir).select(*orders.LOAD_ORDER)
+    return orders.dense_ids(lines, orders.LOAD_ORDER, int(start), "order_item_id").select(
+        "file_name", "line_no", "order_item_id")
+
+
+def replayed_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose content repeats an earlier file."""
+    return orders.replayed_files(tables.read_order_lines(spark, tables_dir))
+
+
+def duplicate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated lines within one landed file."""
+    return orders.duplicate_lines(tables.read_order_lines(spark, tables_dir))
+
+
+def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines counted by days between order date and landing."""
+    return orders.late_lines(tables.read_order_lines(spark, tables_dir))
+
+
+def default_priced_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored products missing from this run's catalog, whose lines get 0.00."""
+    return orders.default_priced_lines(tables.read_order_lines(spark, tables_dir),
+                                       tables.read_stored(spark, tables_dir, "products"),
+                                       catalog.clean_catalog(tables.read_raw_feeds(spark, tables_dir)))
+
+
+def order_headers_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New headers the landed lines would add if every file were accepted."""
+    return orders.insert_ignore_headers(tables.read_order_lines(spark, tables_dir),
+                                        tables.read_stored(spark, tables_dir, "order_headers"))
+
+
+# ---------------------------------------------------------------- loaders (write to a fresh store)
+
+def open_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    """A new store under the checkpoint root, holding the tables folder's stored tables."""
+    store = TableStore(spark, scratch_folder(spark, "store"))
+    store.initialize({name: tables.read_stored(spark, tables_dir, name)
+                      for name in ("products", "order_headers", "order_items")})
+    return store
+
+
+def store_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty the three stored tables with their fixed schemas; list their columns."""
+    store = open_store(spark, tables_dir)
+    store.reset()
+    store.reset()
+    rows = []
+    for name in ("products", "order_headers", "order_items"):
+        df = store.read(name)
+        if df.limit(1).count():
+            raise RuntimeError(f"{name} is not empty after a reset")
+        for pos, field in enumerate(df.schema.fields, start=1):
+            rows.append((name, pos, field.name, field.dataType.simpleString()))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+def catalog_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored products after loading both raw feeds as one validated catalog batch."""
+    store = open_store(spark, tables_dir)
+    ingest.ingest_feed_catalog(store, tables.read_raw_feeds(spark, tables_dir))
+    return store.read("products")
+
+
+def catalog_api_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored products after applying every landed API fetch in seq order."""
+    store = open_store(spark, tables_dir)
+    ingest.ingest_api_fetches(store, tables.read_table(spark, tables_dir, "api_responses"))
+    return store.read("products")
+
+
+def catalog_from_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored products after the feed ingest followed by every landed API fetch."""
+    store = open_store(spark, tables_dir)
+    ingest.ingest_feed_catalog(store, tables.read_raw_feeds(spark, tables_dir))
+    ingest.ingest_api_fetches(store, tables.read_table(spark, tables_dir, "api_responses"))
+    return store.read("products")
+
+
+def _loaded_store(spark: SparkSession, tables_dir: str) -> tuple[TableStore, DataFrame]:
+    """A store after the feed ingest and the load of every landed order file."""
+    store = open_store(spark, tables_dir)
+    raw = tables.read_raw_feeds(spark, tables_dir)
+    ingest.ingest_feed_catalog(store, raw)
+    report = ingest.load_order_files(store, tables.read_order_lines(spark, tables_dir),
+                                     catalog.clean_catalog(raw))
+    return store, report
+
+
+def order_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines read, verdict, headers and lines written."""
+    return _loaded_store(spark, tables_dir)[1]
+
+
+def order_headers_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored order headers after every landed file is loaded."""
+    return _loaded_store(spark, tables_dir)[0].read("order_headers")
+
+
+def order_items_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored order lines after every accepted landed file is appended."""
+    return _loaded_store(spark, tables_dir)[0].read("order_items")
+
+
+def full_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One complete ingest, reported per stored table."""
+    store = open_store(spark, tables_dir)
+    return ingest.full_ingest(store, tables.read_raw_feeds(spark, tables_dir),
+                              tables.read_order_lines(spark, tables_dir))
+
+
+def _ingested_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = open_store(spark, tables_dir)
+    ingest.full_ingest(store, tables.read_raw_feeds(spark, tables_dir),
+                       tables.read_order_lines(spark, tables_dir))
+    return fact_ops.sales_fact(store.read("order_items"), store.read("products"),
+                               store.read("order_headers"))
+
+
+def sales_kpis_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals over the stored tables after a full ingest."""
+    return reports.sales_kpis(_ingested_fact(spark, tables_dir))
+
+
+def daily_revenue_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-filled daily revenue over the stored tables after a full ingest."""
+    return reports.daily_revenue(_ingested_fact(spark, tables_dir))

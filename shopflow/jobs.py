@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import catalog, fact as fact_ops, orders, reports
-from shopflow.plans import ingest
+from shopflow.operators import approx, catalog, fact as fact_ops, orders, quality, reports, requests
+from shopflow.plans import dashboard, ingest
+from shopflow.plans.service import ProductService
 from shopflow.session import scratch_folder
 from shopflow.sources import api, tables
 from shopflow.sources.store import TableStore
@@ -347,3 +348,101 @@ def sales_kpis_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_revenue_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-filled daily revenue over the stored tables after a full ingest."""
     return reports.daily_revenue(_ingested_fact(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- audits
+
+def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the stored schema's rules in the three stored tables."""
+    parts = [quality.constraint_audit(tables.read_stored(spark, tables_dir, t), t)
+             for t in ("products", "order_headers", "order_items")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def foreign_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored order lines whose order or product does not exist."""
+    return quality.foreign_key_audit(tables.read_stored(spark, tables_dir, "order_items"),
+                                     tables.read_stored(spark, tables_dir, "order_headers"),
+                                     tables.read_stored(spark, tables_dir, "products"))
+
+
+def fact_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lines the sales fact leaves out or keeps without product data."""
+    return quality.fact_rows_dropped(tables.read_stored(spark, tables_dir, "order_items"),
+                                     tables.read_stored(spark, tables_dir, "order_headers"),
+                                     tables.read_stored(spark, tables_dir, "products"))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+def approx_orders_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct orders (exact when small) and exact revenue per category."""
+    return approx.approx_orders_by_category(stored_fact(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling products by units from one pass over the stored lines."""
+    return approx.heavy_products(tables.read_stored(spark, tables_dir, "order_items"))
+
+
+def approx_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct orders per order date across the landed lines."""
+    return approx.approx_daily_orders(orders.typed_lines(tables.read_order_lines(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- per-request reports
+
+def request_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals for every logged dashboard request."""
+    return requests.request_kpis(tables.read_table(spark, tables_dir, "report_requests"),
+                                 stored_fact(spark, tables_dir))
+
+
+def request_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-filled daily revenue for every logged dashboard request."""
+    return requests.request_daily_revenue(tables.read_table(spark, tables_dir, "report_requests"),
+                                          stored_fact(spark, tables_dir))
+
+
+def request_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-revenue products for every logged dashboard request."""
+    return requests.request_top_products(tables.read_table(spark, tables_dir, "report_requests"),
+                                         stored_fact(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- dashboard and service
+
+def sales_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact over the stored tables, materialized by order month."""
+    path = scratch_folder(spark, "sales-fact")
+    return dashboard.fact_columns(dashboard.materialize_fact(stored_fact(spark, tables_dir), path))
+
+
+def sales_fact_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact rebuilt after a full ingest, materialized by order month."""
+    path = scratch_folder(spark, "sales-fact")
+    return dashboard.fact_columns(dashboard.materialize_fact(_ingested_fact(spark, tables_dir), path))
+
+
+def sales_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every figure of the unfiltered dashboard, stacked into one long table."""
+    fact = dashboard.materialize_fact(stored_fact(spark, tables_dir), scratch_folder(spark, "sales-fact"))
+    return dashboard.stack_report(dashboard.sales_report(fact))
+
+
+def fact_cache_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact as the dashboard's hourly cache serves it: built on the first
+    request, then served from the cached copy while it is under an hour old."""
+    cache = dashboard.FactCache(spark, scratch_folder(spark, "fact-cache"),
+                                lambda: stored_fact(spark, tables_dir), ttl_seconds=3600)
+    cache.get()
+    served = cache.get()
+    if cache.builds != 1:
+        raise RuntimeError("the cache rebuilt a fresh fact")
+    return dashboard.fact_columns(served)
+
+
+def product_api_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product service's answers to every logged lookup (200 with the record, or 404)."""
+    service = ProductService(tables.read_raw_feeds(spark, tables_dir))
+    return service.answer(tables.read_table(spark, tables_dir, "lookup_requests"))

@@ -305,9 +305,9 @@ def _loaded_store(spark: SparkSession, tables_dir: str) -> tuple[TableStore, Dat
     store = open_store(spark, tables_dir)
     raw = tables.read_raw_feeds(spark, tables_dir)
     ingest.ingest_feed_catalog(store, raw)
-    report = ingest.load_order_files(store, tables.read_order_lines(spark, tables_dir),
-                                     catalog.clean_catalog(raw))
-    return store, report
+    load = ingest.load_order_files(store, tables.read_order_lines(spark, tables_dir),
+                                   catalog.clean_catalog(raw))
+    return store, load.report
 
 
 def order_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,13 @@ def _token() -> str:
     return uuid.uuid4().hex[:16]
 
 
+@dataclass
+class OrderLoad:
+    """One order load: its per-file report and the segment its rows went to."""
+    report: DataFrame
+    segment: str
+
+
 @dataclass
 class CatalogLoad:
     """Outcome of one catalog batch: 'loaded', 'empty' or 'invalid'."""
@@ -147,7 +154,7 @@ def _recover_half_written(store: TableStore) -> None:
 
 
 def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFrame,
-                     max_files: int | None = None, after_headers=None) -> DataFrame:
+                     max_files: int | None = None, after_headers=None) -> OrderLoad:
     """Load pending landed order files into stored headers and lines.
 
     ``lines`` are the landed CSV lines (file_name, line_no, landed_at and the
@@ -155,7 +162,8 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
     products that make a line valid are the stored products. Each file is
     all-or-nothing. ``max_files`` bounds one run to the first pending files
     in landing order; ``after_headers`` is called between the two table
-    writes. Returns the per-file report of this run.
+    writes. Returns the per-file report of this run and the segment name
+    under which its headers and lines were stored.
     """
     _recover_half_written(store)
     token = _token()
@@ -200,7 +208,7 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
         verdicts.unpersist()
     finally:
         judged.unpersist()
-    return store.progress_batch("order_files", token, FILE_REPORT_SCHEMA)
+    return OrderLoad(store.progress_batch("order_files", token, FILE_REPORT_SCHEMA), segment)
 
 
 def full_ingest(store: TableStore, raw_feeds: DataFrame, lines: DataFrame) -> DataFrame:
@@ -224,7 +232,7 @@ def full_ingest(store: TableStore, raw_feeds: DataFrame, lines: DataFrame) -> Da
         return spark.createDataFrame(rows, INGEST_REPORT_SCHEMA)
     product_load = load_catalog_batch(store, wide, f"feeds-{_token()}") if not bad else CatalogLoad("invalid", n, 0)
     price_catalog = cat.narrow_catalog(wide)
-    report = load_order_files(store, lines, price_catalog)
+    report = load_order_files(store, lines, price_catalog).report
     totals = report.agg(
         F.count(F.lit(1)).alias("files"),
         F.sum((F.col("status") == "rejected").cast("int")).alias("rejected"),

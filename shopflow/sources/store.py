@@ -32,6 +32,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas = dict(STORED_SCHEMAS)
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -86,7 +87,15 @@ class TableStore:
     # ------------------------------------------------------------ tables
 
     def schema(self, table: str) -> T.StructType:
-        return STORED_SCHEMAS[table]
+        return self._schemas[table]
+
+    def register(self, table: str, schema: T.StructType) -> None:
+        """Declare an extra table kept in the store (for example a running report)."""
+        self._schemas[table] = schema
+
+    def committed_segments(self, table: str) -> list[str]:
+        """Names of every committed segment of a table, in commit order."""
+        return [segment for _, _, segment in self._commits(table)]
 
     def read(self, table: str) -> DataFrame:
         """The committed contents of a stored table."""
@@ -96,6 +105,10 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_segment(self, table: str, segment: str) -> DataFrame:
+        """The rows of one segment of a stored table."""
+        return self.spark.read.schema(self.schema(table)).parquet(self._path(table, segment))
+
     def write(self, table: str, df: DataFrame, op: str, segment: str, commit: bool = True) -> str:
         """Write ``df`` as a segment and (by default) commit it.
 

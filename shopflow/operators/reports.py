@@ -94,7 +94,8 @@ def category_share(fact: DataFrame) -> DataFrame:
     """Each category's share of the revenue of all categorized lines."""
     per = revenue_by(fact, "category")
     total = F.sum("total_revenue").over(Window.partitionBy())
-    share = F.when(total != 0, (F.col("total_revenue") / total).cast("double"))
+    # Divide in double: a decimal quotient would keep only six decimals.
+    share = F.when(total != 0, F.col("total_revenue").cast("double") / total.cast("double"))
     return per.select("category", "total_revenue", share.alias("share"))
 
 

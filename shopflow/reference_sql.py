@@ -422,3 +422,250 @@ FROM report_requests r LEFT JOIN fact f
  AND (r.end_date IS NULL OR f.order_date <= r.end_date)
 GROUP BY r.request_id
 """
+
+
+# ---------------------------------------------------------------- loaders
+
+# The cleaned feed catalog before narrowing, its rule check, and the stored
+# products after the validated feed ingest ("cat").
+_KEEP_FIRST_WIDE = r"""
+{dst} AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS rn
+    FROM {src} WHERE product_id IS NOT NULL AND name IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+_RULES = r"""(length(product_id) > 50 OR length(name) > 255 OR length(category) > 100 OR length(brand) > 100
+  OR abs(price) >= 100000000 OR abs(rating) >= 10 OR reviews_count NOT BETWEEN -2147483648 AND 2147483647)"""
+
+_FEED_INGEST = (_CLEAN + "," + _KEEP_FIRST_WIDE.format(src="parsed", dst="wide", keys="product_id",
+                                                       order="feed_rank, file_name, pos") + r""",
+stats AS (SELECT count(*) AS n, count(*) FILTER (WHERE """ + _RULES + r""") AS bad FROM wide),
+cat AS (
+  SELECT * FROM products WHERE (SELECT n = 0 OR bad > 0 FROM stats)
+  UNION ALL SELECT * FROM products
+    WHERE (SELECT n > 0 AND bad = 0 FROM stats) AND product_id NOT IN (SELECT product_id FROM clean)
+  UNION ALL SELECT * FROM clean WHERE (SELECT n > 0 AND bad = 0 FROM stats)
+)""")
+
+CATALOG_FEED_INGEST = _FEED_INGEST + " SELECT * FROM cat"
+
+# Landed lines judged against the ingested catalog, file verdicts, and the
+# stored tables after every accepted file is loaded.
+_ORDER_LOAD = _FEED_INGEST + "," + _TYPED + r""",
+judged AS (
+  SELECT t.*,
+    CASE WHEN order_id IS NULL THEN 'missing_order_id'
+         WHEN customer_id IS NULL THEN 'missing_customer_id'
+         WHEN product_id IS NULL THEN 'missing_product_id'
+         WHEN order_date_parsed IS NULL THEN 'bad_order_date'
+         WHEN quantity_parsed IS NULL THEN 'bad_quantity'
+         WHEN length(order_id) > 50 OR length(customer_id) > 50 OR length(product_id) > 50 THEN 'too_long'
+         WHEN product_id NOT IN (SELECT product_id FROM cat) THEN 'unknown_product'
+    END AS violation
+  FROM typed t
+),
+files AS (SELECT file_name, landed_at, count(*) AS lines_in, count(violation) AS bad FROM judged GROUP BY file_name, landed_at),
+accepted AS (SELECT j.* FROM judged j JOIN files f ON j.file_name = f.file_name WHERE f.bad = 0),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at, file_name, line_no) AS rn
+                          FROM accepted) WHERE rn = 1),
+new_headers AS (SELECT order_id, customer_id, order_date_parsed AS order_date, file_name FROM firsts
+                WHERE order_id NOT IN (SELECT order_id FROM order_headers)),
+headers_after AS (SELECT * FROM order_headers UNION ALL SELECT order_id, customer_id, order_date FROM new_headers),
+new_items AS (
+  SELECT (COALESCE((SELECT max(order_item_id) FROM order_items), 0)
+          + row_number() OVER (ORDER BY a.landed_at, a.file_name, a.line_no))::BIGINT AS order_item_id,
+         a.order_id, a.product_id, a.quantity_parsed AS quantity,
+         (CASE WHEN c.product_id IS NOT NULL THEN c.price ELSE 0 END)::DECIMAL(10,2) AS unit_price_at_order
+  FROM accepted a LEFT JOIN clean c ON a.product_id = c.product_id
+),
+items_after AS (SELECT * FROM order_items UNION ALL SELECT * FROM new_items)"""
+
+ORDER_BATCH_VIOLATIONS = _ORDER_LOAD + r"""
+SELECT file_name, violation, count(*) AS n_lines, min(line_no) AS first_line_no
+FROM judged WHERE violation IS NOT NULL GROUP BY file_name, violation
+"""
+
+ORDER_FILE_LOAD = _ORDER_LOAD + r"""
+SELECT f.file_name, f.landed_at, f.lines_in, CASE WHEN f.bad > 0 THEN 'rejected' ELSE 'loaded' END AS status,
+       (SELECT count(*) FROM new_headers h WHERE h.file_name = f.file_name) AS headers_written,
+       CASE WHEN f.bad > 0 THEN 0 ELSE f.lines_in END AS lines_written
+FROM files f
+"""
+
+ORDER_HEADERS_AFTER_LOAD = _ORDER_LOAD + " SELECT * FROM headers_after"
+
+ORDER_ITEMS_AFTER_LOAD = _ORDER_LOAD + " SELECT * FROM items_after"
+
+FULL_INGEST_RUN = _ORDER_LOAD + r""",
+rep AS (SELECT count(*) AS n_files, count(*) FILTER (WHERE bad > 0) AS rejected FROM files),
+st AS (SELECT CASE WHEN rejected = 0 THEN 'ok' WHEN rejected = n_files THEN 'failed' ELSE 'partial' END AS s FROM rep)
+SELECT 'products' AS table_name, (SELECT count(*) FROM raw) AS rows_in,
+       (SELECT CASE WHEN bad = 0 THEN n ELSE 0 END FROM stats) AS rows_written,
+       (SELECT CASE WHEN bad = 0 THEN 'ok' ELSE 'failed' END FROM stats) AS status
+UNION ALL
+SELECT 'order_headers', (SELECT count(*) FROM (SELECT DISTINCT order_id, customer_id, order_date FROM order_csv_lines)),
+       (SELECT count(*) FROM new_headers), (SELECT s FROM st)
+UNION ALL
+SELECT 'order_items', (SELECT count(*) FROM order_csv_lines), (SELECT count(*) FROM new_items), (SELECT s FROM st)
+"""
+
+# The sales fact over the stored tables after the full ingest.
+_FACT_AFTER = r"""
+fact AS (
+  SELECT i.order_item_id, i.order_id, i.product_id, i.quantity, i.unit_price_at_order,
+         p.name, p.category, p.brand,
+         COALESCE(p.price, 0)::DECIMAL(10,2) AS price, COALESCE(p.rating, 0)::DECIMAL(3,2) AS rating,
+         COALESCE(p.reviews_count, 0)::INTEGER AS reviews_count,
+         h.customer_id, h.order_date,
+         (i.quantity * COALESCE(i.unit_price_at_order, 0))::DECIMAL(21,2) AS item_revenue
+  FROM items_after i JOIN headers_after h ON i.order_id = h.order_id
+  LEFT JOIN cat p ON i.product_id = p.product_id
+)"""
+
+SALES_FACT_AFTER_LOAD = _ORDER_LOAD + "," + _FACT_AFTER + " SELECT * FROM fact"
+
+SALES_KPIS_AFTER_LOAD = _ORDER_LOAD + "," + _FACT_AFTER + r"""
+SELECT COALESCE(sum(item_revenue), 0)::DECIMAL(31,2) AS total_revenue, count(DISTINCT order_id) AS total_orders,
+       COALESCE(sum(quantity), 0)::BIGINT AS total_products_sold
+FROM fact
+"""
+
+DAILY_REVENUE_AFTER_LOAD = _ORDER_LOAD + "," + _FACT_AFTER + r""",
+d AS (SELECT order_date, sum(item_revenue) AS revenue FROM fact GROUP BY order_date),
+s AS (SELECT unnest(generate_series((SELECT min(order_date) FROM d)::TIMESTAMP,
+                                   (SELECT max(order_date) FROM d)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS order_date)
+SELECT s.order_date, COALESCE(d.revenue, 0)::DECIMAL(31,2) AS revenue
+FROM s LEFT JOIN d ON s.order_date = d.order_date
+"""
+
+# ---------------------------------------------------------------- product API
+
+# Objects of successful array bodies, keys renamed, values as text.
+_API_ROWS = r"""
+objs AS (
+  SELECT seq, fetched_at, unnest(range(json_array_length(body::JSON)::BIGINT)) AS pos, body
+  FROM api_responses
+  WHERE status IS NOT NULL AND status < 400 AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+),
+api_raw AS (
+  SELECT seq, pos::INTEGER AS pos,
+    COALESCE(json_extract_string(body, '$[' || pos || '].product_id'), json_extract_string(body, '$[' || pos || '].item_id')) AS product_id,
+    COALESCE(json_extract_string(body, '$[' || pos || '].name'), json_extract_string(body, '$[' || pos || '].product_title')) AS name,
+    COALESCE(json_extract_string(body, '$[' || pos || '].category'), json_extract_string(body, '$[' || pos || '].department')) AS category,
+    COALESCE(json_extract_string(body, '$[' || pos || '].brand'), json_extract_string(body, '$[' || pos || '].manufacturer')) AS brand,
+    COALESCE(json_extract_string(body, '$[' || pos || '].price'), json_extract_string(body, '$[' || pos || '].cost')) AS price,
+    COALESCE(json_extract_string(body, '$[' || pos || '].rating'), json_extract_string(body, '$[' || pos || '].avg_review_score')) AS rating,
+    COALESCE(json_extract_string(body, '$[' || pos || '].reviews_count'), json_extract_string(body, '$[' || pos || '].num_reviews')) AS reviews_count
+  FROM objs
+)"""
+
+API_PAYLOAD_PARSE = "WITH " + _API_ROWS + " SELECT * FROM api_raw"
+
+CATALOG_API_INGEST = "WITH " + _API_ROWS + r""",
+api_as_raw AS (SELECT seq AS feed_rank, '' AS file_name, pos, product_id, name, category, brand, price, rating,
+                      reviews_count FROM api_raw),""" + _PARSE.format(src="api_as_raw", dst="api_parsed") + "," \
+    + _KEEP_FIRST_WIDE.format(src="api_parsed", dst="runs", keys="feed_rank, product_id", order="pos") + r""",
+valid AS (SELECT feed_rank FROM runs GROUP BY feed_rank
+          HAVING count(*) > 0 AND count(*) FILTER (WHERE """ + _RULES + r""") = 0),
+latest AS (
+  SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY product_id ORDER BY feed_rank DESC) AS rn2
+                 FROM runs r WHERE feed_rank IN (SELECT feed_rank FROM valid)) WHERE rn2 = 1
+)
+SELECT * FROM products WHERE product_id NOT IN (SELECT product_id FROM latest)
+UNION ALL
+SELECT product_id, name, category, brand, price::DECIMAL(10,2), rating::DECIMAL(3,2), reviews_count::INTEGER FROM latest
+"""
+
+# ---------------------------------------------------------------- per-request reports
+
+_REQUEST_MATCH = r"""
+matched AS (
+  SELECT r.request_id, f.*
+  FROM report_requests r JOIN fact f
+    ON (r.category IS NULL OR f.category = r.category)
+   AND (r.brand IS NULL OR f.brand = r.brand)
+   AND (r.start_date IS NULL OR f.order_date >= r.start_date)
+   AND (r.end_date IS NULL OR f.order_date <= r.end_date)
+)"""
+
+REQUEST_DAILY_REVENUE = "WITH " + _FACT + "," + _REQUEST_MATCH + r""",
+d AS (SELECT request_id, order_date, sum(item_revenue) AS revenue FROM matched GROUP BY request_id, order_date),
+b AS (SELECT request_id, min(order_date) AS lo, max(order_date) AS hi FROM d GROUP BY request_id),
+s AS (SELECT request_id, unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY))::DATE AS order_date FROM b)
+SELECT s.request_id, s.order_date, COALESCE(d.revenue, 0)::DECIMAL(31,2) AS revenue
+FROM s LEFT JOIN d ON s.request_id = d.request_id AND s.order_date = d.order_date
+"""
+
+REQUEST_TOP_PRODUCTS = "WITH " + _FACT + "," + _REQUEST_MATCH + r""",
+p AS (SELECT request_id, product_id, sum(item_revenue)::DECIMAL(31,2) AS total_revenue,
+             sum(quantity)::BIGINT AS total_quantity
+      FROM matched GROUP BY request_id, product_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY total_revenue DESC, product_id)::INTEGER AS rank FROM p)
+SELECT request_id, rank, product_id, total_revenue, total_quantity FROM r WHERE rank <= 10
+"""
+
+FORMATTED_PRODUCT_SUMMARY = "WITH " + _FACT + r""",
+s AS (SELECT product_id, any_value(name) AS product_name, any_value(category) AS category,
+             any_value(brand) AS brand, any_value(price) AS price, any_value(rating) AS rating,
+             any_value(reviews_count) AS total_reviews, sum(quantity)::BIGINT AS total_quantity_sold,
+             sum(item_revenue) AS total_revenue, count(DISTINCT order_id) AS number_of_orders
+      FROM fact GROUP BY product_id)
+SELECT product_id, product_name, category, brand, '$' || format('{:,.2f}', price::DOUBLE) AS price,
+       format('{:.2f}', rating::DOUBLE) AS average_rating, total_reviews, total_quantity_sold,
+       '$' || format('{:,.2f}', total_revenue::DOUBLE) AS total_revenue, number_of_orders
+FROM s
+"""
+
+CATALOG_FROM_ALL_SOURCES = _FEED_INGEST + "," + _API_ROWS + r""",
+api_as_raw AS (SELECT seq AS feed_rank, '' AS file_name, pos, product_id, name, category, brand, price, rating,
+                      reviews_count FROM api_raw),""" + _PARSE.format(src="api_as_raw", dst="api_parsed") + "," \
+    + _KEEP_FIRST_WIDE.format(src="api_parsed", dst="runs", keys="feed_rank, product_id", order="pos") + r""",
+valid AS (SELECT feed_rank FROM runs GROUP BY feed_rank
+          HAVING count(*) > 0 AND count(*) FILTER (WHERE """ + _RULES + r""") = 0),
+latest AS (
+  SELECT * FROM (SELECT r.*, row_number() OVER (PARTITION BY product_id ORDER BY feed_rank DESC) AS rn2
+                 FROM runs r WHERE feed_rank IN (SELECT feed_rank FROM valid)) WHERE rn2 = 1
+)
+SELECT * FROM cat WHERE product_id NOT IN (SELECT product_id FROM latest)
+UNION ALL
+SELECT product_id, name, category, brand, price::DECIMAL(10,2), rating::DECIMAL(3,2), reviews_count::INTEGER FROM latest
+"""
+
+STREAMING_CATEGORY_REVENUE = _ORDER_LOAD + "," + _FACT_AFTER + r""",
+c AS (SELECT category, sum(item_revenue)::DECIMAL(31,2) AS total_revenue FROM fact
+      WHERE category IS NOT NULL GROUP BY category)
+SELECT category, total_revenue, row_number() OVER (ORDER BY total_revenue DESC, category)::INTEGER AS rank FROM c
+"""
+
+# ---------------------------------------------------------------- landed-file audits
+
+HEADER_CONFLICTS = "WITH " + _TYPED + r""",
+l AS (SELECT *, COALESCE(CAST(order_date_parsed AS VARCHAR), 'raw:' || order_date) AS dk
+      FROM typed WHERE order_id IS NOT NULL),
+v AS (SELECT order_id, count(*) AS n_variants FROM (SELECT DISTINCT order_id, customer_id, dk FROM l) GROUP BY order_id),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY landed_at, file_name, line_no) AS rn
+                         FROM l) WHERE rn = 1),
+diff AS (SELECT DISTINCT l.order_id FROM l JOIN order_headers h ON l.order_id = h.order_id
+         WHERE l.customer_id IS DISTINCT FROM h.customer_id OR l.dk IS DISTINCT FROM CAST(h.order_date AS VARCHAR))
+SELECT v.order_id, v.n_variants, h.order_id IS NOT NULL AS stored,
+       CASE WHEN h.order_id IS NOT NULL THEN h.customer_id ELSE f.customer_id END AS winning_customer_id,
+       CASE WHEN h.order_id IS NOT NULL THEN h.order_date ELSE f.order_date_parsed END AS winning_order_date
+FROM v JOIN first f ON v.order_id = f.order_id LEFT JOIN order_headers h ON v.order_id = h.order_id
+WHERE v.n_variants > 1 OR v.order_id IN (SELECT order_id FROM diff)
+"""
+
+REPLAYED_ORDER_FILES = r"""
+WITH c AS (
+  SELECT file_name, any_value(landed_at) AS landed_at, count(*) AS n_lines,
+         string_agg(concat_ws('|', line_no::VARCHAR,
+                              COALESCE('"' || order_id || '"', 'NULL'), COALESCE('"' || customer_id || '"', 'NULL'),
+                              COALESCE('"' || order_date || '"', 'NULL'), COALESCE('"' || product_id || '"', 'NULL'),
+                              COALESCE('"' || quantity || '"', 'NULL')), chr(10) ORDER BY line_no) AS content
+  FROM order_csv_lines GROUP BY file_name
+),
+r AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY landed_at, file_name) AS original_file_name,
+             row_number() OVER (PARTITION BY content ORDER BY landed_at, file_name) AS rn FROM c)
+SELECT file_name, original_file_name, n_lines FROM r WHERE rn > 1
+"""

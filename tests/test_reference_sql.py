@@ -49,6 +49,23 @@ PAIRS = {
     "default_priced_lines": ref.DEFAULT_PRICED_LINES,
     "order_headers_insert_ignore": ref.ORDER_HEADERS_INSERT_IGNORE,
     "request_kpis": ref.REQUEST_KPIS,
+    "catalog_feed_ingest": ref.CATALOG_FEED_INGEST,
+    "order_batch_violations": ref.ORDER_BATCH_VIOLATIONS,
+    "order_file_load": ref.ORDER_FILE_LOAD,
+    "order_headers_after_load": ref.ORDER_HEADERS_AFTER_LOAD,
+    "order_items_after_load": ref.ORDER_ITEMS_AFTER_LOAD,
+    "full_ingest_run": ref.FULL_INGEST_RUN,
+    "sales_fact_after_load": ref.SALES_FACT_AFTER_LOAD,
+    "sales_kpis_after_load": ref.SALES_KPIS_AFTER_LOAD,
+    "daily_revenue_after_load": ref.DAILY_REVENUE_AFTER_LOAD,
+    "api_payload_parse": ref.API_PAYLOAD_PARSE,
+    "catalog_api_ingest": ref.CATALOG_API_INGEST,
+    "catalog_from_all_sources": ref.CATALOG_FROM_ALL_SOURCES,
+    "request_daily_revenue": ref.REQUEST_DAILY_REVENUE,
+    "request_top_products": ref.REQUEST_TOP_PRODUCTS,
+    "formatted_product_summary": ref.FORMATTED_PRODUCT_SUMMARY,
+    "header_conflicts": ref.HEADER_CONFLICTS,
+    "replayed_order_files": ref.REPLAYED_ORDER_FILES,
 }
 
 

@@ -221,7 +221,7 @@ def order_item_id_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense line ids for all landed lines in load order, after the stored maximum."""
     start = tables.read_stored(spark, tables_dir, "order_items").agg({"order_item_id": "max"}).first()[0] or 0
     lines = tables.read_order_lines(spark, tables_dir).select(*orders.LOAD_ORDER)
-    return orders.dense_ids(lines, orders.LOAD_ORDER, int(start), "order_item_id").select(
+    return orders.dense_line_ids(lines, int(start), "order_item_id").select(
         "file_name", "line_no", "order_item_id")
 
 
@@ -256,10 +256,11 @@ def order_headers_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFra
 # ---------------------------------------------------------------- loaders (write to a fresh store)
 
 def open_store(spark: SparkSession, tables_dir: str) -> TableStore:
-    """A new store under the checkpoint root, holding the tables folder's stored tables."""
+    """A new store under the checkpoint root whose first version of each stored
+    table is the tables folder's file (linked, not copied)."""
     store = TableStore(spark, scratch_folder(spark, "store"))
-    store.initialize({name: tables.read_stored(spark, tables_dir, name)
-                      for name in ("products", "order_headers", "order_items")})
+    store.link_initial({name: tables.table_path(tables_dir, name)
+                        for name in ("products", "order_headers", "order_items")})
     return store
 
 

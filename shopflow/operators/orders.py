@@ -144,34 +144,32 @@ def price_stamp(lines: DataFrame, price_catalog: DataFrame) -> DataFrame:
             .drop("_price", "_in"))
 
 
-def dense_ids(df: DataFrame, order: list, start: int, id_col: str) -> DataFrame:
-    """Number rows 1, 2, ... in the given order, plus ``start``, without a single-task sort.
-
-    The rows are range-partitioned and sorted by ``order``; each row takes
-    its position inside its partition, and a small table of partition sizes
-    (one row per partition) supplies the running offsets. The sorted rows are
-    checkpointed first, so a recomputation after a lost executor cannot
-    renumber them.
+# Lines per numbering bucket: a bucket is (file, line_no div LINES_PER_BUCKET),
+# so no bucket holds more lines than this whatever the size of one file.
+LINES_PER_BUCKET = 1 << 17
+
+
+def dense_line_ids(lines: DataFrame, start: int, id_col: str = "order_item_id") -> DataFrame:
+    """Number lines start+1, start+2, ... in load order (landed_at, file_name, line_no).
+
+    No global sort: files are numbered on the (small) table of distinct
+    files, lines are grouped into buckets of at most ``LINES_PER_BUCKET``
+    consecutive line numbers of one file, a running total over the bucket
+    sizes (one row per bucket) gives each bucket's offset, and a window
+    within each bucket numbers its lines. Every step is deterministic, so a
+    recomputation after a lost executor yields the same ids.
     """
-    spark = df.sparkSession
-    from shopflow.session import checkpoint_root
-    checkpoint_root(spark)
-    positioned = (df.orderBy(*order)
-                  .withColumn("_mid", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
-    low_bits = (1 << 33) - 1
-    with_part = (positioned
-                 .withColumn("_part", F.shiftright("_mid", 33))
-                 .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(low_bits))))
-    sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    # One row per partition of the sort: a size bounded by the shuffle partition count.
-    j = with_part.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return (j.withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
-            .drop("_mid", "_part", "_idx", "_offset"))
+    files = lines.select("landed_at", "file_name").distinct()
+    files = files.withColumn("_file", F.row_number().over(Window.orderBy("landed_at", "file_name")))
+    keyed = (lines.join(files, ["landed_at", "file_name"])
+             .withColumn("_bucket", F.floor(F.col("line_no") / F.lit(LINES_PER_BUCKET))))
+    sizes = keyed.groupBy("_file", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    within = Window.partitionBy("_file", "_bucket").orderBy("line_no")
+    return (keyed.join(offsets, ["_file", "_bucket"])
+            .withColumn(id_col, (F.lit(start) + F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+            .drop("_file", "_bucket", "_offset"))
 
 
 def replayed_files(lines: DataFrame) -> DataFrame:

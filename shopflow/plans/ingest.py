@@ -191,7 +191,7 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
 
         start = store.read("order_items").agg(F.max("order_item_id")).first()[0] or 0
         stamped = ords.price_stamp(accepted, price_catalog)
-        items = ords.dense_ids(stamped, ords.LOAD_ORDER, int(start), "order_item_id").select(
+        items = ords.dense_line_ids(stamped, int(start), "order_item_id").select(
             "order_item_id", "order_id", "product_id",
             F.col("quantity_parsed").alias("quantity"), "unit_price_at_order")
         store.write("order_items", items, "append", segment, commit=False)
@@ -220,10 +220,12 @@ def full_ingest(store: TableStore, raw_feeds: DataFrame, lines: DataFrame) -> Da
     """
     spark = store.spark
     wide = cat.clean_catalog_wide(raw_feeds).persist()
+    counts = lines.agg(F.count(F.lit(1)).alias("lines"),
+                       F.countDistinct(F.struct("order_id", "customer_id", "order_date")).alias("headers")).first()
     rows_in = {
         "products": raw_feeds.count(),
-        "order_headers": lines.select("order_id", "customer_id", "order_date").distinct().count(),
-        "order_items": lines.count(),
+        "order_headers": int(counts["headers"]),
+        "order_items": int(counts["lines"]),
     }
     n, bad = check_catalog_batch(wide)
     if n == 0:

@@ -53,6 +53,28 @@ class TableStore:
         self._fs.mkdirs(self._Path(folder))
         self._fs.create(self._Path(f"{folder}/{name}"), True).close()
 
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._Path(path))
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _segment_path(self, table: str, segment: str) -> str:
+        """Where a segment's files are: its own folder, or a linked existing table."""
+        link = self._path("_links", table, segment)
+        if self._fs.exists(self._Path(link)):
+            return self._read_text(link)
+        return self._path(table, segment)
+
     def exists(self, *parts: str) -> bool:
         return bool(self._fs.exists(self._Path(self._path(*parts))))
 
@@ -71,7 +93,7 @@ class TableStore:
         for _, op, segment in self._commits(table):
             if op == "overwrite":
                 live = []
-            live.append(self._path(table, segment))
+            live.append(self._segment_path(table, segment))
         return live
 
     def is_committed(self, table: str, segment: str) -> bool:
@@ -107,7 +129,7 @@ class TableStore:
 
     def read_segment(self, table: str, segment: str) -> DataFrame:
         """The rows of one segment of a stored table."""
-        return self.spark.read.schema(self.schema(table)).parquet(self._path(table, segment))
+        return self.spark.read.schema(self.schema(table)).parquet(self._segment_path(table, segment))
 
     def write(self, table: str, df: DataFrame, op: str, segment: str, commit: bool = True) -> str:
         """Write ``df`` as a segment and (by default) commit it.
@@ -138,6 +160,15 @@ class TableStore:
             empty = self.spark.createDataFrame([], self.schema(table))
             self.write(table, empty, "overwrite", f"reset-{n + 1:010d}")
 
+    def link_initial(self, paths: dict[str, str]) -> None:
+        """Use existing Parquet tables, as they are, as the first version of
+        each stored table. Nothing is copied; the store never writes there."""
+        for table, path in paths.items():
+            if self._commits(table):
+                continue
+            self._write_text(self._path("_links", table, "initial"), path)
+            self._commit(table, "overwrite", "initial")
+
     def initialize(self, tables: dict[str, DataFrame]) -> None:
         """Load given contents as the first version of each stored table."""
         for table, df in tables.items():

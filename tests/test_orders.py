@@ -9,14 +9,16 @@ import fixture_data as fx
 from shopflow.operators import approx, orders
 
 
-def test_dense_ids_match_a_global_sort(spark):
+def test_dense_line_ids_match_a_global_sort(spark, monkeypatch):
+    # Small buckets, so files span several of them.
+    monkeypatch.setattr(orders, "LINES_PER_BUCKET", 1000)
     rnd = random.Random(7)
     rows = [(f"f{rnd.randint(0, 9)}.csv", rnd.randint(0, 10 ** 6), dt.datetime(2024, 1, rnd.randint(1, 5)))
             for _ in range(3000)]
     rows = list({(r[0], r[1]): r for r in rows}.values())
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, landed_at timestamp").repartition(9)
     got = {(r.file_name, r.line_no): r.order_item_id
-           for r in orders.dense_ids(df, orders.LOAD_ORDER, 100, "order_item_id").collect()}
+           for r in orders.dense_line_ids(df, 100, "order_item_id").collect()}
     expected = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
     assert got == {(r[0], r[1]): 101 + i for i, r in enumerate(expected)}
 

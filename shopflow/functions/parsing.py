@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopflow.schemas import INT_MAX, INT_MIN
 
 # An optional minus sign, digits, and an optional fraction: "12", "-3", "12.70".
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -43,17 +42,20 @@ def parse_count(c) -> Column:
 
 
 def parse_int(c) -> Column:
-    """Digits with an optional minus sign, within int range, to int; else NULL."""
+    """Digits with an optional minus sign, within int range, to int; else NULL.
+
+    The pattern rules out spaces and signs the cast itself would accept;
+    ``try_cast`` gives NULL outside the int range.
+    """
     c = _col(c)
-    wide = F.when(c.rlike(INTEGER_PATTERN), c.try_cast("decimal(38,0)"))
-    return F.when(wide.between(INT_MIN, INT_MAX), wide.cast("int"))
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
 def parse_iso_date(c) -> Column:
     """ISO date text (optionally with a time) naming a real day, to a date; else NULL."""
     c = _col(c)
-    day = F.try_to_timestamp(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
-    return F.when(c.rlike(ISO_DATE_PATTERN), day.cast("date"))
+    # The pattern fixes the shape; the cast rejects days that do not exist.
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
 def utc_date(ts) -> Column:

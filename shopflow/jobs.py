@@ -96,6 +96,16 @@ def stored_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
                                tables.read_stored(spark, tables_dir, "order_headers"))
 
 
+def stored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with a header, their date and revenue, without product attributes."""
+    return fact_ops.order_lines(tables.read_stored(spark, tables_dir, "order_items"),
+                                tables.read_stored(spark, tables_dir, "order_headers"))
+
+
+def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_stored(spark, tables_dir, "products")
+
+
 def fact_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows for one example filter: Kitchen, any brand, March to August 2023."""
     return fact_ops.filter_fact(stored_fact(spark, tables_dir), category="Kitchen", brand=None,
@@ -123,24 +133,26 @@ def daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by(stored_fact(spark, tables_dir), "category")
+    return reports.revenue_by_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir),
+                                         "category")
 
 
 def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_by(stored_fact(spark, tables_dir), "brand", with_quantity=True).select(
+    return reports.revenue_by_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir),
+                                         "brand", with_quantity=True).select(
         "brand", "total_revenue", "total_quantity", "rank")
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.category_share(stored_fact(spark, tables_dir))
+    return reports.category_share_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir))
 
 
 def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_summary(stored_fact(spark, tables_dir))
+    return reports.product_summary_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_products(stored_fact(spark, tables_dir), 10)
+    return reports.top_products_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir), 10)
 
 
 def formatted_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +160,8 @@ def formatted_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def formatted_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.formatted_product_summary(stored_fact(spark, tables_dir))
+    return reports.format_product_summary(
+        reports.product_summary_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir)))
 
 
 def kpis_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

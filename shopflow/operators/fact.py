@@ -49,6 +49,26 @@ def sales_fact(items: DataFrame, products: DataFrame, headers: DataFrame) -> Dat
     )
 
 
+def order_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Fact rows without product attributes: lines with a header, their order
+    date and revenue. Reports keyed by product aggregate these first and
+    attach attributes afterwards, so the product join sees one row per
+    product instead of one per line."""
+    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price_at_order")
+    heads = headers.select("order_id", "customer_id", "order_date")
+    return lines.join(heads, "order_id", "inner").withColumn("item_revenue", line_revenue())
+
+
+def with_product_attributes(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach current product attributes to per-product rows, as the fact shows
+    them: NULL text for unknown products, 0 for missing price, rating, reviews."""
+    prods = products.select("product_id", "name", "category", "brand", "price", "rating", "reviews_count")
+    j = per_product.join(prods, "product_id", "left")
+    return (j.withColumn("price", F.coalesce(F.col("price"), F.lit(0).cast("decimal(10,2)")))
+            .withColumn("rating", F.coalesce(F.col("rating"), F.lit(0).cast("decimal(3,2)")))
+            .withColumn("reviews_count", F.coalesce(F.col("reviews_count"), F.lit(0)).cast("int")))
+
+
 def _as_date(value):
     if value is None or isinstance(value, dt.date):
         return value

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.formatting import count_text, money_text, rating_text
+from shopflow.operators.fact import with_product_attributes
 
 MONEY = "decimal(31,2)"
 
@@ -92,7 +93,11 @@ def revenue_by(fact: DataFrame, dim: str = "category", with_quantity: bool = Fal
 
 def category_share(fact: DataFrame) -> DataFrame:
     """Each category's share of the revenue of all categorized lines."""
-    per = revenue_by(fact, "category")
+    return _share(revenue_by(fact, "category"))
+
+
+def _share(per: DataFrame) -> DataFrame:
+    """Add each row's share of the summed total_revenue (rows are per category)."""
     total = F.sum("total_revenue").over(Window.partitionBy())
     # Divide in double: a decimal quotient would keep only six decimals.
     share = F.when(total != 0, F.col("total_revenue").cast("double") / total.cast("double"))
@@ -118,6 +123,52 @@ def product_summary(fact: DataFrame) -> DataFrame:
         "total_quantity_sold", "total_revenue", "number_of_orders")
 
 
+def product_summary_from_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``product_summary`` computed by aggregating order lines per product
+    before attaching attributes (one product row per sold product)."""
+    per = lines.groupBy("product_id").agg(
+        _units_sum().alias("total_quantity_sold"),
+        _money_sum().alias("total_revenue"),
+        F.countDistinct("order_id").cast("bigint").alias("number_of_orders"))
+    j = with_product_attributes(per, products)
+    return j.select(
+        "product_id", F.col("name").alias("product_name"), "category", "brand", "price",
+        F.col("rating").alias("average_rating"), F.col("reviews_count").alias("total_reviews"),
+        "total_quantity_sold", "total_revenue", "number_of_orders")
+
+
+def top_products_from_lines(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """``top_products`` from order lines: rank per-product totals, then look up
+    the attributes of the k winners only."""
+    per = lines.groupBy("product_id").agg(_money_sum().alias("total_revenue"),
+                                          _units_sum().alias("total_quantity"))
+    top = per.orderBy(F.desc("total_revenue"), F.asc("product_id")).limit(k)
+    prods = products.select("product_id", F.col("name").alias("product_name"), "category", "brand")
+    w = Window.orderBy(F.desc("total_revenue"), F.asc("product_id"))
+    return top.join(prods, "product_id", "left").select(
+        F.row_number().over(w).cast("int").alias("rank"), "product_id", "total_revenue",
+        "total_quantity", "product_name", "category", "brand")
+
+
+def revenue_by_from_lines(lines: DataFrame, products: DataFrame, dim: str = "category",
+                          with_quantity: bool = False) -> DataFrame:
+    """``revenue_by`` from order lines: sums per product first, then per
+    attribute value. Sums are exact decimals, so the two steps equal one."""
+    per = lines.groupBy("product_id").agg(_money_sum().alias("r"), _units_sum().alias("u"))
+    j = per.join(products.select("product_id", dim), "product_id")
+    aggs = [_money_sum("r").alias("total_revenue")]
+    if with_quantity:
+        aggs.append(_units_sum("u").alias("total_quantity"))
+    out = j.where(F.col(dim).isNotNull()).groupBy(dim).agg(*aggs)
+    w = Window.orderBy(F.desc("total_revenue"), F.asc(dim))
+    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def category_share_from_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``category_share`` from order lines via per-product sums."""
+    return _share(revenue_by_from_lines(lines, products, "category"))
+
+
 def product_totals(fact: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Revenue and units per product (and any extra keys), with name, category, brand."""
     keys = (extra_keys or []) + ["product_id", "name", "category", "brand"]
@@ -194,7 +245,11 @@ def formatted_kpis(fact: DataFrame) -> DataFrame:
 
 def formatted_product_summary(fact: DataFrame) -> DataFrame:
     """The product list with money and ratings as display text."""
-    s = product_summary(fact)
+    return format_product_summary(product_summary(fact))
+
+
+def format_product_summary(s: DataFrame) -> DataFrame:
+    """Render a product summary's money and ratings as display text."""
     return s.select(
         "product_id", "product_name", "category", "brand",
         money_text("price").alias("price"),

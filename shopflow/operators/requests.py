@@ -95,25 +95,40 @@ def request_daily_revenue(requests: DataFrame, fact: DataFrame) -> DataFrame:
 def request_top_products(requests: DataFrame, fact: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-revenue products for every request.
 
-    Product totals are kept per day only for requests with a date range;
-    requests without one use whole-period totals per product.
+    Requests without a date range use whole-period totals per product. For a
+    request with a range, calendar months lying wholly inside it are read
+    from per-product monthly totals and only the partial months at its two
+    ends from daily totals, so the join emits at most (months + ~60 edge
+    days) rows per matching product rather than one per day.
     """
     req = _requests_side(requests)
     per_day = (fact.groupBy("product_id", "category", "brand", "order_date")
                .agg(F.sum("item_revenue").alias("rev"), F.sum("quantity").alias("units")))
-    shaped = _expand_shapes(per_day)
+    shaped_days = _expand_shapes(per_day).withColumn("_month", F.trunc("order_date", "month"))
+    shaped_months = (shaped_days.groupBy("shape", "k_category", "k_brand", "product_id", "_month")
+                     .agg(F.sum("rev").alias("rev"), F.sum("units").alias("units")))
     dated = req.where(F.col("start_date").isNotNull() | F.col("end_date").isNotNull())
     undated = req.where(F.col("start_date").isNull() & F.col("end_date").isNull())
-    m1 = _match(shaped, dated).groupBy("request_id", "product_id").agg(
-        F.sum("rev").alias("total_revenue"), F.sum("units").alias("total_quantity"))
-    whole = (shaped.groupBy("shape", "k_category", "k_brand", "product_id")
-             .agg(F.sum("rev").alias("total_revenue"), F.sum("units").alias("total_quantity")))
-    cond = [whole["shape"] == undated["shape"],
-            whole["k_category"].eqNullSafe(undated["k_category"]),
-            whole["k_brand"].eqNullSafe(undated["k_brand"])]
-    m2 = whole.join(undated, cond).select("request_id", "product_id", "total_revenue", "total_quantity")
-    per = m1.unionByName(m2).select(
-        "request_id", "product_id", F.col("total_revenue").cast(MONEY).alias("total_revenue"),
-        F.col("total_quantity").cast("bigint").alias("total_quantity"))
+
+    def keys(a: DataFrame, b: DataFrame) -> list:
+        return [a["shape"] == b["shape"], a["k_category"].eqNullSafe(b["k_category"]),
+                a["k_brand"].eqNullSafe(b["k_brand"])]
+
+    month_end = F.last_day(F.col("_month"))
+    whole_month = ((dated["start_date"].isNull() | (F.col("_month") >= dated["start_date"]))
+                   & (dated["end_date"].isNull() | (month_end <= dated["end_date"])))
+    by_month = (shaped_months.join(dated, keys(shaped_months, dated) + [whole_month])
+                .select("request_id", "product_id", "rev", "units"))
+    in_range = ((dated["start_date"].isNull() | (F.col("order_date") >= dated["start_date"]))
+                & (dated["end_date"].isNull() | (F.col("order_date") <= dated["end_date"])))
+    by_day = (shaped_days.join(dated, keys(shaped_days, dated) + [in_range, ~whole_month])
+              .select("request_id", "product_id", "rev", "units"))
+    whole = (shaped_days.groupBy("shape", "k_category", "k_brand", "product_id")
+             .agg(F.sum("rev").alias("rev"), F.sum("units").alias("units")))
+    all_time = whole.join(undated, keys(whole, undated)).select("request_id", "product_id", "rev", "units")
+    per = (by_month.unionByName(by_day).unionByName(all_time)
+           .groupBy("request_id", "product_id")
+           .agg(F.sum("rev").cast(MONEY).alias("total_revenue"),
+                F.sum("units").cast("bigint").alias("total_quantity")))
     return top_per_group(per, ["request_id"], k).select(
         "request_id", "rank", "product_id", "total_revenue", "total_quantity")

@@ -669,3 +669,50 @@ r AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY lande
              row_number() OVER (PARTITION BY content ORDER BY landed_at, file_name) AS rn FROM c)
 SELECT file_name, original_file_name, n_lines FROM r WHERE rn > 1
 """
+
+# ---------------------------------------------------------------- dashboard
+
+SALES_DASHBOARD = "WITH " + _FACT + r""",
+cat_rev AS (SELECT category, sum(item_revenue)::DECIMAL(31,2) AS total_revenue FROM fact
+            WHERE category IS NOT NULL GROUP BY category),
+prod AS (SELECT product_id, sum(item_revenue)::DECIMAL(31,2) AS total_revenue, sum(quantity)::BIGINT AS total_quantity,
+                count(DISTINCT order_id) AS number_of_orders FROM fact GROUP BY product_id),
+d AS (SELECT order_date, sum(item_revenue) AS revenue FROM fact GROUP BY order_date),
+s AS (SELECT unnest(generate_series((SELECT min(order_date) FROM d)::TIMESTAMP,
+                                   (SELECT max(order_date) FROM d)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS order_date)
+SELECT DISTINCT 'facet' AS section, 'category' AS item, 'value' AS metric, category AS value FROM fact WHERE category IS NOT NULL
+UNION ALL SELECT DISTINCT 'facet', 'brand', 'value', brand FROM fact WHERE brand IS NOT NULL
+UNION ALL SELECT 'bounds', '', 'min_date', CAST(min(order_date) AS VARCHAR) FROM fact
+UNION ALL SELECT 'bounds', '', 'max_date', CAST(max(order_date) AS VARCHAR) FROM fact
+UNION ALL SELECT 'kpi', '', 'total_revenue', CAST(COALESCE(sum(item_revenue), 0)::DECIMAL(31,2) AS VARCHAR) FROM fact
+UNION ALL SELECT 'kpi', '', 'total_orders', CAST(count(DISTINCT order_id) AS VARCHAR) FROM fact
+UNION ALL SELECT 'kpi', '', 'total_products_sold', CAST(COALESCE(sum(quantity), 0)::BIGINT AS VARCHAR) FROM fact
+UNION ALL SELECT 'daily', CAST(s.order_date AS VARCHAR), 'revenue', CAST(COALESCE(d.revenue, 0)::DECIMAL(31,2) AS VARCHAR)
+          FROM s LEFT JOIN d ON s.order_date = d.order_date
+UNION ALL SELECT 'category', category, 'total_revenue', CAST(total_revenue AS VARCHAR) FROM cat_rev
+UNION ALL SELECT 'category', category, 'share',
+          regexp_replace(regexp_replace(CAST(round(total_revenue::DOUBLE / (SELECT sum(total_revenue) FROM cat_rev)::DOUBLE, 6)
+                                             ::DECIMAL(20,6) AS VARCHAR), '0+$', ''), '\.$', '.0')
+          FROM cat_rev
+UNION ALL SELECT 'top', product_id, m.metric, m.value FROM (
+          SELECT product_id, total_revenue, total_quantity FROM prod ORDER BY total_revenue DESC, product_id LIMIT 10) t,
+          LATERAL (SELECT 'total_revenue' AS metric, CAST(t.total_revenue AS VARCHAR) AS value
+                   UNION ALL SELECT 'total_quantity', CAST(t.total_quantity AS VARCHAR)) m
+UNION ALL SELECT 'product', product_id, 'total_quantity_sold', CAST(total_quantity AS VARCHAR) FROM prod
+UNION ALL SELECT 'product', product_id, 'total_revenue', CAST(total_revenue AS VARCHAR) FROM prod
+UNION ALL SELECT 'product', product_id, 'number_of_orders', CAST(number_of_orders AS VARCHAR) FROM prod
+"""
+
+STORE_RESET = r"""
+SELECT * FROM (VALUES
+  ('products', 1, 'product_id', 'string'), ('products', 2, 'name', 'string'),
+  ('products', 3, 'category', 'string'), ('products', 4, 'brand', 'string'),
+  ('products', 5, 'price', 'decimal(10,2)'), ('products', 6, 'rating', 'decimal(3,2)'),
+  ('products', 7, 'reviews_count', 'int'),
+  ('order_headers', 1, 'order_id', 'string'), ('order_headers', 2, 'customer_id', 'string'),
+  ('order_headers', 3, 'order_date', 'date'),
+  ('order_items', 1, 'order_item_id', 'bigint'), ('order_items', 2, 'order_id', 'string'),
+  ('order_items', 3, 'product_id', 'string'), ('order_items', 4, 'quantity', 'int'),
+  ('order_items', 5, 'unit_price_at_order', 'decimal(10,2)')
+) AS t(table_name, position, column_name, data_type)
+"""

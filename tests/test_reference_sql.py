@@ -66,6 +66,9 @@ PAIRS = {
     "formatted_product_summary": ref.FORMATTED_PRODUCT_SUMMARY,
     "header_conflicts": ref.HEADER_CONFLICTS,
     "replayed_order_files": ref.REPLAYED_ORDER_FILES,
+    "sales_dashboard": ref.SALES_DASHBOARD,
+    "store_reset": ref.STORE_RESET,
+    "fact_cache_refresh": ref.SALES_FACT,
 }
 
 

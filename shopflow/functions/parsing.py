@@ -58,6 +58,14 @@ def parse_iso_date(c) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
+def parse_order_date(c, fmt: str | None = None) -> Column:
+    """An order date from text: ISO by default, or an explicit datetime
+    pattern such as ``"dd/MM/yyyy"``; text that does not fit becomes NULL."""
+    if fmt is None:
+        return parse_iso_date(c)
+    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("date")
+
+
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     seconds = F.unix_seconds(_col(ts))

@@ -129,7 +129,12 @@ class TableStore:
 
     def read_segment(self, table: str, segment: str) -> DataFrame:
         """The rows of one segment of a stored table."""
-        return self.spark.read.schema(self.schema(table)).parquet(self._segment_path(table, segment))
+        return self.read_segments(table, [segment])
+
+    def read_segments(self, table: str, segments: list[str]) -> DataFrame:
+        """The rows of several segments of a stored table."""
+        paths = [self._segment_path(table, s) for s in segments]
+        return self.spark.read.schema(self.schema(table)).parquet(*paths)
 
     def write(self, table: str, df: DataFrame, op: str, segment: str, commit: bool = True) -> str:
         """Write ``df`` as a segment and (by default) commit it.

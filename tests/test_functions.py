@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.formatting import count_text, money_text, rating_text
 from shopflow.functions.parsing import (json_number_text, parse_count, parse_decimal, parse_int,
-                                        parse_iso_date, utc_date)
+                                        parse_iso_date, parse_order_date, utc_date)
 
 
 def _col(spark, values, fn, dtype="string"):
@@ -38,6 +38,11 @@ def test_parse_iso_date(spark):
                    None, None, None, None]
 
 
+def test_parse_order_date_with_explicit_format(spark):
+    got = _col(spark, ["04/01/2024", "31/02/2024", "2024-01-04"], lambda c: parse_order_date(c, "dd/MM/yyyy"))
+    assert got == [dt.date(2024, 1, 4), None, None]
+
+
 def test_utc_date_ignores_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:

@@ -27,8 +27,3 @@ def count_text(c) -> Column:
 def rating_text(c) -> Column:
     """A number with exactly two decimals and no separators."""
     return F.regexp_replace(F.format_number(_col(c), 2), ",", "")
-
-
-def plain_decimal_text(c) -> Column:
-    """A number as plain decimal text, with no separators or exponent."""
-    return _col(c).cast("string")

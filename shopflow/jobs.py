@@ -180,6 +180,16 @@ def revenue_by_category_brand(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.revenue_by_category_brand(stored_fact(spark, tables_dir))
 
 
+def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-filled revenue, orders and units per order month."""
+    return reports.monthly_revenue(stored_lines(spark, tables_dir))
+
+
+def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines, units, revenue and first/last order date per customer."""
+    return reports.customer_summary(stored_lines(spark, tables_dir))
+
+
 def price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.price_drift(tables.read_stored(spark, tables_dir, "order_items"),
                                tables.read_stored(spark, tables_dir, "products"))

@@ -9,7 +9,7 @@ smallest such key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.parsing import parse_int, parse_iso_date, utc_date

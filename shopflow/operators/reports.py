@@ -283,3 +283,35 @@ def price_drift(items: DataFrame, products: DataFrame) -> DataFrame:
     ).select(
         "product_id", "n_lines", "n_differing", "n_zero_priced", "n_unpriced", "current_price",
         "revenue_at_order", (F.col("_units") * c).cast(MONEY).alias("revenue_at_current"))
+
+
+def monthly_revenue(lines: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and units per order month ('yyyy-MM'), every
+    month from the first to the last included, zeros for months without
+    sales. Needs no product attributes, so it reads order lines only."""
+    monthly = (lines.withColumn("month_start", F.trunc("order_date", "month"))
+               .groupBy("month_start")
+               .agg(_money_sum().alias("revenue"),
+                    F.countDistinct("order_id").cast("bigint").alias("n_orders"),
+                    _units_sum().alias("units")))
+    bounds = monthly.agg(F.min("month_start").alias("_lo"), F.max("month_start").alias("_hi"))
+    spine = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    out = spine.join(monthly, "month_start", "left")
+    return out.select(
+        F.date_format("month_start", "yyyy-MM").alias("order_month"),
+        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
+        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
+
+
+def customer_summary(lines: DataFrame) -> DataFrame:
+    """Per customer with sales: distinct orders, lines, units, revenue and the
+    first and last order dates. A customer with a large share of the lines is
+    combined map-side like any other key."""
+    return lines.groupBy("customer_id").agg(
+        F.countDistinct("order_id").cast("bigint").alias("n_orders"),
+        F.count(F.lit(1)).alias("n_lines"),
+        _units_sum().alias("units"),
+        _money_sum().alias("revenue"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"))

@@ -716,3 +716,22 @@ SELECT * FROM (VALUES
   ('order_items', 5, 'unit_price_at_order', 'decimal(10,2)')
 ) AS t(table_name, position, column_name, data_type)
 """
+
+# ---------------------------------------------------------------- added reports
+
+MONTHLY_REVENUE = "WITH " + _FACT + r""",
+m AS (SELECT date_trunc('month', order_date)::DATE AS month_start, sum(item_revenue) AS revenue,
+             count(DISTINCT order_id) AS n_orders, sum(quantity) AS units FROM fact GROUP BY 1),
+s AS (SELECT unnest(generate_series((SELECT min(month_start) FROM m)::TIMESTAMP,
+                                   (SELECT max(month_start) FROM m)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month_start)
+SELECT strftime(s.month_start, '%Y-%m') AS order_month, COALESCE(revenue, 0)::DECIMAL(31,2) AS revenue,
+       COALESCE(n_orders, 0)::BIGINT AS n_orders, COALESCE(units, 0)::BIGINT AS units
+FROM s LEFT JOIN m ON s.month_start = m.month_start
+"""
+
+CUSTOMER_SUMMARY = "WITH " + _FACT + r"""
+SELECT customer_id, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines, sum(quantity)::BIGINT AS units,
+       sum(item_revenue)::DECIMAL(31,2) AS revenue, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date
+FROM fact GROUP BY customer_id
+"""

@@ -70,3 +70,13 @@ def test_heavy_products(spark):
     got = {r.product_id: r.approx_units for r in approx.heavy_products(items).collect()}
     # N = 500 + 400 + 4 = 904; 'hot' has 55%; 'mid' 0.44% is below the cut.
     assert got == {"hot": 500}
+
+
+def test_violations_follow_the_rule_order(spark):
+    rows = [("f.csv", 2, dt.datetime(2024, 1, 1), None, None, "bad", None, "x"),
+            ("f.csv", 3, dt.datetime(2024, 1, 1), "O1", "C1", "2024-01-01", "P1", "2.5"),
+            ("f.csv", 4, dt.datetime(2024, 1, 1), "O" * 51, "C1", "2024-01-01", "P1", "1"),
+            ("f.csv", 5, dt.datetime(2024, 1, 1), "O2", "C1", "2024-01-01 10:00:00", "P1", "-1")]
+    got = [r.violation for r in orders.typed_lines(fx.lines(spark, rows)).orderBy("line_no").collect()]
+    assert got == ["missing_order_id", "bad_quantity", "too_long", None]
+    assert set(got) - {None} <= set(orders.LINE_RULES)

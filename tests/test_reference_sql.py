@@ -69,6 +69,8 @@ PAIRS = {
     "sales_dashboard": ref.SALES_DASHBOARD,
     "store_reset": ref.STORE_RESET,
     "fact_cache_refresh": ref.SALES_FACT,
+    "monthly_revenue": ref.MONTHLY_REVENUE,
+    "customer_summary": ref.CUSTOMER_SUMMARY,
 }
 
 

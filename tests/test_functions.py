@@ -1,4 +1,4 @@
-"""Text parsing and display formats, including malformed input."""
+"""Text parsing and display formats, including malformed input (made up for the tests)."""
 
 from decimal import Decimal as D
 import datetime as dt

@@ -1,4 +1,7 @@
-"""Order-line operators checked against brute-force versions on small rows."""
+"""Order-line operators checked against brute-force versions on small rows.
+
+The order lines built here are made up for the tests.
+"""
 
 import datetime as dt
 import random

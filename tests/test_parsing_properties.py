@@ -1,4 +1,7 @@
-"""Generated text through the parsers, checked against plain Python rules."""
+"""Generated text through the parsers, checked against plain Python rules.
+
+All input is generated for the tests.
+"""
 
 import datetime as dt
 import re

@@ -113,70 +113,86 @@ def fact_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category and brand choices of the dashboard: distinct values of the unfiltered fact, ranked in code-point order."""
     return reports.report_facets(stored_fact(spark, tables_dir))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last order date of the unfiltered fact (the dashboard's default range)."""
     return reports.date_bounds(stored_fact(spark, tables_dir))
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline totals: revenue, distinct orders and units over the whole fact."""
     return reports.sales_kpis(stored_fact(spark, tables_dir))
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per day from the first to the last sale, 0.00 on days without sales."""
     return reports.daily_revenue(stored_fact(spark, tables_dir))
 
 
 def daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders, lines and units per day, zeros on days without sales."""
     return reports.daily_orders(stored_fact(spark, tables_dir))
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category, largest first; lines without a category are left out."""
     return reports.revenue_by_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir),
                                          "category")
 
 
 def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units per brand, largest first; lines without a brand are left out."""
     return reports.revenue_by_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir),
                                          "brand", with_quantity=True).select(
         "brand", "total_revenue", "total_quantity", "rank")
 
 
 def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of the revenue of all categorized lines."""
     return reports.category_share_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir))
 
 
 def product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sold product: current attributes, units, revenue and distinct orders."""
     return reports.product_summary_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most revenue (ties by product id)."""
     return reports.top_products_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir), 10)
 
 
 def formatted_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline totals as display text ('$1,324.46', '1,234')."""
     return reports.formatted_kpis(stored_fact(spark, tables_dir))
 
 
 def formatted_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product summary with money and ratings as display text."""
     return reports.format_product_summary(
         reports.product_summary_from_lines(stored_lines(spark, tables_dir), _products(spark, tables_dir)))
 
 
 def kpis_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline totals under each category filter, all categories at once."""
     return reports.kpis_by_category(stored_fact(spark, tables_dir))
 
 
 def daily_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-filled daily revenue per category, each over its own span of days."""
     return reports.daily_revenue_by_category(stored_fact(spark, tables_dir))
 
 
 def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-revenue products within each category."""
     return reports.top_products_by_category(stored_fact(spark, tables_dir), 10)
 
 
 def revenue_by_category_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and distinct orders per (category, brand) pair."""
     return reports.revenue_by_category_brand(stored_fact(spark, tables_dir))
 
 
@@ -191,6 +207,7 @@ def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored product: how the prices its lines were stored at compare with its current price."""
     return reports.price_drift(tables.read_stored(spark, tables_dir, "order_items"),
                                tables.read_stored(spark, tables_dir, "products"))
 

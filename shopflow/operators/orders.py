@@ -149,7 +149,8 @@ def price_stamp(lines: DataFrame, price_catalog: DataFrame) -> DataFrame:
 LINES_PER_BUCKET = 1 << 17
 
 
-def dense_line_ids(lines: DataFrame, start: int, id_col: str = "order_item_id") -> DataFrame:
+def dense_line_ids(lines: DataFrame, start: int, id_col: str = "order_item_id",
+                   files: DataFrame | None = None) -> DataFrame:
     """Number lines start+1, start+2, ... in load order (landed_at, file_name, line_no).
 
     No global sort: files are numbered on the (small) table of distinct
@@ -157,9 +158,12 @@ def dense_line_ids(lines: DataFrame, start: int, id_col: str = "order_item_id")
     consecutive line numbers of one file, a running total over the bucket
     sizes (one row per bucket) gives each bucket's offset, and a window
     within each bucket numbers its lines. Every step is deterministic, so a
-    recomputation after a lost executor yields the same ids.
+    recomputation after a lost executor yields the same ids. ``files`` may
+    give the distinct (landed_at, file_name) pairs when the caller has them.
     """
-    files = lines.select("landed_at", "file_name").distinct()
+    if files is None:
+        files = lines.select("landed_at", "file_name").distinct()
+    files = files.select("landed_at", "file_name")
     files = files.withColumn("_file", F.row_number().over(Window.orderBy("landed_at", "file_name")))
     keyed = (lines.join(files, ["landed_at", "file_name"])
              .withColumn("_bucket", F.floor(F.col("line_no") / F.lit(LINES_PER_BUCKET))))

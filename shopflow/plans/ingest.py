@@ -191,7 +191,8 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
 
         start = store.read("order_items").agg(F.max("order_item_id")).first()[0] or 0
         stamped = ords.price_stamp(accepted, price_catalog)
-        items = ords.dense_line_ids(stamped, int(start), "order_item_id").select(
+        loaded_files = verdicts.where(F.col("status") == "loaded").select("landed_at", "file_name")
+        items = ords.dense_line_ids(stamped, int(start), "order_item_id", files=loaded_files).select(
             "order_item_id", "order_id", "product_id",
             F.col("quantity_parsed").alias("quantity"), "unit_price_at_order")
         store.write("order_items", items, "append", segment, commit=False)

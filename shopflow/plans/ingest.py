@@ -41,6 +41,8 @@ FILE_REPORT_SCHEMA = T.StructType([
     T.StructField("lines_written", T.LongType()),
 ])
 
+ITEM_IDS_SCHEMA = T.StructType([T.StructField("max_order_item_id", T.LongType())])
+
 FETCH_PROGRESS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("outcome", T.StringType()),
@@ -61,9 +63,10 @@ def _token() -> str:
 
 @dataclass
 class OrderLoad:
-    """One order load: its per-file report and the segment its rows went to."""
+    """One order load: its per-file report and the segment its rows went to
+    (None when there was nothing to load)."""
     report: DataFrame
-    segment: str
+    segment: str | None
 
 
 @dataclass
@@ -85,24 +88,25 @@ def load_catalog_batch(store: TableStore, wide: DataFrame, segment: str) -> Cata
     """Validate a cleaned catalog batch and upsert it into stored products.
 
     Nothing is written when the batch is empty or any row breaks a rule.
+    The caller may cache ``wide``; it is read twice (check, then write).
     """
-    wide = wide.persist()
-    try:
-        n, bad = check_catalog_batch(wide)
-        if n == 0:
-            return CatalogLoad("empty", 0, 0)
-        if bad:
-            return CatalogLoad("invalid", n, 0)
-        batch = cat.narrow_catalog(wide)
-        store.write("products", cat.upsert_products(store.read("products"), batch), "overwrite", segment)
-        return CatalogLoad("loaded", n, n)
-    finally:
-        wide.unpersist()
+    n, bad = check_catalog_batch(wide)
+    if n == 0:
+        return CatalogLoad("empty", 0, 0)
+    if bad:
+        return CatalogLoad("invalid", n, 0)
+    batch = cat.narrow_catalog(wide)
+    store.write("products", cat.upsert_products(store.read("products"), batch), "overwrite", segment)
+    return CatalogLoad("loaded", n, n)
 
 
 def ingest_feed_catalog(store: TableStore, raw_feeds: DataFrame) -> CatalogLoad:
     """Clean both raw feeds as one batch and upsert it into stored products."""
-    return load_catalog_batch(store, cat.clean_catalog_wide(raw_feeds), f"feeds-{_token()}")
+    wide = cat.clean_catalog_wide(raw_feeds).persist()
+    try:
+        return load_catalog_batch(store, wide, f"feeds-{_token()}")
+    finally:
+        wide.unpersist()
 
 
 def ingest_api_fetches(store: TableStore, responses: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def ingest_api_fetches(store: TableStore, responses: DataFrame) -> DataFrame:
     pending = responses.join(done, "seq", "left_anti").persist()
     try:
         parsed = parse_api_payloads(pending)
-        wide = cat.clean_catalog_wide(parsed, keys=["seq", "product_id"], order=["seq", "pos"])
+        wide = cat.clean_catalog_wide(parsed, keys=["seq", "product_id"], order=["seq", "pos"]).persist()
         runs = (wide.groupBy("seq")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum((cat.catalog_violations(wide) > 0).cast("int")).alias("bad")))
@@ -139,6 +143,7 @@ def ingest_api_fetches(store: TableStore, responses: DataFrame) -> DataFrame:
             token = _token()
         store.record_progress("api_fetches", progress, token)
         valid.unpersist()
+        wide.unpersist()
         return store.progress("api_fetches", FETCH_PROGRESS_SCHEMA)
     finally:
         pending.unpersist()
@@ -153,6 +158,25 @@ def _recover_half_written(store: TableStore) -> None:
             store.commit("order_items", "append", segment)
 
 
+def stored_max_item_id(store: TableStore) -> int:
+    """The largest stored line id, without scanning the lines when possible.
+
+    Each load records the largest id of its lines segment (or the id it
+    started after, when it wrote none), so every record is at least the
+    maximum of the lines stored before it. When every load segment of the
+    current table has a record, the answer is the largest record; otherwise
+    (the first load, or lines written some other way) the id column of the
+    stored lines is scanned once.
+    """
+    live = store.live_segments("order_items")
+    loads = [seg[len("load-"):] for seg in live if seg.startswith("load-")]
+    recorded = set(store.progress_batches("order_item_ids"))
+    if loads and all(b in recorded for b in loads):
+        ids = store.progress_rows("order_item_ids", loads, ITEM_IDS_SCHEMA)
+        return int(ids.agg(F.max("max_order_item_id")).first()[0] or 0)
+    return int(store.read("order_items").agg(F.max("order_item_id")).first()[0] or 0)
+
+
 def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFrame,
                      max_files: int | None = None, after_headers=None) -> OrderLoad:
     """Load pending landed order files into stored headers and lines.
@@ -177,6 +201,9 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
     judged = ords.judge_lines(pending, store.read("products")).persist()
     try:
         verdicts = ords.file_verdicts(judged).persist()
+        if verdicts.limit(1).count() == 0:
+            verdicts.unpersist()
+            return OrderLoad(store.spark.createDataFrame([], FILE_REPORT_SCHEMA), None)
         loaded = verdicts.where(F.col("status") == "loaded").select("file_name")
         accepted = judged.join(loaded, "file_name", "left_semi")
 
@@ -189,13 +216,18 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
         if after_headers is not None:
             after_headers()
 
-        start = store.read("order_items").agg(F.max("order_item_id")).first()[0] or 0
+        start = stored_max_item_id(store)
         stamped = ords.price_stamp(accepted, price_catalog)
         loaded_files = verdicts.where(F.col("status") == "loaded").select("landed_at", "file_name")
         items = ords.dense_line_ids(stamped, int(start), "order_item_id", files=loaded_files).select(
             "order_item_id", "order_id", "product_id",
             F.col("quantity_parsed").alias("quantity"), "unit_price_at_order")
+        items = items.persist()
         store.write("order_items", items, "append", segment, commit=False)
+        top = items.agg(F.max("order_item_id")).first()[0]
+        store.record_progress("order_item_ids", store.spark.createDataFrame(
+            [(int(top) if top is not None else int(start),)], ITEM_IDS_SCHEMA), token)
+        items.unpersist()
 
         headers_per_file = new_headers.groupBy("file_name").agg(F.count(F.lit(1)).alias("headers_written"))
         report = (verdicts.join(headers_per_file, "file_name", "left")

@@ -87,15 +87,19 @@ class TableStore:
             out.append((int(seq), op, segment))
         return sorted(out)
 
-    def segments(self, table: str) -> list[str]:
-        """Paths of the committed segments of the current version, oldest first."""
+    def live_segments(self, table: str) -> list[str]:
+        """Names of the committed segments of the current version, oldest first."""
         live: list[str] = []
         for _, op, segment in self._commits(table):
             if op == "overwrite":
                 live = []
-            live.append(self._segment_path(table, segment))
+            live.append(segment)
         return live
 
+    def segments(self, table: str) -> list[str]:
+        """Paths of the committed segments of the current version, oldest first."""
+        return [self._segment_path(table, s) for s in self.live_segments(table)]
+
     def is_committed(self, table: str, segment: str) -> bool:
         return any(s == segment for _, _, s in self._commits(table))
 
@@ -195,6 +199,11 @@ class TableStore:
         return [n for n in self._list_names(folder) if not n.startswith((".", "_"))
                 and self._fs.exists(self._Path(f"{folder}/{n}/_SUCCESS"))]
 
+    def progress_rows(self, name: str, batches: list[str], schema: T.StructType) -> DataFrame:
+        """The rows of the given complete progress batches."""
+        paths = [self._path("_progress", name, b) for b in batches]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def progress_batch(self, name: str, batch: str, schema: T.StructType) -> DataFrame:
         """The rows of one complete progress batch."""
         return self.spark.read.schema(schema).parquet(self._path("_progress", name, batch))

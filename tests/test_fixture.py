@@ -221,3 +221,23 @@ def test_restart_between_headers_and_lines(spark, scratch, raw):
     ingest.load_order_files(resumed, fx.lines(spark, more), price_catalog)
     for table in ("order_headers", "order_items"):
         assert sorted(map(tuple, straight.read(table).collect())) == sorted(map(tuple, resumed.read(table).collect()))
+
+
+def test_file_by_file_equals_one_load(spark, scratch, raw):
+    price_catalog = catalog.clean_catalog(raw)
+    later = dt.datetime(2024, 4, 1)
+    more = list(fx.ORDER_LINES) + [("orders-b.csv", 2, later, "O7", "C3", "2024-03-30", "P6", "2"),
+                                   ("orders-c.csv", 2, later + dt.timedelta(days=1), "O8", "C3", "2024-03-31", "P9", "1"),
+                                   ("orders-d.csv", 2, later + dt.timedelta(days=2), "O1", "C8", "2024-03-30", "P2", "1")]
+    once = _empty_store(spark, scratch + "-a")
+    ingest.ingest_feed_catalog(once, raw)
+    ingest.load_order_files(once, fx.lines(spark, more), price_catalog)
+
+    stepwise = _empty_store(spark, scratch + "-b")
+    ingest.ingest_feed_catalog(stepwise, raw)
+    for _ in range(4):
+        ingest.load_order_files(stepwise, fx.lines(spark, more), price_catalog, max_files=1)
+    assert ingest.load_order_files(stepwise, fx.lines(spark, more), price_catalog).segment is None
+    for table in ("order_headers", "order_items"):
+        assert sorted(map(tuple, once.read(table).collect())) == sorted(map(tuple, stepwise.read(table).collect()))
+    assert ingest.stored_max_item_id(stepwise) == 9

@@ -184,26 +184,28 @@ def incomplete_products(raw: DataFrame) -> DataFrame:
 def duplicate_products(raw: DataFrame) -> DataFrame:
     """Per product id with several complete rows: the kept row and the drop counts.
 
-    Two aggregations instead of a window: rows are first grouped by their
-    exact values (NULLs group together), then by product id. Both steps
-    combine map-side, so a product repeated millions of times never lands
-    whole in one task.
+    Rows are counted per distinct value combination (NULLs group together)
+    with hash aggregations, the kept row comes from a keep-first window that
+    Spark trims per partition before the shuffle, and rows equal to the kept
+    one are found by joining the (few) value combinations, so a product
+    repeated millions of times never lands whole in one task.
     """
     value_cols = PRODUCT_ATTRIBUTES
-    variants = (drop_incomplete(raw)
-                .groupBy("product_id", *value_cols)
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.min(F.struct(*ARRIVAL_ORDER)).alias("first")))
-    per_id = (variants.groupBy("product_id")
-              .agg(F.sum("n").alias("n_rows"),
-                   F.min(F.struct(F.col("first").alias("o"), F.col("n").alias("n"))).alias("kept")))
-    return (per_id.where(F.col("n_rows") >= 2)
+    complete = drop_incomplete(raw)
+    variants = complete.groupBy("product_id", *value_cols).agg(F.count(F.lit(1)).alias("n"))
+    per_id = variants.groupBy("product_id").agg(F.sum("n").alias("n_rows")).where(F.col("n_rows") >= 2)
+    kept = keep_first(complete, ["product_id"], ARRIVAL_ORDER).select(
+        "product_id", *ARRIVAL_ORDER, *[F.col(c).alias(f"k_{c}") for c in value_cols])
+    same = [variants[c].eqNullSafe(kept[f"k_{c}"]) for c in value_cols]
+    kept_n = (variants.join(kept, [variants["product_id"] == kept["product_id"], *same])
+              .select(variants["product_id"], F.col("n").alias("n_kept")))
+    return (per_id.join(kept, "product_id").join(kept_n, "product_id")
             .select("product_id",
-                    F.col("kept.o.feed_rank").alias("kept_feed_rank"),
-                    F.col("kept.o.file_name").alias("kept_file_name"),
-                    F.col("kept.o.pos").alias("kept_pos"),
+                    F.col("feed_rank").alias("kept_feed_rank"),
+                    F.col("file_name").alias("kept_file_name"),
+                    F.col("pos").alias("kept_pos"),
                     F.col("n_rows").cast("bigint").alias("n_rows"),
-                    (F.col("n_rows") - F.col("kept.n")).cast("bigint").alias("n_conflicting")))
+                    (F.col("n_rows") - F.col("n_kept")).cast("bigint").alias("n_conflicting")))
 
 
 def unparsable_values(raw: DataFrame) -> DataFrame:

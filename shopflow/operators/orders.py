@@ -102,31 +102,35 @@ def insert_ignore_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def header_conflicts(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Orders whose lines disagree on customer or date, or differ from the stored header."""
+    """Orders whose lines disagree on customer or date, or differ from the stored header.
+
+    Built from hash aggregations over the distinct (order, customer, day)
+    pairs and a keep-first window for each order's first line, so no step
+    sorts or gathers all lines of an order in one task.
+    """
     t = typed_lines(lines).where(F.col("order_id").isNotNull())
+    # Parsed dates compare as calendar days; unparsable text stays its own value.
     date_key = F.coalesce(F.col("order_date_parsed").cast("string"),
                           F.concat(F.lit("raw:"), F.col("order_date")))
-    t = t.withColumn("_date_key", date_key)
-    pairs = (t.groupBy("order_id", "customer_id", "_date_key")
-             .agg(F.min(F.struct(*LOAD_ORDER, F.col("order_date_parsed").alias("d"))).alias("_first")))
+    pairs = t.select("order_id", "customer_id", date_key.alias("_date_key")).distinct()
     stored = headers.select("order_id", F.col("customer_id").alias("s_customer"),
-                            F.col("order_date").alias("s_date"), F.lit(True).alias("_stored"))
-    j = pairs.join(stored, "order_id", "left")
-    pair_differs = (F.col("_stored").isNotNull()
-                    & ~(F.col("customer_id").eqNullSafe(F.col("s_customer"))
-                        & F.col("_date_key").eqNullSafe(F.col("s_date").cast("string"))))
-    per = j.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_variants"),
-        F.max(F.col("_stored").isNotNull()).alias("stored"),
-        F.max(pair_differs.cast("int")).alias("_differs"),
-        F.first("s_customer", ignorenulls=True).alias("s_customer"),
-        F.first("s_date", ignorenulls=True).alias("s_date"),
-        F.min(F.struct(F.col("_first.landed_at"), F.col("_first.file_name"), F.col("_first.line_no"),
-                       F.col("customer_id").alias("c"), F.col("_first.d").alias("d"))).alias("_win"))
-    return (per.where((F.col("n_variants") > 1) | (F.col("_differs") > 0))
-            .select("order_id", F.col("n_variants").cast("bigint").alias("n_variants"), "stored",
-                    F.when(F.col("stored"), F.col("s_customer")).otherwise(F.col("_win.c")).alias("winning_customer_id"),
-                    F.when(F.col("stored"), F.col("s_date")).otherwise(F.col("_win.d")).alias("winning_order_date")))
+                            F.col("order_date").alias("s_date"))
+    differs = (F.col("s_date").isNotNull()
+               & ~(F.col("customer_id").eqNullSafe(F.col("s_customer"))
+                   & F.col("_date_key").eqNullSafe(F.col("s_date").cast("string"))))
+    per = (pairs.join(stored, "order_id", "left")
+           .groupBy("order_id")
+           .agg(F.count(F.lit(1)).alias("n_variants"),
+                F.max(differs.cast("int")).alias("_differs")))
+    flagged = per.where((F.col("n_variants") > 1) | (F.col("_differs") > 0))
+    first = first_headers(t).select("order_id", F.col("customer_id").alias("f_customer"),
+                                    F.col("order_date_parsed").alias("f_date"))
+    j = flagged.join(first, "order_id").join(stored, "order_id", "left")
+    is_stored = F.col("s_date").isNotNull()
+    return j.select(
+        "order_id", F.col("n_variants").cast("bigint").alias("n_variants"), is_stored.alias("stored"),
+        F.when(is_stored, F.col("s_customer")).otherwise(F.col("f_customer")).alias("winning_customer_id"),
+        F.when(is_stored, F.col("s_date")).otherwise(F.col("f_date")).alias("winning_order_date"))
 
 
 def price_stamp(lines: DataFrame, price_catalog: DataFrame) -> DataFrame:

@@ -34,3 +34,19 @@ def test_scans_read_only_needed_columns(spark):
     d = helpers.tables_dir("sf0.001")
     plan = _plan(jobs.late_order_lines(spark, d))
     assert "ReadSchema: struct<file_name:string,landed_at:timestamp,order_date:string>" in plan
+
+
+def test_no_sort_based_aggregation_or_nested_loops(spark):
+    d = helpers.tables_dir("sf0.001")
+    for name in ("header_conflicts", "duplicate_products", "product_summary", "request_top_products",
+                 "order_item_id_assign", "price_drift", "foreign_key_audit", "replayed_order_files"):
+        plan = _plan(getattr(jobs, name)(spark, d))
+        for word in ("SortAggregate", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert word not in plan, (name, word)
+
+
+def test_product_reports_aggregate_before_the_product_join(spark):
+    d = helpers.tables_dir("sf0.001")
+    plan = _plan(jobs.product_summary(spark, d))
+    # The product table is joined above the per-product aggregation.
+    assert plan.index("LeftOuter") < plan.index("HashAggregate")

@@ -735,3 +735,13 @@ SELECT customer_id, count(DISTINCT order_id) AS n_orders, count(*) AS n_lines, s
        max(order_date) AS last_order_date
 FROM fact GROUP BY customer_id
 """
+
+PRODUCT_API_SERVICE = "WITH " + _RAW + r""",
+first AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY feed_rank, file_name, pos) AS rn
+                 FROM raw WHERE product_id IS NOT NULL) WHERE rn = 1
+)
+SELECT r.request_id, r.requested_at, CASE WHEN f.product_id IS NULL THEN 404 ELSE 200 END AS status,
+       r.product_id AS requested_id, f.name, f.category, f.brand, f.price, f.rating, f.reviews_count
+FROM lookup_requests r LEFT JOIN first f ON r.product_id = f.product_id
+"""

@@ -71,6 +71,7 @@ PAIRS = {
     "fact_cache_refresh": ref.SALES_FACT,
     "monthly_revenue": ref.MONTHLY_REVENUE,
     "customer_summary": ref.CUSTOMER_SUMMARY,
+    "product_api_service": ref.PRODUCT_API_SERVICE,
 }
 
 

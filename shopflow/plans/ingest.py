@@ -109,16 +109,19 @@ def ingest_feed_catalog(store: TableStore, raw_feeds: DataFrame) -> CatalogLoad:
         wide.unpersist()
 
 
-def ingest_api_fetches(store: TableStore, responses: DataFrame) -> DataFrame:
+def ingest_api_fetches(store: TableStore, responses: DataFrame, runs_per_write: int | None = None) -> DataFrame:
     """Apply every pending landed API fetch, in seq order, to stored products.
 
     A fetch is one run: failed, non-array, empty or rule-breaking runs write
     nothing; a valid run replaces all six attributes of each of its products.
     Because validity depends only on the run itself and later runs simply
-    overwrite earlier ones, applying all pending runs at once -- taking for
-    each product the row of the latest valid run -- gives exactly the table
-    that one-by-one application would. The applied fetches are recorded so
-    a restart never reapplies one. Returns the progress rows of this load.
+    overwrite earlier ones, applying a group of runs at once -- taking for
+    each product the row of the group's latest valid run -- gives exactly the
+    table that one-by-one application would. By default all pending runs
+    form one group (one table write); ``runs_per_write=k`` writes a products
+    version after every k valid runs instead (k=1: after each valid run).
+    Applied fetches are recorded with each write, so a restart never
+    reapplies one. Returns all progress rows.
     """
     done = store.progress("api_fetches", FETCH_PROGRESS_SCHEMA).select("seq")
     pending = responses.join(done, "seq", "left_anti").persist()
@@ -132,18 +135,34 @@ def ingest_api_fetches(store: TableStore, responses: DataFrame) -> DataFrame:
         valid = valid.persist()
         outcomes = classify_fetches(pending).select("seq", "outcome")
         progress = (outcomes.join(valid, "seq", "left")
-                    .select("seq", "outcome", F.coalesce("applied", F.lit(False)).alias("applied")))
-        if valid.limit(1).count():
-            rows = wide.join(valid.select("seq"), "seq", "left_semi")
-            latest = cat.keep_first(rows, ["product_id"], [F.desc("seq")])
-            batch = cat.narrow_catalog(latest)
-            token = _token()
-            store.write("products", cat.upsert_products(store.read("products"), batch), "overwrite", f"api-{token}")
+                    .select("seq", "outcome", F.coalesce("applied", F.lit(False)).alias("applied"))).persist()
+        if runs_per_write is None:
+            groups = [(None, None)] if valid.limit(1).count() else []
         else:
+            # One boundary per group of valid runs: a list of fetch numbers, not data rows.
+            seqs = [r.seq for r in valid.select("seq").orderBy("seq").collect()]
+            groups = [(seqs[i - 1] if i else None, seqs[min(i + runs_per_write, len(seqs)) - 1])
+                      for i in range(0, len(seqs), runs_per_write)]
+        for lo, hi in groups:
+            chosen = valid.select("seq")
+            if lo is not None:
+                chosen = chosen.where(F.col("seq") > lo)
+            if hi is not None:
+                chosen = chosen.where(F.col("seq") <= hi)
+            rows = wide.join(chosen, "seq", "left_semi")
+            latest = cat.keep_first(rows, ["product_id"], [F.desc("seq")])
             token = _token()
-        store.record_progress("api_fetches", progress, token)
-        valid.unpersist()
-        wide.unpersist()
+            store.write("products", cat.upsert_products(store.read("products"), cat.narrow_catalog(latest)),
+                        "overwrite", f"api-{token}")
+            if hi is not None:
+                store.record_progress("api_fetches", progress.where(
+                    (F.col("seq") <= hi) & ((F.col("seq") > lo) if lo is not None else F.lit(True))), token)
+        last = groups[-1][1] if groups and groups[-1][1] is not None else None
+        rest = progress if last is None else progress.where(F.col("seq") > last)
+        if last is None or rest.limit(1).count():
+            store.record_progress("api_fetches", rest, _token())
+        for df in (valid, wide, progress):
+            df.unpersist()
         return store.progress("api_fetches", FETCH_PROGRESS_SCHEMA)
     finally:
         pending.unpersist()

@@ -102,3 +102,19 @@ def test_product_service(spark):
                                 "request_id bigint, requested_at timestamp, product_id string")
     got = {r.request_id: (r.status, r.name) for r in service.answer(req).collect()}
     assert got == {1: (200, None), 2: (404, None)}
+
+
+def test_api_runs_written_one_version_per_valid_run(spark, scratch):
+    responses = spark.createDataFrame(RESPONSES, RESPONSE_SCHEMA)
+    grouped = TableStore(spark, scratch + "-g")
+    grouped.reset()
+    ingest.ingest_api_fetches(grouped, responses)
+    each = TableStore(spark, scratch + "-e")
+    each.reset()
+    ingest.ingest_api_fetches(each, responses, runs_per_write=1)
+    assert sorted(map(tuple, each.read("products").collect())) == sorted(map(tuple, grouped.read("products").collect()))
+    versions = [s for s in each.live_segments("products")]
+    api_versions = [s for s in each.committed_segments("products") if s.startswith("api-")]
+    assert len(api_versions) == 2 and len(versions) == 1
+    seqs = sorted(r.seq for r in each.progress("api_fetches", ingest.FETCH_PROGRESS_SCHEMA).collect())
+    assert seqs == [1, 2, 3, 4, 5, 6, 7]

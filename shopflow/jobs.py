@@ -69,6 +69,11 @@ def unparsable_product_values(spark: SparkSession, tables_dir: str) -> DataFrame
     return catalog.unparsable_values(tables.read_raw_feeds(spark, tables_dir))
 
 
+def catalog_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: raw, incomplete and complete rows, distinct products, unparsable values, products won."""
+    return catalog.catalog_quality_summary(tables.read_raw_feeds(spark, tables_dir))
+
+
 def feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products offered by both feeds, with their disagreeing cleaned values."""
     return catalog.feed_conflicts(tables.read_feed(spark, tables_dir, 1),

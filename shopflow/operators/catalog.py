@@ -260,3 +260,28 @@ def lookup_misses(requests: DataFrame, raw: DataFrame) -> DataFrame:
                      F.min("requested_at").alias("first_requested_at")))
     known = raw.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return per_text.join(known, "product_id", "left_anti")
+
+
+def catalog_quality_summary(raw: DataFrame) -> DataFrame:
+    """Per feed: raw rows, rows lacking an id or a name, complete rows, distinct
+    products, unparsable numeric values per field, and the products whose
+    cleaned catalog row came from that feed. One aggregation pass over the raw
+    rows plus one over the cleaned catalog."""
+    def unparsable(c: str) -> Column:
+        return F.count_if(F.col(c).isNotNull() & ~is_number_text(c))
+
+    complete = F.col("product_id").isNotNull() & F.col("name").isNotNull()
+    per_feed = raw.groupBy("feed_rank").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(F.col("product_id").isNull()).alias("missing_product_id"),
+        F.count_if(F.col("product_id").isNotNull() & F.col("name").isNull()).alias("missing_name"),
+        F.count_if(complete).alias("complete_rows"),
+        F.countDistinct(F.when(complete, F.col("product_id"))).alias("distinct_products"),
+        unparsable("price").alias("unparsable_price"),
+        unparsable("rating").alias("unparsable_rating"),
+        unparsable("reviews_count").alias("unparsable_reviews_count"))
+    won = clean_catalog_wide(raw).groupBy("feed_rank").agg(F.count(F.lit(1)).alias("products_won"))
+    out = per_feed.join(won, "feed_rank", "left")
+    return out.select("feed_rank", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in [
+        "raw_rows", "missing_product_id", "missing_name", "complete_rows", "distinct_products",
+        "unparsable_price", "unparsable_rating", "unparsable_reviews_count", "products_won"]])

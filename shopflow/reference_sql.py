@@ -745,3 +745,22 @@ SELECT r.request_id, r.requested_at, CASE WHEN f.product_id IS NULL THEN 404 ELS
        r.product_id AS requested_id, f.name, f.category, f.brand, f.price, f.rating, f.reviews_count
 FROM lookup_requests r LEFT JOIN first f ON r.product_id = f.product_id
 """
+
+CATALOG_QUALITY_SUMMARY = _CLEAN + r""",
+won AS (SELECT feed_rank, count(*) AS products_won FROM (
+          SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY feed_rank, file_name, pos) AS rn
+          FROM parsed WHERE product_id IS NOT NULL AND name IS NOT NULL) WHERE rn = 1 GROUP BY feed_rank),
+q AS (
+  SELECT feed_rank, count(*) AS raw_rows,
+         count(*) FILTER (WHERE product_id IS NULL) AS missing_product_id,
+         count(*) FILTER (WHERE product_id IS NOT NULL AND name IS NULL) AS missing_name,
+         count(*) FILTER (WHERE product_id IS NOT NULL AND name IS NOT NULL) AS complete_rows,
+         count(DISTINCT CASE WHEN product_id IS NOT NULL AND name IS NOT NULL THEN product_id END) AS distinct_products,
+         count(*) FILTER (WHERE price IS NOT NULL AND NOT regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?')) AS unparsable_price,
+         count(*) FILTER (WHERE rating IS NOT NULL AND NOT regexp_full_match(rating, '-?[0-9]+(\.[0-9]+)?')) AS unparsable_rating,
+         count(*) FILTER (WHERE reviews_count IS NOT NULL
+                          AND NOT regexp_full_match(reviews_count, '-?[0-9]+(\.[0-9]+)?')) AS unparsable_reviews_count
+  FROM raw GROUP BY feed_rank
+)
+SELECT q.*, COALESCE(won.products_won, 0) AS products_won FROM q LEFT JOIN won ON q.feed_rank = won.feed_rank
+"""

@@ -72,6 +72,7 @@ PAIRS = {
     "monthly_revenue": ref.MONTHLY_REVENUE,
     "customer_summary": ref.CUSTOMER_SUMMARY,
     "product_api_service": ref.PRODUCT_API_SERVICE,
+    "catalog_quality_summary": ref.CATALOG_QUALITY_SUMMARY,
 }
 
 

@@ -66,3 +66,19 @@ def test_jdbc_round_trip_with_embedded_database(spark):
                            num_partitions=4, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+def test_order_csv_line_numbers_survive_file_splits(spark, tmp_path):
+    """A file read in many splits still numbers its lines exactly (rows made up for the test)."""
+    lines = ["order_id,customer_id,order_date,product_id,quantity"]
+    lines += [f"O{i},C{i % 13},2024-01-{1 + i % 28:02d},P{i % 17},{i % 9}" for i in range(3000)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_order_csv(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 5
+        got = {r.line_no: r.order_id for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i + 2: f"O{i}" for i in range(3000)}

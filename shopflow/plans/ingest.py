@@ -226,11 +226,11 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
         loaded = verdicts.where(F.col("status") == "loaded").select("file_name")
         accepted = judged.join(loaded, "file_name", "left_semi")
 
-        firsts = ords.first_headers(accepted).persist()
+        firsts = ords.first_headers(accepted)
         # Only stored headers within the batch's id range can match. Order ids
         # rise over time, so this range filter reaches the Parquet scan and
         # skips the row groups of older headers.
-        lo, hi = firsts.agg(F.min("order_id"), F.max("order_id")).first()
+        lo, hi = accepted.agg(F.min("order_id"), F.max("order_id")).first()
         stored_ids = store.read("order_headers").select("order_id")
         if lo is not None:
             stored_ids = stored_ids.where(F.col("order_id").between(F.lit(lo), F.lit(hi)))
@@ -240,7 +240,6 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
         segment = f"load-{token}"
         # Sorted by id, so the segment's own statistics stay narrow for later loads.
         store.write("order_headers", new_headers.sortWithinPartitions("order_id"), "append", segment)
-        firsts.unpersist()
         if after_headers is not None:
             after_headers()
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 CHUNK_BYTES = 4 << 20
 
@@ -129,29 +130,44 @@ def windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray
     return at, mix(total[at])
 
 
+def _cuts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """Offset and length of runs that hold about `max_bytes`, one whole text at least."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(total):
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + max_bytes, "right")))
+        yield at, to - at
+        at = to
+
+
+def pieces(array: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Parts of an array of texts, small enough to work on as numpy arrays."""
+    return (array.slice(*cut) for cut in _cuts(array, max_bytes))
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece hold about `max_bytes`, one whole text at least."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        total, at = np.cumsum(sizes, dtype=np.int64), 0
-        while at < batch.num_rows:
-            done = total[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(total, done + max_bytes, "right")))
-            yield batch.slice(at, to - at)
-            at = to
+    """Parts of record batches, cut by the sizes of the texts in one column."""
+    return (batch.slice(*cut) for batch in batches for cut in _cuts(batch.column(column), max_bytes))
 
 
-def pack_sorted(values: np.ndarray) -> bytes:
-    """Rising whole numbers as a compact blob (differences, byte planes, Zstandard)."""
-    import zstandard
-    gaps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def pack(*columns: np.ndarray) -> bytes:
+    """Arrays of whole numbers as one compact blob: differences, byte planes, Zstandard."""
+    parts = []
+    for column in columns:
+        gaps = np.diff(column, prepend=column.dtype.type(0))
+        parts += [len(column).to_bytes(4, "little"), gaps.view(np.uint8).reshape(len(column), -1).T.tobytes()]
+    return zstandard.compress(b"".join(parts), 1)
 
 
-def unpack_sorted(blob: bytes) -> np.ndarray:
-    import zstandard
-    planes = np.frombuffer(zstandard.decompress(blob), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+def unpack(blob: bytes, *kinds: type) -> list[np.ndarray]:
+    """The arrays given to `pack`, whose element types are `kinds`."""
+    data, at, columns = zstandard.decompress(blob), 0, []
+    for kind in map(np.dtype, kinds):
+        size = int.from_bytes(data[at:at + 4], "little")
+        planes = np.frombuffer(data, np.uint8, size * kind.itemsize, at + 4).reshape(kind.itemsize, size)
+        columns.append(np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind))
+        at += 4 + size * kind.itemsize
+    return columns
 
 
 def binary_array(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
@@ -165,14 +181,3 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The numbers start[i], start[i] + 1, ... (size[i] of them), for all i in a row."""
     before = np.cumsum(size) - size
     return np.repeat(start - before, size) + np.arange(int(size.sum()))
-
-
-def pieces(array: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Cut an array of texts so that each piece holds about `max_bytes`, one whole text at least."""
-    sizes = pc.fill_null(pc.binary_length(array), 0).to_numpy(zero_copy_only=False)
-    total, at = np.cumsum(sizes, dtype=np.int64), 0
-    while at < len(array):
-        done = total[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(total, done + max_bytes, "right")))
-        yield array.slice(at, to - at)
-        at = to

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, fingerprints, lines, mixing, passages, pii, quality, warc
+from shopflow.llm import bpe, fingerprints, lines, mixing, passages, pii, quality, substrings, warc
 from shopflow.llm.tables import stored
 from shopflow.session import scratch_folder
 from shopflow.sources.tables import read_table
@@ -92,3 +92,10 @@ def drop_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the 13-word passages that an earlier one has; the rest as a digest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return passages.drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def drop_document_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the 100-byte strings that occurred before; the rest as a digest."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return substrings.drop_repeated_substrings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, fingerprints, lines, mixing, passages, pii, quality, substrings, warc
+from shopflow.llm import bpe, fingerprints, lines, mixing, near, passages, pii, quality, substrings, warc
 from shopflow.llm.tables import stored
 from shopflow.session import scratch_folder
 from shopflow.sources.tables import read_table
@@ -99,3 +99,11 @@ def drop_document_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return substrings.drop_repeated_substrings(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, by its smallest id."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near.near_groups(docs, size=4, percent=80).select(
+        F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        (F.col("doc") == F.col("component")).alias("kept"))

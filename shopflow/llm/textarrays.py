@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import zstandard
 
 CHUNK_BYTES = 4 << 20
+CHUNK_TEXTS = 50_000
 
 _BYTE = np.arange(256)
 _IS_WORD = ~((_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13)))
@@ -131,11 +132,12 @@ def windows(hashes: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray
 
 
 def _cuts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
-    """Offset and length of runs that hold about `max_bytes`, one whole text at least."""
+    """Offset and length of runs that hold about `max_bytes`, one whole text at least, CHUNK_TEXTS at most."""
     total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(total):
-        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + max_bytes, "right")))
+        to = int(np.searchsorted(total, (total[at - 1] if at else 0) + max_bytes, "right"))
+        to = min(max(at + 1, to), at + CHUNK_TEXTS)
         yield at, to - at
         at = to
 

@@ -125,12 +125,24 @@ def common_shingles(sets: DataFrame) -> DataFrame:
         node = np.frombuffer(b"".join(r["nodes"] for r in rows + done), np.int64)
         count = np.frombuffer(b"".join(r["counts"] for r in rows + done), np.int64).copy()
         count[:len(codes)] *= times[at] > 1
+        return added(node, count, deal=True)
+
+    def added(node: np.ndarray, count: np.ndarray, deal: bool = False) -> pa.Table:
         found, at = np.unique(node, return_inverse=True)
-        return pa.table({"node": found, "common": np.bincount(at, count, len(found)).astype(np.int64)})
+        total = np.bincount(at, count, len(found)).astype(np.int64)
+        if not deal:
+            return pa.table({"node": found, "common": total})
+        rows = [(k, found[own].tobytes(), total[own].tobytes())
+                for k, own in dealt((mix(found.view(np.uint64)) % np.uint64(n)).astype(np.int64), n)]
+        return pa.Table.from_pylist([dict(zip(("shard", "nodes", "counts"), r)) for r in rows], pa.schema(
+            [("shard", pa.int32()), ("nodes", pa.binary()), ("counts", pa.binary())]))
+
+    def total(rows: pa.Table) -> pa.Table:
+        return added(*[np.frombuffer(b"".join(rows[c].to_pylist()), np.int64) for c in ("nodes", "counts")])
 
     schema = pa.schema([("shard", pa.int32()), ("codes", pa.binary()), ("nodes", pa.binary()), ("counts", pa.binary())])
     counted = sets.mapInArrow(count, "shard int, codes binary, nodes binary, counts binary")
-    return per_shard(counted, judge, "node long, common long").groupBy("node").agg(F.sum("common").alias("common"))
+    return per_shard(per_shard(counted, judge, "shard int, nodes binary, counts binary"), total, "node long, common long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

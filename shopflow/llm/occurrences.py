@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.tables import free_name
-from shopflow.llm.textarrays import binary_array, pack, unpack
+from shopflow.llm.textarrays import binary_array, mix, pack, unpack
 
 
 @dataclass
@@ -85,34 +85,40 @@ def identity(docs: DataFrame) -> tuple[Column, Column]:
             F.hash(F.coalesce(docs["text"], F.lit(""))).alias("mark"))
 
 
-PLACE_ROWS = "doc long, mark int, places binary"
+PLACE_ROWS = "shard int, places binary"
 
 
-def place_rows(places: Places) -> pa.Table:
-    """One row per document, with start and length of each of its places."""
+def place_rows(places: Places, n: int) -> pa.Table:
+    """Places as a few blobs, dealt to `n` shards by document."""
     places = places[np.lexsort((places.at, places.mark, places.doc))]
-    new = np.flatnonzero(np.append(True, (np.diff(places.doc) != 0) | (np.diff(places.mark) != 0))[:len(places)])
-    spans = np.ascontiguousarray(np.stack([places.at, places.size], 1).astype("<i4")).view(np.uint8).ravel()
-    return pa.table({"doc": places.doc[new], "mark": places.mark[new].astype(np.int32),
-                     "places": binary_array(spans, np.append(new, len(places)) * 8)})
+    rows = [(k, places[own].packed()) for k, own in dealt((mix(places.doc) % np.uint64(n)).astype(np.int64), n)]
+    return pa.table({"shard": pa.array([k for k, _ in rows], pa.int32()), "places": pa.array([b for _, b in rows], pa.binary())})
 
 
-def spans_of(value: list[bytes] | None) -> np.ndarray:
-    """Start and length, as rows, of the blobs gathered for one document."""
-    return np.frombuffer(b"".join(value or []), "<i4").reshape(-1, 2).astype(np.int64)
+def per_document(rows: DataFrame) -> DataFrame:
+    """(doc, mark, places): start and length of all places of each document, from the results of several tasks."""
+    def join(table: pa.Table) -> pa.Table:
+        places = Places.unpacked(table["places"].to_pylist())
+        places = places[np.lexsort((places.at, places.mark, places.doc))]
+        new = np.flatnonzero(np.append(True, (np.diff(places.doc) != 0) | (np.diff(places.mark) != 0))[:len(places)])
+        spans = np.ascontiguousarray(np.stack([places.at, places.size], 1).astype("<i4")).view(np.uint8).ravel()
+        return pa.table({"doc": places.doc[new], "mark": places.mark[new].astype(np.int32),
+                         "places": binary_array(spans, np.append(new, len(places)) * 8)})
 
+    return per_shard(rows, join, "doc long, mark int, places binary")
 
-def gathered(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc", "mark").agg(F.collect_list("places").alias("places"))
 
+def spans_of(value: bytes | None) -> np.ndarray:
+    """Start and length, as rows, of the places found for one document."""
+    return np.frombuffer(value or b"", "<i4").reshape(-1, 2).astype(np.int64)
 
-def with_places(docs: DataFrame, rows: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Add the places found for each document as an array column."""
-    found = gathered(rows)
+
+def with_places(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Add the places found for each document as a column, null for none."""
     doc, mark = (free_name(docs, c) for c in ("doc", "mark"))
-    found = found.select(F.col("doc").alias(doc), F.col("mark").alias(mark), F.col("places").alias(name))
     own_doc, own_mark = identity(docs)
-    return docs.join(found, (own_doc == F.col(doc)) & (own_mark == F.col(mark)), how).drop(doc, mark)
+    found = per_document(rows).toDF(doc, mark, name)
+    return docs.join(found, (own_doc == F.col(doc)) & (own_mark == F.col(mark)), "left").drop(doc, mark)
 
 
 def per_shard(rows: DataFrame, judge: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

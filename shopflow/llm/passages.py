@@ -127,12 +127,12 @@ def repeated_passages(docs: DataFrame, size: int = WORDS) -> DataFrame:
         settled = Places.unpacked([b for k, b in zip(keys, blobs) if k is None])
         places = Places.unpacked([b for k, b in zip(keys, blobs) if k is not None])
         passages = np.frombuffer(b"".join(k for k in keys if k is not None), np.uint64)
-        return place_rows(Places.joined([settled, places[~earliest(passages, places, whole_documents=True)]]))
+        return place_rows(Places.joined([settled, places[~earliest(passages, places, whole_documents=True)]]), n)
 
     return per_shard(known(docs).mapInArrow(find, "shard int, keys binary, places binary"), judge, PLACE_ROWS)
 
 
-def _without(texts: Texts, found: list[list[bytes] | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _without(texts: Texts, found: list[bytes | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Texts without the words in the places found, left words joined by one space; words before and cut."""
     words = words_of(texts)
     first = np.searchsorted(words.text, np.arange(len(texts) + 1))

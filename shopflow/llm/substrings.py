@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.occurrences import (PLACE_ROWS, Places, dealt, earliest, gathered, known, per_shard, place_rows, spans_of,
+from shopflow.llm.occurrences import (PLACE_ROWS, Places, dealt, earliest, known, per_document, per_shard, place_rows, spans_of,
                                       with_places)
 from shopflow.llm.tables import free_name, shards, stored
 from shopflow.llm.textarrays import Texts, binary_array, chunks, mix, pieces, ranges, texts_of
@@ -68,7 +68,7 @@ def _parsed(texts: Texts, size: int) -> tuple[np.ndarray, ...]:
     return start, count, text, core, whole
 
 
-PARSE_ROWS = "doc long, mark int, places binary, contested boolean"
+PARSE_ROWS = PLACE_ROWS + ", contested boolean"
 
 
 def parse_repeats(docs: DataFrame, size: int) -> DataFrame:
@@ -103,7 +103,7 @@ def parse_repeats(docs: DataFrame, size: int) -> DataFrame:
         _, at, phrases_of_core = np.unique(core, return_inverse=True, return_counts=True)
         tables = [(again, False), (places[phrases_of_core[at] > 1], True)]
         return pa.concat_tables([t.append_column("contested", pa.array(np.full(len(t), flag)))
-                                 for t, flag in ((place_rows(p), flag) for p, flag in tables)])
+                                 for t, flag in ((place_rows(p, n), flag) for p, flag in tables)])
 
     return per_shard(known(docs).mapInArrow(parse, "shard int, whole binary, core binary, places binary"), judge, PARSE_ROWS)
 
@@ -142,9 +142,9 @@ def sorted_repeats(docs: DataFrame, contested: DataFrame, size: int) -> DataFram
         order = np.argsort(strings)
         rank = np.empty(len(order), np.int64)
         rank[order] = np.cumsum(np.append(0, strings[order][1:] != strings[order][:-1]))
-        return place_rows(each[~earliest(rank, each, whole_documents=False)])
+        return place_rows(each[~earliest(rank, each, whole_documents=False)], n)
 
-    opened = gathered(contested).withColumnRenamed("places", "open")
+    opened = per_document(contested).withColumnRenamed("places", "open")
     rows = known(docs).join(opened, ["doc", "mark"]).mapInArrow(dictionary, "shard int, places binary, phrases binary")
     return per_shard(rows, sort, PLACE_ROWS)
 
@@ -153,10 +153,10 @@ def repeated_substrings(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Places whose strings all start earlier, too: a place's strings start at its first, second, ... byte."""
     parse = stored(parse_repeats(docs, size), "parse")
     settled = parse.where(~F.col("contested")).drop("contested")
-    return settled.union(sorted_repeats(docs, parse.where("contested"), size))
+    return settled.union(sorted_repeats(docs, parse.where("contested").drop("contested"), size))
 
 
-def _without(texts: Texts, found: list[list[bytes] | None], size: int) -> pa.StructArray:
+def _without(texts: Texts, found: list[bytes | None], size: int) -> pa.StructArray:
     cover = np.zeros(len(texts.data) + 1, np.int32)
     for k, value in enumerate(found):
         if value:

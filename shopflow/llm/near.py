@@ -29,11 +29,15 @@ from shopflow.llm.textarrays import binary_array, chunks, mix, texts_of, windows
 # average, and in fewer than 22 about once in ten thousand pairs.
 COORDINATES, MATCHES = 40, 22
 SHINGLE, PERCENT = 5, 80
+# Those that meet are looked at more closely before their sets are fetched: in
+# a longer signature of one byte a number, such pairs agree in 192 of 240 on
+# average, and in fewer than 167 about once in thirty thousand.
+LONG_COORDINATES, LONG_MATCHES = 240, 167
 
 # To sort the shingles of many texts at once, a text's place in the batch takes the upper bits of a hash.
 OWNER_BITS, HASH_BITS = np.uint64(16), np.uint64(48)
 
-_FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, COORDINATES + LONG_COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +58,11 @@ def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(bounds, len(codes)), codes << OWNER_BITS
 
 
+def _least(codes: np.ndarray, bounds: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """MinHash numbers, 32 bits each: a row per non-empty set, a column per factor."""
+    return np.stack([np.minimum.reduceat(codes * f, bounds) >> np.uint64(32) for f in factors], 1).astype(np.uint32)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document its place (doc, mark), and size, identity (node) and MinHash signature of its shingle set."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +72,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
             numbers, node = np.zeros((len(n), COORDINATES), np.int32), np.zeros(len(n), np.uint64)
             if len(full):
                 node[full] = mix(np.add.reduceat(mix(codes), bounds[full]))
-                for k, factor in enumerate(_FACTORS):
-                    least = np.minimum.reduceat(codes * factor, bounds[full]) >> np.uint64(32)
-                    numbers[full, k] = least.astype(np.uint32).view(np.int32)
+                numbers[full] = _least(codes, bounds[full], _FACTORS[:COORDINATES]).view(np.int32)
             offsets = pa.array(np.arange(len(n) + 1) * COORDINATES, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), batch.column("mark"), pa.array(n, pa.int64()), pa.array(node.view(np.int64)),
@@ -86,14 +93,18 @@ def postings(sets: DataFrame) -> DataFrame:
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of the documents in `wanted` (node, doc, mark)."""
+    """(node, shingles, long_signature) of the documents in `wanted` (node, doc, mark), which have words."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             bounds, codes = _sets(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), binary_array(codes.view(np.uint8), bounds * 8)],
-                                             ["node", "shingles"])
+            numbers = _least(codes, bounds[:-1], _FACTORS[COORDINATES:]).astype(np.uint8).view(np.int8)
+            offsets = pa.array(np.arange(len(numbers) + 1) * LONG_COORDINATES, pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), binary_array(codes.view(np.uint8), bounds * 8),
+                 pa.ListArray.from_arrays(offsets, pa.array(numbers.ravel()))], ["node", "shingles", "long_signature"])
 
-    rows = known(docs).join(wanted, ["doc", "mark"]).select("node", "text").mapInArrow(collect, "node long, shingles binary")
+    rows = known(docs).join(wanted, ["doc", "mark"]).select("node", "text").mapInArrow(
+        collect, "node long, shingles binary, long_signature array<tinyint>")
     return rows.dropDuplicates(["node"])
 
 
@@ -165,11 +176,12 @@ def _possible(percent: int) -> Column:
     return 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
 
 
-def _met(some: DataFrame, others: DataFrame, percent: int, condition: str) -> DataFrame:
+def _met(some: DataFrame, others: DataFrame, percent: int, condition: Column) -> DataFrame:
     """Pairs (a, b) that meet in a posting, may be alike by their sizes, and agree in enough coordinates."""
-    agree = F.aggregate(F.zip_with("x.signature", "y.signature", lambda p, q: (p == q).cast("int")), F.lit(0), lambda s, v: s + v)
-    meet = (F.col("x.value") == F.col("y.value")) & F.expr(condition) & _possible(percent) & (agree >= MATCHES)
-    return some.alias("x").join(others.alias("y"), meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    agree = F.aggregate(F.zip_with("x.long_signature", "y.long_signature", lambda p, q: (p == q).cast("int")),
+                        F.lit(0), lambda s, v: s + v)
+    meet = (F.col("x.value") == F.col("y.value")) & condition & _possible(percent) & (agree >= LONG_MATCHES)
+    return some.alias("x").join(others.alias("y"), meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
@@ -183,18 +195,22 @@ def linked_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     posted = stored(postings(sets), "postings")
     wanted = posted.select("node").distinct().join(sets.select("node", "doc", "mark"), "node")
     shingles = stored(shingles_of(docs, wanted, size), "shingles")
-    facts = (sets.select("node", "n", "signature").join(common_shingles(shingles), "node")
-             .where(100 * F.col("common") >= percent * F.col("n")))
+    facts = (shingles.select("node", (F.octet_length("shingles") / 8).alias("n"), "long_signature")
+             .join(common_shingles(shingles.select("node", "shingles")), "node")
+             .where(100 * F.col("common") >= percent * F.col("n"))
+             .join(posted.groupBy("node").agg(F.collect_list("value").alias("posted")), "node"))
     posted = stored(posted.join(facts, "node"), "postings")
 
     centre = F.max(F.struct(F.col("common") / F.col("n"), "node"))["node"].alias("centre")
     centres = posted.join(posted.groupBy("value").agg(centre), "value").where("node = centre")
-    joined = components(confirmed(_met(posted, centres, percent, "x.node <> y.node"), shingles, percent))
+    joined = components(confirmed(_met(posted, centres, percent, F.expr("x.node <> y.node")).distinct(), shingles, percent))
 
     apart = posted.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = apart.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     apart = stored(apart.join(several.where("least < most").select("value"), "value"), "postings")
-    rest = _met(apart, apart, percent, "x.node < y.node AND x.component <> y.component")
+    # Each pair counts in the first posting that it shares, and in no other.
+    once = F.expr("x.node < y.node AND x.component <> y.component AND array_min(array_intersect(x.posted, y.posted)) = x.value")
+    rest = _met(apart, apart, percent, once)
     return components(confirmed(rest, shingles, percent).union(joined.toDF("a", "b")))
 
 

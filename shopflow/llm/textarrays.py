@@ -157,7 +157,7 @@ def pack(*columns: np.ndarray) -> bytes:
     parts = []
     for column in columns:
         gaps = np.diff(column, prepend=column.dtype.type(0))
-        parts += [len(column).to_bytes(4, "little"), gaps.view(np.uint8).reshape(len(column), -1).T.tobytes()]
+        parts += [len(column).to_bytes(4, "little"), gaps.view(np.uint8).reshape(len(column), column.itemsize).T.tobytes()]
     return zstandard.compress(b"".join(parts), 1)
 
 

@@ -21,6 +21,7 @@ from shopflow.llm.tables import free_name, stored, words
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 # Features with the least spread that counts as such: a feature that hardly
 # varies in some group must not turn small differences into outliers.
@@ -43,8 +44,7 @@ def measure(docs: DataFrame) -> DataFrame:
     inside a three-word phrase that the text has at least twice. Input columns
     of these names are replaced; a null text counts as empty.
     """
-    counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
-    docs = docs.drop(*counts, "base_failed")
+    docs = docs.drop(*COUNTS, "base_failed")
     tokens, lines, phrases, placed, at = (free_name(docs, c) for c in ("tokens", "lines", "phrases", "placed", "at"))
     text, n = F.coalesce(F.col("text"), F.lit("")), F.size(tokens)
 
@@ -68,7 +68,7 @@ def measure(docs: DataFrame) -> DataFrame:
               F.length(text) - F.length(F.translate(text, SYMBOLS, "")), F.size(lines),
               F.size(lines) - F.size(F.array_distinct(lines)), F.coalesce(covered, F.lit(0))]
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (steps.select(*docs.columns, *[v.cast("long").alias(c) for c, v in zip(counts, values)])
+    return (steps.select(*docs.columns, *[v.cast("long").alias(c) for c, v in zip(COUNTS, values)])
             .withColumn("base_failed", failed))
 
 
@@ -79,24 +79,23 @@ def _vector() -> Column:
 
 
 def _distance(vector: Column, centre: Column, factor: Column) -> Column:
-    """Squared Mahalanobis distance, given the covariance's Cholesky factor row by row."""
-    solved: list[Column] = []
-    for i in range(SIZE):
-        row = i * (i + 1) // 2
-        off = F.get(vector, F.lit(i)) - F.get(centre, F.lit(i))
-        for k, z in enumerate(solved):
-            off -= F.get(factor, F.lit(row + k)) * z
-        solved.append(off / F.get(factor, F.lit(row + i)))
-    return reduce(lambda a, b: a + b, [z * z for z in solved])
+    """Squared Mahalanobis distance; `factor` is the inverse of the covariance's Cholesky factor, row by row."""
+    off = [F.get(vector, F.lit(i)) - F.get(centre, F.lit(i)) for i in range(SIZE)]
+    rows = [[F.get(factor, F.lit(i * (i + 1) // 2 + k)) * off[k] for k in range(i + 1)] for i in range(SIZE)]
+    return reduce(lambda a, b: a + b, [F.pow(reduce(lambda a, b: a + b, row), F.lit(2)) for row in rows])
 
 
 def _factored(groups: DataFrame) -> DataFrame:
-    """Add `factor`, the Cholesky factor of the covariance whose entries are columns c00, c10, c11, ..."""
+    """Add `factor` for the covariance whose entries are columns c00, c10, c11, ..."""
     for i in range(SIZE):
         for j in range(i + 1):
             rest = reduce(lambda a, b: a - b, [F.col(f"f{i}{k}") * F.col(f"f{j}{k}") for k in range(j)], F.col(f"c{i}{j}"))
             groups = groups.withColumn(f"f{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"f{j}{j}"))
-    return groups.withColumn("factor", F.array(*[f"f{i}{j}" for i in range(SIZE) for j in range(i + 1)]))
+    for i in range(SIZE):
+        for j in range(i + 1):
+            rest = reduce(lambda a, b: a - b, [F.col(f"f{i}{k}") * F.col(f"i{k}{j}") for k in range(j, i)], F.lit(float(i == j)))
+            groups = groups.withColumn(f"i{i}{j}", rest / F.col(f"f{i}{i}"))
+    return groups.withColumn("factor", F.array(*[f"i{i}{j}" for i in range(SIZE) for j in range(i + 1)]))
 
 
 def _with_limits(rows: DataFrame, limits: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -115,7 +114,7 @@ def ordinary_limits(measured: DataFrame, by: Sequence[str] = ("lang", "source"))
     its `by` columns, `centre`, `factor` and `widening`, which makes up for the
     spread lost by fitting to the compact part.
     """
-    points = stored(measured.where(~F.col("base_failed")).select(*by, _vector().alias("vector")), "quality-vectors")
+    points = stored(measured.select(*by, _vector().alias("vector"), "base_failed"), "quality-vectors").where("NOT base_failed")
     value = [F.get("vector", F.lit(i)) for i in range(SIZE)]
     floor = [F.lit(s) for s in LEAST_SPREAD.values()]
 
@@ -164,8 +163,13 @@ def quality_rules(docs: DataFrame, by: Sequence[str] = ("lang", "source")) -> Da
 
     Null languages and sources form groups of their own; null and empty texts
     are not kept. Repeated rows are judged alike. An empty table gives an
-    empty result. The counts are worked out twice, for the limits and for the
-    verdicts, so that texts are never stored or moved.
+    empty result. Input columns of the names added are replaced. The counts
+    are stored without the texts and joined to them by a hash.
     """
-    measured = measure(docs)
-    return judge(measured, ordinary_limits(measured, by), by)
+    added = [*COUNTS, "base_failed", "distance", "kept"]
+    docs = docs.drop(*added)
+    key = free_name(docs, "quality_key")
+    keyed = docs.withColumn(key, F.xxhash64(*by, "text"))
+    measured = stored(measure(keyed.select(key, *by, "text")).select(key, *by, *COUNTS, "base_failed"), "quality-counts")
+    judged = judge(measured, ordinary_limits(measured, by), by).dropDuplicates([key])
+    return keyed.join(judged.select(key, *added), key).select(*docs.columns, *added)

@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.reports import MONEY, gap_fill_days, top_per_group
 
-# Requests at or under this many rows are broadcast to the slice join; a
-# larger log is shuffled like any other join side.
-BROADCAST_REQUESTS_MAX_ROWS = 100_000
-
 _SHAPES = [(True, True), (True, False), (False, True), (False, False)]
 
 
@@ -41,13 +37,11 @@ def _expand_shapes(df: DataFrame) -> DataFrame:
 
 
 def _requests_side(requests: DataFrame) -> DataFrame:
-    r = requests.select(
+    return requests.select(
         "request_id",
         _shape_id(F.col("category").isNotNull(), F.col("brand").isNotNull()).alias("shape"),
         F.col("category").alias("k_category"), F.col("brand").alias("k_brand"),
         "start_date", "end_date")
-    n = requests.count()
-    return F.broadcast(r) if n <= BROADCAST_REQUESTS_MAX_ROWS else r
 
 
 def _match(slices: DataFrame, req: DataFrame) -> DataFrame:

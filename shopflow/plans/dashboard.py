@@ -26,11 +26,9 @@ def materialize_fact(fact: DataFrame, path: str) -> DataFrame:
     month folders; the rebalance hint lets adaptive execution split a heavy
     month across several tasks instead of one.
     """
-    month = F.date_format("order_date", "yyyy-MM")
-    (fact.withColumn(MONTH, month)
-     .hint("rebalance", MONTH)
-     .write.mode("overwrite").partitionBy(MONTH).parquet(path))
-    return read_fact(fact.sparkSession, path)
+    dated = fact.withColumn(MONTH, F.date_format("order_date", "yyyy-MM"))
+    dated.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    return fact.sparkSession.read.schema(dated.schema).parquet(path)  # an empty fact leaves no file to take it from
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

@@ -36,7 +36,10 @@ RECORD_SCHEMA = ("record_id string, record_type string, refers_to string, url st
 def build_dictionary(pages: DataFrame, payload: str = "html") -> bytes:
     """A Zstandard dictionary from a bounded sample of the pages; empty if there is nothing to learn from."""
     text = F.substring(payload, 1, SAMPLE_CHARACTERS)
-    rows = pages.select(text.alias("text")).where(F.length("text") > 0).orderBy(F.xxhash64("text")).limit(SAMPLE_PAGES)
+    texts = pages.select(text.alias("text"), F.xxhash64(text).alias("hash")).where(F.length("text") > 0)
+    # Only hashes are sorted, so that no task sends more than the pages that are chosen in the end.
+    last = texts.select("hash").distinct().orderBy("hash").limit(SAMPLE_PAGES).agg(F.max("hash")).first()[0]
+    rows = texts.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]) if last is not None else texts.limit(0)
     samples = [row.text.encode() for row in rows.collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

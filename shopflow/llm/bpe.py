@@ -15,6 +15,7 @@ import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -110,48 +111,77 @@ def _spread(hashes: np.ndarray, number: np.ndarray | int, slots: int) -> np.ndar
     return (mix(hashes ^ step) % np.uint64(slots)).astype(np.int64)
 
 
-def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of a pre-token: join the pair of neighbours with the lowest rank, leftmost first, until none is left."""
-    size, rank_of = len(piece), ranks.get
-    ends, before, heap = [*range(1, size + 1)], [*range(-1, size - 1)], []
-    # A heap entry is one number: the rank, then the places where the pair starts and ends.
-    for i in range(size - 1):
-        if (rank := rank_of(piece[i:i + 2])) is not None:
-            heap.append(rank << 64 | i << 32 | i + 2)
-    heapify(heap)
-    while heap:
-        entry = heappop(heap)
-        i, end = entry >> 32 & 0xFFFFFFFF, entry & 0xFFFFFFFF
-        middle = ends[i]
-        if not i < middle < end or ends[middle] != end:
-            continue  # one of the two has been joined to another since
-        ends[i], ends[middle] = end, 0
-        if end < size:
-            before[end] = i
-            if (rank := rank_of(piece[i:ends[end]])) is not None:
-                heappush(heap, rank << 64 | i << 32 | ends[end])
-        if i and (rank := rank_of(piece[before[i]:end])) is not None:
-            heappush(heap, rank << 64 | before[i] << 32 | end)
-    out, at = [], 0
-    while at < size:
-        out.append(ranks[piece[at:ends[at]]])
-        at = ends[at]
-    return out
+class Merger:
+    """Joins the bytes of pre-tokens into tokens.
+
+    A heap entry is one number: the rank of a pair of neighbours, then the
+    place where it starts. The rank names the token, so it also gives the end.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.size = [0] * (max(ranks.values(), default=-1) + 1)
+        self.of_byte = [ranks.get(bytes([b]), 0) for b in range(256)]
+        self.of_pair = np.full(1 << 16, -1, np.int64)
+        for token, rank in ranks.items():
+            self.size[rank] = len(token)
+            if len(token) == 2:
+                self.of_pair[token[0] << 8 | token[1]] = rank
+
+    def merge_all(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[list[int]]:
+        """Token ids of each byte range."""
+        if not len(start):
+            return []
+        pairs = end - start - 1
+        at = ranges(start, pairs)
+        rank = self.of_pair[data[at].astype(np.int64) << 8 | data[at + 1]]
+        known = rank >= 0
+        heaps = (rank << 32 | at - np.repeat(start, pairs))[known].tolist()
+        bounds = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(pairs)])].tolist()
+        raw = data.tobytes()
+        return [self._merge(raw[a:b], heaps[lo:hi])
+                for a, b, lo, hi in zip(start.tolist(), end.tolist(), bounds, bounds[1:])]
+
+    def _merge(self, piece: bytes, heap: list[int]) -> list[int]:
+        """Join the pair of neighbours with the lowest rank, leftmost first, until none is left."""
+        length, rank_of, size = len(piece), self.ranks.get, self.size
+        ids = [self.of_byte[b] for b in piece]
+        ends, before = [*range(1, length + 1)], [*range(-1, length - 1)]
+        heapify(heap)
+        while heap:
+            entry = heappop(heap)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            end, middle = i + size[rank], ends[i]
+            if not i < middle < end or ends[middle] != end:
+                continue  # one of the two has been joined to another since
+            ids[i], ends[i], ends[middle] = rank, end, 0
+            if end < length:
+                before[end] = i
+                if (rank := rank_of(piece[i:ends[end]])) is not None:
+                    heappush(heap, rank << 32 | i)
+            if i and (rank := rank_of(piece[(left := before[i]):end])) is not None:
+                heappush(heap, rank << 32 | left)
+        return [rank for rank, end in zip(ids, ends) if end]
 
 
 class Encoder:
     def __init__(self, ranks: dict[bytes, int], table: TokenTable, pattern: str = PATTERN):
-        self.ranks, self.table, self.cut = ranks, table, regex.compile(pattern).findall
+        self.merger, self.table, self.cut = Merger(ranks), table, regex.compile(pattern).findall
         self.merged: dict[bytes, bytes] = {}
 
-    def _merged(self, piece: bytes) -> bytes:
-        if (ids := self.merged.get(piece)) is None:
-            ids = np.array(merge(piece, self.ranks), "<u4").tobytes()
-            if len(self.merged) >= REMEMBERED:
-                self.merged.clear()
-            if len(piece) < 100:
-                self.merged[piece] = ids
-        return ids
+    def _merged(self, texts: Texts, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+        """Token ids of each byte range, four bytes each; short ranges are remembered."""
+        raw = texts.data.tobytes()
+        found = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        done = list(map(self.merged.get, found))
+        new = np.array([k for k, ids in enumerate(done) if ids is None], np.int64)
+        if len(self.merged) + len(new) > REMEMBERED:
+            self.merged.clear()
+        for k, ids in zip(new.tolist(), self.merger.merge_all(texts.data, start[new], end[new])):
+            done[k] = pack(f"<{len(ids)}I", *ids)
+            if len(found[k]) < 100:
+                self.merged[found[k]] = done[k]
+        return done
 
     def encode(self, array: pa.Array) -> pa.Array:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
@@ -165,8 +195,7 @@ class Encoder:
         size = np.ones(len(ids), np.int64)
         rest = np.flatnonzero(ids < 0)
         _, first, same = np.unique(hashes[rest], return_index=True, return_inverse=True)
-        raw = texts.data.tobytes()
-        merged = [self._merged(raw[a:b]) for a, b in zip(start[rest[first]].tolist(), end[rest[first]].tolist())]
+        merged = self._merged(texts, start[rest[first]], end[rest[first]])
         long = np.array(list(map(len, merged)), np.int64) // 4
         size[rest] = long[same]
         at = np.cumsum(size) - size

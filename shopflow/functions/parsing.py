@@ -19,6 +19,8 @@ INTEGER_PATTERN = r"^-?[0-9]+\z"
 # An ISO date, optionally followed by a space or 'T' and a time of day.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
+LARGEST_COUNT = (1 << 63) - 1
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,9 +38,14 @@ def parse_decimal(c, scale: int = 2) -> Column:
 
 
 def parse_count(c) -> Column:
-    """Plain decimal text truncated toward zero to a bigint; unparsable or NULL gives 0."""
+    """Plain decimal text truncated toward zero to a bigint; unparsable or NULL gives 0.
+
+    A number too large for a bigint becomes the largest one, so that range
+    checks find it.
+    """
     c = _col(c)
-    truncated = F.when(is_number_text(c), c.try_cast("decimal(38,18)").try_cast("bigint"))
+    largest = F.when(c.startswith("-"), F.lit(-LARGEST_COUNT)).otherwise(F.lit(LARGEST_COUNT))
+    truncated = F.when(is_number_text(c), F.coalesce(c.try_cast("decimal(38,18)").try_cast("bigint"), largest))
     return F.coalesce(truncated, F.lit(0).cast("bigint"))
 
 
@@ -83,7 +90,8 @@ def json_number_text(c) -> Column:
     decimal text ("12345678.5"), the shortest form a JSON writer would give.
     Other text passes through unchanged."""
     c = _col(c)
-    sci = c.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+$")
-    plain = F.regexp_replace(
-        F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
+    sci = c.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+\z")
+    digits = F.coalesce(c.try_cast("decimal(38,18)").cast("string"),
+                        F.concat(c.try_cast("decimal(38,0)").cast("string"), F.lit(".0")))
+    plain = F.regexp_replace(F.regexp_replace(digits, r"0+\z", ""), r"\.\z", ".0")
     return F.when(sci & plain.isNotNull(), plain).otherwise(c)

@@ -119,27 +119,28 @@ def fact_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category and brand choices of the dashboard: distinct values of the unfiltered fact, ranked in code-point order."""
-    return reports.report_facets(stored_fact(spark, tables_dir))
+    sold = stored_lines(spark, tables_dir).select("product_id").distinct()
+    return reports.report_facets(_products(spark, tables_dir).join(sold, "product_id", "left_semi"))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last order date of the unfiltered fact (the dashboard's default range)."""
-    return reports.date_bounds(stored_fact(spark, tables_dir))
+    return reports.date_bounds(stored_lines(spark, tables_dir))
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline totals: revenue, distinct orders and units over the whole fact."""
-    return reports.sales_kpis(stored_fact(spark, tables_dir))
+    return reports.sales_kpis(stored_lines(spark, tables_dir))
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per day from the first to the last sale, 0.00 on days without sales."""
-    return reports.daily_revenue(stored_fact(spark, tables_dir))
+    return reports.daily_revenue(stored_lines(spark, tables_dir))
 
 
 def daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct orders, lines and units per day, zeros on days without sales."""
-    return reports.daily_orders(stored_fact(spark, tables_dir))
+    return reports.daily_orders(stored_lines(spark, tables_dir))
 
 
 def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +173,7 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def formatted_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline totals as display text ('$1,324.46', '1,234')."""
-    return reports.formatted_kpis(stored_fact(spark, tables_dir))
+    return reports.formatted_kpis(stored_lines(spark, tables_dir))
 
 
 def formatted_product_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +359,7 @@ def _loaded_store(spark: SparkSession, tables_dir: str) -> tuple[TableStore, Dat
 
 def order_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: lines read, verdict, headers and lines written."""
-    return _loaded_store(spark, tables_dir)[1]
+    return _loaded_store(spark, tables_dir)[1].drop("reject_reason", "reject_line_no")
 
 
 def order_headers_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,22 +379,32 @@ def full_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                               tables.read_order_lines(spark, tables_dir))
 
 
-def _ingested_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _ingested_store(spark: SparkSession, tables_dir: str) -> TableStore:
     store = open_store(spark, tables_dir)
     ingest.full_ingest(store, tables.read_raw_feeds(spark, tables_dir),
                        tables.read_order_lines(spark, tables_dir))
+    return store
+
+
+def _ingested_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _ingested_store(spark, tables_dir)
     return fact_ops.sales_fact(store.read("order_items"), store.read("products"),
                                store.read("order_headers"))
 
 
+def _ingested_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _ingested_store(spark, tables_dir)
+    return fact_ops.order_lines(store.read("order_items"), store.read("order_headers"))
+
+
 def sales_kpis_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline totals over the stored tables after a full ingest."""
-    return reports.sales_kpis(_ingested_fact(spark, tables_dir))
+    return reports.sales_kpis(_ingested_lines(spark, tables_dir))
 
 
 def daily_revenue_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-filled daily revenue over the stored tables after a full ingest."""
-    return reports.daily_revenue(_ingested_fact(spark, tables_dir))
+    return reports.daily_revenue(_ingested_lines(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- audits

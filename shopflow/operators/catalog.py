@@ -71,10 +71,14 @@ def raw_feed_union(primary: DataFrame, secondary: DataFrame) -> DataFrame:
 def parse_product_values(raw: DataFrame) -> DataFrame:
     """Type the numeric text fields; unparsable price or rating becomes NULL,
     an unparsable review count 0. Prices and ratings stay wide (decimal(38,2))
-    so range checks can run before they are narrowed to the stored types."""
+    so range checks can run before they are narrowed to the stored types; a
+    number too large even for that becomes one that no stored type holds."""
+    def wide(name: str) -> Column:
+        return F.coalesce(parse_decimal(name, 2), F.when(is_number_text(name), F.lit("9" * 36).cast("decimal(38,2)")))
+
     return (raw
-            .withColumn("price", parse_decimal("price", 2))
-            .withColumn("rating", parse_decimal("rating", 2))
+            .withColumn("price", wide("price"))
+            .withColumn("rating", wide("rating"))
             .withColumn("reviews_count", parse_count("reviews_count")))
 
 

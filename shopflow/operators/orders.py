@@ -71,12 +71,16 @@ def batch_violations(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def file_verdicts(judged: DataFrame) -> DataFrame:
-    """One row per landed file: lines_in and 'loaded' or 'rejected'."""
+    """One row per landed file: lines_in, 'loaded' or 'rejected', and the rule
+    that the first bad line breaks."""
+    first_bad = F.min(F.when(F.col("violation").isNotNull(), F.struct("line_no", "violation")))
     return (judged.groupBy("file_name", "landed_at")
             .agg(F.count(F.lit(1)).alias("lines_in"),
-                 F.sum(F.col("violation").isNotNull().cast("int")).alias("_bad"))
+                 first_bad.alias("_bad"))
             .select("file_name", "landed_at", "lines_in",
-                    F.when(F.col("_bad") > 0, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status")))
+                    F.when(F.col("_bad").isNotNull(), F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+                    F.col("_bad.violation").alias("reject_reason"),
+                    F.col("_bad.line_no").cast("bigint").alias("reject_line_no")))
 
 
 def header_extract(lines: DataFrame) -> DataFrame:

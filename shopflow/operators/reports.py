@@ -27,7 +27,7 @@ def _units_sum(c: str = "quantity") -> Column:
 def report_facets(fact: DataFrame) -> DataFrame:
     """Distinct non-NULL categories and brands of the unfiltered fact, ranked in
     code-point order within each facet."""
-    values = fact.select(F.explode(F.array(
+    values = fact.select("category", "brand").distinct().select(F.explode(F.array(
         F.struct(F.lit("category").alias("facet"), F.col("category").alias("value")),
         F.struct(F.lit("brand").alias("facet"), F.col("brand").alias("value")),
     )).alias("f")).select("f.facet", "f.value")
@@ -50,18 +50,22 @@ def sales_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
-def gap_fill_days(daily: DataFrame, keys: list[str], fills: dict) -> DataFrame:
+def gap_fill_days(daily: DataFrame, keys: list[str], fills: dict, date: str = "order_date", unit: str = "DAY") -> DataFrame:
     """Add a zero row for every missing day between each key's first and last day.
 
-    ``daily`` holds one row per (keys, order_date). The spine is built per key
-    from its own bounds, so its size is the span of days, not the data.
+    ``daily`` holds one row per (keys, date) and is read once: each row also
+    yields the days up to the next one. ``unit`` may be another step, such as
+    MONTH for rows per month.
     """
-    bounds = daily.groupBy(*keys).agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
-    spine = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("order_date"))
-    out = spine.join(daily, [*keys, "order_date"], "left")
+    step = F.expr(f"INTERVAL 1 {unit}")
+    later = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
+    last = F.coalesce((later - step).cast("date"), F.col(date))
+    out = (daily.where(F.col(date).isNotNull()).withColumn("_last", last)
+           .withColumn("_day", F.explode(F.sequence(date, "_last", step))))
     for name, (zero, dtype) in fills.items():
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(zero)).cast(dtype))
-    return out
+        own = F.when(F.col("_day") == F.col(date), F.col(name))
+        out = out.withColumn(name, F.coalesce(own, F.lit(zero)).cast(dtype))
+    return out.withColumn(date, F.col("_day")).drop("_day", "_last")
 
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
@@ -294,14 +298,9 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
                .agg(_money_sum().alias("revenue"),
                     F.countDistinct("order_id").cast("bigint").alias("n_orders"),
                     _units_sum().alias("units")))
-    bounds = monthly.agg(F.min("month_start").alias("_lo"), F.max("month_start").alias("_hi"))
-    spine = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    out = spine.join(monthly, "month_start", "left")
-    return out.select(
-        F.date_format("month_start", "yyyy-MM").alias("order_month"),
-        F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"),
-        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"))
+    fills = {"revenue": (0, MONEY), "n_orders": (0, "bigint"), "units": (0, "bigint")}
+    return gap_fill_days(monthly, [], fills, "month_start", "MONTH").select(
+        F.date_format("month_start", "yyyy-MM").alias("order_month"), "revenue", "n_orders", "units")
 
 
 def customer_summary(lines: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ FILE_REPORT_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("headers_written", T.LongType()),
     T.StructField("lines_written", T.LongType()),
+    T.StructField("reject_reason", T.StringType()),
+    T.StructField("reject_line_no", T.LongType()),
 ])
 
 ITEM_IDS_SCHEMA = T.StructType([T.StructField("max_order_item_id", T.LongType())])
@@ -249,19 +251,18 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
         items = ords.dense_line_ids(stamped, int(start), "order_item_id", files=loaded_files).select(
             "order_item_id", "order_id", "product_id",
             F.col("quantity_parsed").alias("quantity"), "unit_price_at_order")
-        items = items.persist()
         store.write("order_items", items, "append", segment, commit=False)
-        top = items.agg(F.max("order_item_id")).first()[0]
+        # Ids have no gaps, so the count of accepted lines gives the largest.
+        n_items = verdicts.where(F.col("status") == "loaded").agg(F.sum("lines_in")).first()[0] or 0
         store.record_progress("order_item_ids", store.spark.createDataFrame(
-            [(int(top) if top is not None else int(start),)], ITEM_IDS_SCHEMA), token)
-        items.unpersist()
+            [(int(start) + int(n_items),)], ITEM_IDS_SCHEMA), token)
 
         headers_per_file = new_headers.groupBy("file_name").agg(F.count(F.lit(1)).alias("headers_written"))
         report = (verdicts.join(headers_per_file, "file_name", "left")
                   .select("file_name", "landed_at", F.col("lines_in").cast("bigint"), "status",
                           F.coalesce("headers_written", F.lit(0)).cast("bigint").alias("headers_written"),
                           F.when(F.col("status") == "loaded", F.col("lines_in")).otherwise(0)
-                          .cast("bigint").alias("lines_written")))
+                          .cast("bigint").alias("lines_written"), "reject_reason", "reject_line_no"))
         store.record_progress("order_files", report, token)
         store.commit("order_items", "append", segment)
         new_headers.unpersist()
@@ -287,12 +288,11 @@ def full_ingest(store: TableStore, raw_feeds: DataFrame, lines: DataFrame) -> Da
         "order_headers": int(counts["headers"]),
         "order_items": int(counts["lines"]),
     }
-    n, bad = check_catalog_batch(wide)
-    if n == 0:
+    product_load = load_catalog_batch(store, wide, f"feeds-{_token()}")
+    if product_load.status == "empty":
         wide.unpersist()
         rows = [(t, rows_in[t], 0, "aborted") for t in ("products", "order_headers", "order_items")]
         return spark.createDataFrame(rows, INGEST_REPORT_SCHEMA)
-    product_load = load_catalog_batch(store, wide, f"feeds-{_token()}") if not bad else CatalogLoad("invalid", n, 0)
     price_catalog = cat.narrow_catalog(wide)
     report = load_order_files(store, lines, price_catalog).report
     totals = report.agg(

@@ -18,17 +18,14 @@ from shopflow.schemas import CANONICAL_TO_ALIAS, PRODUCT_FIELDS
 
 # Every key an object may use for a product field, canonical or alias, read as text.
 _OBJECT_KEYS = PRODUCT_FIELDS + [CANONICAL_TO_ALIAS[f] for f in PRODUCT_FIELDS]
-BODY_SCHEMA = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in _OBJECT_KEYS]))
-
-
-def body_is_array(body: Column) -> Column:
-    """True when the body text is a JSON array (an object is not wrapped)."""
-    return F.ltrim(body).startswith("[")
+OBJECT_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in _OBJECT_KEYS])
+# The same keys read as numbers: a value that is no JSON number gives NULL.
+NUMBERS_SCHEMA = T.StructType([T.StructField(k, T.DoubleType()) for k in _OBJECT_KEYS])
 
 
 def parsed_body(df: DataFrame) -> Column:
-    """The body as an array of objects, or NULL when it is not a JSON array."""
-    return F.when(body_is_array(F.col("body")), F.from_json(F.col("body"), BODY_SCHEMA))
+    """The body as an array with each element's JSON text, or NULL when it is not a JSON array."""
+    return F.when(F.json_array_length("body").isNotNull(), F.from_json("body", T.ArrayType(T.StringType())))
 
 
 def fetch_outcome(status: Column, objects: Column) -> Column:
@@ -50,20 +47,26 @@ def classify_fetches(responses: DataFrame) -> DataFrame:
 
 
 def parse_api_payloads(responses: DataFrame) -> DataFrame:
-    """Raw product rows, one per object of each successful array body.
+    """Raw product rows, one per element of each successful array body.
 
-    ``pos`` is the object's 0-based index. Alias keys map to canonical names,
-    the canonical value winning unless it is null. Values stay text; numbers
-    keep their shortest plain decimal form.
+    ``pos`` is the element's 0-based index; one that is no object has no
+    values. Alias keys map to canonical names, the canonical value winning
+    unless it is null. Strings stay exactly as they are; numbers get their
+    shortest plain decimal form.
     """
     fetched = classify_fetches(responses).where(F.col("outcome") == "ok")
-    exploded = fetched.select("seq", "fetched_at", F.posexplode("objects").alias("pos", "o"))
+    exploded = fetched.select("seq", "fetched_at", F.posexplode("objects").alias("pos", "element"))
+    text = F.when(F.col("element").startswith("{"), F.col("element"))
+    parsed = exploded.select("seq", "fetched_at", "pos", F.from_json(text, OBJECT_SCHEMA).alias("o"),
+                             F.from_json(text, NUMBERS_SCHEMA).alias("n"))
+
+    def value(key: str) -> Column:
+        return F.when(F.col(f"n.{key}").isNotNull(), json_number_text(f"o.{key}")).otherwise(F.col(f"o.{key}"))
 
     def field(name: str) -> Column:
-        value = F.coalesce(F.col(f"o.{name}"), F.col(f"o.{CANONICAL_TO_ALIAS[name]}"))
-        return json_number_text(value).alias(name)
+        return F.coalesce(value(name), value(CANONICAL_TO_ALIAS[name])).alias(name)
 
-    return exploded.select("seq", "fetched_at", F.col("pos").cast("int").alias("pos"),
+    return parsed.select("seq", "fetched_at", F.col("pos").cast("int").alias("pos"),
                            *[field(f) for f in PRODUCT_FIELDS])
 
 

@@ -15,7 +15,7 @@ of its split, plus the row count of the earlier splits of the same file
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,8 +61,16 @@ def read_json_feed(spark: SparkSession, path: str, fields: list[str]) -> DataFra
     return _positions(df).select("file_name", F.col("_pos").alias("pos"), *fields)
 
 
-# Most columns a landed order CSV may have; its fields are bound by header name.
-MAX_CSV_COLUMNS = 32
+# One field after its comma: quoted, with doubled quotes inside, or plain.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+
+
+def _csv_fields(line: str) -> Column:
+    """All fields of a CSV line, however many, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+    return F.transform(fields, lambda x: F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
+        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
 
 
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -83,20 +91,15 @@ def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
             return spark.createDataFrame([], "file_name string, line_no bigint, landed_at timestamp, "
                                          + ", ".join(f"{c} string" for c in ORDER_CSV_FIELDS))
         raise
-    positional = ", ".join(f"c{i} string" for i in range(MAX_CSV_COLUMNS))
     parsed = (_positions(text.select("value", F.col("_metadata.file_path").alias("file_name"),
                                      F.col("_metadata.file_modification_time").alias("landed_at"), "_metadata"))
-              .withColumn("_f", F.from_csv("value", positional, {"escape": '"'}))
-              .withColumn("_v", F.array(*[F.col(f"_f.c{i}") for i in range(MAX_CSV_COLUMNS)])))
+              .withColumn("_v", _csv_fields("value")))
     headers = (parsed.where(F.col("_pos") == 0)
-               .select("file_name", F.map_from_arrays(
-                   F.transform("_v", lambda x, i: F.when(F.trim(x) != "", F.trim(x))
-                               .otherwise(F.concat(F.lit("\u0000unnamed"), i.cast("string")))),
-                   F.sequence(F.lit(1), F.lit(MAX_CSV_COLUMNS))).alias("_h")))
+               .select("file_name", F.transform("_v", lambda x: F.trim(x)).alias("_h")))
     data = parsed.where((F.col("_pos") > 0) & (F.col("value") != "")).join(headers, "file_name")
 
     def field(name: str):
-        value = F.element_at("_v", F.element_at("_h", F.lit(name)))
+        value = F.get("_v", F.array_position("_h", name).cast("int") - 1)
         return F.when(value != "", value).alias(name)
 
     return data.select("file_name", (F.col("_pos") + 1).alias("line_no"), "landed_at",

@@ -82,3 +82,16 @@ def test_order_csv_line_numbers_survive_file_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i + 2: f"O{i}" for i in range(3000)}
+
+
+def test_order_csv_of_any_width(spark, tmp_path):
+    """Fields past the fortieth column, quoted commas and short lines."""
+    names = [f"extra {i}" for i in range(40)] + ["order_id", "customer_id", "order_date", "product_id", "quantity"]
+    (tmp_path / "wide.csv").write_text("\n".join([
+        ",".join(names),
+        "," * 40 + 'O1,"C,1",2024-01-02,"P ""x""",3',
+        '"a,b",' + "," * 39 + "O2,C2,2024-01-03,,",
+        "only,two"]) + "\n")
+    rows = read_order_csv(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.order_id, r.customer_id, r.order_date, r.product_id, r.quantity) for r in rows] == [
+        ("O1", "C,1", "2024-01-02", 'P "x"', "3"), ("O2", "C2", "2024-01-03", None, None), (None,) * 5]

@@ -9,9 +9,10 @@ form a dictionary; where they occur is the parse.
 - The parse settles whole phrases: every string of a phrase that occurred
   before, occurred before.
 - What is left are first occurrences of phrases that have the same core but
-  differ around it, as at the edges of a copied passage. Only their suffixes
-  are sorted, to the length that counts, and equal neighbours are strings that
-  repeat. Dictionary order and parse together say which came first.
+  differ around it, as at the edges of a copied passage. Only their strings
+  are compared one by one. Each is dealt by a hash of all its bytes, so equal
+  strings meet, while those that merely share a core spread over all tasks,
+  however many documents have it.
 
 A phrase here covers all strings of `size` bytes that share a trigger: the one
 whose hash is the smallest among the positions they can start from. Equal
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.occurrences import (PLACE_ROWS, Places, dealt, earliest, known, per_document, per_shard, place_rows, spans_of,
                                       with_places)
 from shopflow.llm.tables import free_name, shards, stored
-from shopflow.llm.textarrays import Texts, binary_array, chunks, mix, pieces, ranges, texts_of
+from shopflow.llm.textarrays import OTHER_CODES, Texts, binary_array, chunks, mix, pieces, ranges, texts_of
 
 SIZE = 100
 ROLL = 8
@@ -108,52 +109,62 @@ def parse_repeats(docs: DataFrame, size: int) -> DataFrame:
     return per_shard(known(docs).mapInArrow(parse, "shard int, whole binary, core binary, places binary"), judge, PARSE_ROWS)
 
 
-def sorted_repeats(docs: DataFrame, contested: DataFrame, size: int) -> DataFrame:
-    """Places of strings in contested phrases that occurred before, found by sorting the phrases' suffixes."""
+def _ranks(key: np.ndarray, check: np.ndarray) -> np.ndarray:
+    """A number for each pair of hashes, the same for equal pairs only."""
+    order = np.lexsort((check, key))
+    new = (np.diff(key[order]) != 0) | (np.diff(check[order]) != 0)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.cumsum(np.append(False, new)[:len(order)])
+    return rank
+
+
+def string_repeats(docs: DataFrame, contested: DataFrame, size: int) -> DataFrame:
+    """Places of strings in contested phrases that occurred before, found by comparing each string.
+
+    Strings count as equal if two independent hashes of them are, 96 bits in all.
+    """
     n = 2 * shards(docs)
 
-    def dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             texts = texts_of(batch.column("text"))
             spans = [spans_of(v) for v in batch.column("open").to_pylist()]
             text = np.repeat(np.arange(len(texts)), list(map(len, spans)))
             at, count = np.concatenate(spans).T
+            text, at = np.repeat(text, count), ranges(at, count)
             start = at + texts.bounds[text]
-            # The core again, from the phrase's own bytes: the trigger of its first string.
-            begin, _, _, core, _ = _parsed(texts, size)
-            core = core[np.searchsorted(begin, start)]
-            places = Places(batch.column("doc").to_numpy()[text], batch.column("mark").to_numpy()[text], at, count)
-            rows = [(k, places[own].packed(), texts.data[ranges(start[own], count[own] + size - 1)].tobytes())
-                    for k, own in dealt((core % np.uint64(n)).astype(np.int64), n)]
+            key = texts.hash_ranges(start, start + size)
+            check = (texts.hash_ranges(start, start + size, OTHER_CODES) >> np.uint64(32)).astype("<u4")
+            places = Places(batch.column("doc").to_numpy()[text], batch.column("mark").to_numpy()[text], at,
+                            np.ones(len(at), np.int32))
+            first = earliest(_ranks(key, check), places, whole_documents=False)
+            rows = [(k, key[first][own].tobytes(), check[first][own].tobytes(), places[first][own].packed())
+                    for k, own in dealt((key[first] % np.uint64(n)).astype(np.int64), n)]
+            if not first.all():
+                rows.append((int(key[0] % np.uint64(n)), None, None, places[~first].packed()))
             shard, *blobs = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), *[pa.array(b, pa.binary()) for b in blobs]],
-                                             ["shard", "places", "phrases"])
-
-    def sort(rows: pa.Table) -> pa.Table:
-        places = Places.unpacked(rows["places"].to_pylist())
-        data = np.frombuffer(b"".join(rows["phrases"].to_pylist()), np.uint8)
-        length = places.size.astype(np.int64) + size - 1
-        suffix = ranges(np.cumsum(length) - length, places.size.astype(np.int64))
-        owner = np.repeat(np.arange(len(places)), places.size)
-        each = places[owner]
-        each.at = each.at + ranges(np.zeros(len(places), np.int64), places.size.astype(np.int64))
-        each.size = np.ones(len(owner), np.int32)
-        strings = np.lib.stride_tricks.sliding_window_view(data, size)[suffix].reshape(-1).view(f"S{size}")
-        order = np.argsort(strings)
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.cumsum(np.append(0, strings[order][1:] != strings[order][:-1]))
-        return place_rows(each[~earliest(rank, each, whole_documents=False)], n)
+                                             ["shard", "key", "check", "places"])
+
+    def judge(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        again = Places.unpacked([r["places"] for r in rows if r["key"] is None])
+        rows = [r for r in rows if r["key"] is not None]
+        places = Places.unpacked([r["places"] for r in rows])
+        rank = _ranks(np.frombuffer(b"".join(r["key"] for r in rows), np.uint64),
+                      np.frombuffer(b"".join(r["check"] for r in rows), "<u4"))
+        return place_rows(Places.joined([again, places[~earliest(rank, places, whole_documents=False)]]), n)
 
     opened = per_document(contested).withColumnRenamed("places", "open")
-    rows = known(docs).join(opened, ["doc", "mark"]).mapInArrow(dictionary, "shard int, places binary, phrases binary")
-    return per_shard(rows, sort, PLACE_ROWS)
+    rows = known(docs).join(opened, ["doc", "mark"]).mapInArrow(strings, "shard int, key binary, check binary, places binary")
+    return per_shard(rows, judge, PLACE_ROWS)
 
 
 def repeated_substrings(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Places whose strings all start earlier, too: a place's strings start at its first, second, ... byte."""
     parse = stored(parse_repeats(docs, size), "parse")
     settled = parse.where(~F.col("contested")).drop("contested")
-    return settled.union(sorted_repeats(docs, parse.where("contested").drop("contested"), size))
+    return settled.union(string_repeats(docs, parse.where("contested").drop("contested"), size))
 
 
 def _without(texts: Texts, found: list[bytes | None], size: int) -> pa.StructArray:

@@ -37,6 +37,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = mix((_BYTE.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+# For a second hash that is independent of the first.
+OTHER_CODES = mix(_CODES)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -74,11 +76,11 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def hash_ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def hash_ranges(self, start: np.ndarray, end: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
         """A 64-bit hash of each byte range, from one running sum over the bytes."""
         up, down = _TABLE.get(len(self.data) + 1)
         total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_CODES[self.data] * up[:-1], out=total[1:])
+        np.cumsum(codes[self.data] * up[:-1], out=total[1:])
         return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 

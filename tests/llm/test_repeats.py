@@ -1,9 +1,11 @@
 """Repeated passages, repeated strings and near duplicates against brute force."""
 
+import random
 import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shopflow.llm import near, passages, substrings
 from shopflow.llm.components import components
@@ -55,6 +57,25 @@ def test_substrings_like_brute_force(docs, rows):
         assert (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) == want[LAST if r.doc_id is None else r.doc_id, r.text or ""]
 
 
+def test_strings_around_a_shared_core_are_dealt_to_all_tasks(spark, monkeypatch):
+    """A passage shorter than a string, with other neighbours in each document: nothing repeats, and no task gets it all."""
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    shared = "".join(rng.choices(letters, k=90))
+    texts = [(i, "".join(rng.choices(letters, k=150)) + shared + "".join(rng.choices(letters, k=150))) for i in range(300)]
+    docs, dealt, per_shard = spark.createDataFrame(texts, "doc_id long, text string"), [], substrings.per_shard
+
+    def watched(rows, judge, schema):
+        size = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in rows.dtypes if kind == "binary")
+        dealt.append([r.size for r in rows.groupBy("shard").agg(F.sum(size).alias("size")).collect()])
+        return per_shard(rows, judge, schema)
+
+    monkeypatch.setattr(substrings, "per_shard", watched)
+    got = substrings.drop_repeated_substrings(docs).collect()
+    assert {r.n_removed for r in got} == {0}
+    assert max(dealt[-1]) < sum(dealt[-1]) / 4
+
+
 def shingles(text, size):
     w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return frozenset(zip(*[w[k:] for k in range(size)])) if len(w) >= size else frozenset([tuple(w)] if w else [])

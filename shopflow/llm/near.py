@@ -121,7 +121,8 @@ def common_shingles(sets: DataFrame) -> DataFrame:
             new = np.append(True, codes[1:] != codes[:-1])
             again = ~new | np.append(~new[1:], False)
             found, times = np.unique(owner[again], return_counts=True)
-            rows = [(0, None, found.tobytes(), times.astype(np.int64).tobytes())]
+            rows = [(k, None, found[own].tobytes(), times[own].astype(np.int64).tobytes())
+                    for k, own in dealt((mix(found.view(np.uint64)) % np.uint64(n)).astype(np.int64), n)]
             # One entry per shingle goes on; where sets of this batch share it, they have been counted.
             codes, owner, counted = codes[new], owner[new], again[new]
             rows += [(k, codes[own].tobytes(), owner[own].tobytes(), (~counted[own]).astype(np.int64).tobytes())

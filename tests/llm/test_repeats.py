@@ -102,6 +102,21 @@ def test_variants_that_only_chains_connect(spark):
     assert {r.component for r in got} == {0}
 
 
+def test_shingle_counts_of_a_batch_are_dealt_to_all_tasks(spark, monkeypatch):
+    """Sets that share all shingles within their batch: each is counted, and no task gets all the counts."""
+    codes = np.arange(1, 6, dtype=np.uint64).tobytes()
+    sets = spark.createDataFrame([(i, codes) for i in range(2000)], "node long, shingles binary").coalesce(1)
+    dealt, per_shard = [], near.per_shard
+
+    def watched(rows, judge, schema):
+        dealt.append([r.size for r in rows.groupBy("shard").agg(F.sum(F.octet_length("nodes")).alias("size")).collect()])
+        return per_shard(rows, judge, schema)
+
+    monkeypatch.setattr(near, "per_shard", watched)
+    assert {r.common for r in near.common_shingles(sets).collect()} == {5}
+    assert max(dealt[0]) < sum(dealt[0]) / 2
+
+
 def test_near_duplicates_keep_columns_and_one_of_each(docs):
     kept = near.drop_near_duplicates(docs)
     ids = [r.doc_id for r in kept.collect()]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, fingerprints, lines, mixing, near, passages, pii, quality, substrings, warc
+from shopflow.llm import bpe, extraction, fingerprints, lines, mixing, near, passages, pii, quality, substrings, warc
 from shopflow.llm.tables import stored
 from shopflow.session import scratch_folder
 from shopflow.sources.tables import read_table
@@ -107,3 +107,9 @@ def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near.near_groups(docs, size=4, percent=80).select(
         F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         (F.col("doc") == F.col("component")).alias("kept"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    texts = extraction.extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -66,12 +66,20 @@ def parse_iso_date(c) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10).try_cast("date"))
 
 
-def parse_order_date(c, fmt: str | None = None) -> Column:
-    """An order date from text: ISO by default, or an explicit datetime
-    pattern such as ``"dd/MM/yyyy"``; text that does not fit becomes NULL."""
+def parse_order_date(c, fmt: str | Column | None = None) -> Column:
+    """The day an order date text names, or NULL if it has not exactly the given form.
+
+    ``fmt`` (text or a column) says where the parts are, such as ``dd/MM/yyyy``:
+    yyyy, MM and dd stand for four, two and two digits, other characters for
+    themselves. Without one, ISO dates are read, with or without a time.
+    """
     if fmt is None:
         return parse_iso_date(c)
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("date")
+    c, fmt = _col(c), F.lit(fmt) if isinstance(fmt, str) else fmt
+    fits = F.translate(c, "123456789", "000000000") == F.translate(fmt, "yMd", "000")
+    parts = [F.substring(c, F.instr(fmt, part), F.lit(len(part))) for part in ("yyyy", "MM", "dd")]
+    day = F.when(fits, F.concat_ws("-", *parts).try_cast("date"))
+    return F.when(fmt.isNull(), parse_iso_date(c)).otherwise(day)
 
 
 def utc_date(ts) -> Column:

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import approx, catalog, fact as fact_ops, orders, quality, reports, requests
 from shopflow.plans import dashboard, ingest
+from shopflow.plans.drops import ingest_drops, ingested_lines
 from shopflow.plans.service import ProductService
 from shopflow.session import scratch_folder
-from shopflow.sources import api, tables
+from shopflow.sources import api, drops, tables
 from shopflow.sources.store import TableStore
 
 
@@ -407,6 +408,18 @@ def daily_revenue_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_revenue(_ingested_lines(spark, tables_dir))
 
 
+def drop_orders_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines read from the raw CSV files of all delivered folders."""
+    return drops.drop_orders(tables.read_table(spark, tables_dir, "drops"))
+
+
+def drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines added by ingesting every delivered folder of raw files, one run per folder."""
+    store = open_store(spark, tables_dir)
+    ingest_drops(store, tables.read_table(spark, tables_dir, "drops"))
+    return ingested_lines(store)
+
+
 # ---------------------------------------------------------------- audits
 
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

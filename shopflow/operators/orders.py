@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.parsing import parse_int, parse_iso_date, utc_date
+from shopflow.functions.parsing import parse_int, parse_order_date, utc_date
 from shopflow.operators.catalog import keep_first
 
 LOAD_ORDER = ["landed_at", "file_name", "line_no"]
@@ -27,9 +27,10 @@ LINE_RULES = ["missing_order_id", "missing_customer_id", "missing_product_id",
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with parsed date and quantity and the first broken rule (or NULL).
 
-    Unknown products are not judged here; see ``judge_lines``.
+    Order dates are ISO unless the lines have a column ``date_format`` that
+    says otherwise. Unknown products are not judged here; see ``judge_lines``.
     """
-    date = parse_iso_date("order_date")
+    date = parse_order_date("order_date", F.col("date_format") if "date_format" in lines.columns else None)
     qty = parse_int("quantity")
     too_long = ((F.length("order_id") > MAX_KEY_LENGTH)
                 | (F.length("customer_id") > MAX_KEY_LENGTH)

@@ -21,6 +21,7 @@ load-order key ``(landed_at, file_name, line_no)``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators import catalog as cat
 from shopflow.operators import orders as ords
-from shopflow.sources.api import classify_fetches, parse_api_payloads
+from shopflow.sources.api import classify_fetches, products_of_fetches
 from shopflow.sources.store import TableStore
 
 FILE_REPORT_SCHEMA = T.StructType([
@@ -111,63 +112,33 @@ def ingest_feed_catalog(store: TableStore, raw_feeds: DataFrame) -> CatalogLoad:
         wide.unpersist()
 
 
-def ingest_api_fetches(store: TableStore, responses: DataFrame, runs_per_write: int | None = None) -> DataFrame:
+def ingest_api_fetches(store: TableStore, responses: DataFrame) -> DataFrame:
     """Apply every pending landed API fetch, in seq order, to stored products.
 
     A fetch is one run: failed, non-array, empty or rule-breaking runs write
-    nothing; a valid run replaces all six attributes of each of its products.
-    Because validity depends only on the run itself and later runs simply
-    overwrite earlier ones, applying a group of runs at once -- taking for
-    each product the row of the group's latest valid run -- gives exactly the
-    table that one-by-one application would. By default all pending runs
-    form one group (one table write); ``runs_per_write=k`` writes a products
-    version after every k valid runs instead (k=1: after each valid run).
-    Applied fetches are recorded with each write, so a restart never
-    reapplies one. Returns all progress rows.
+    nothing; a valid run replaces all six attributes of each of its products
+    and makes one version of the table. Validity depends only on the run
+    itself, so all runs are judged and written in one job and then committed
+    one by one. Applied fetches are recorded, so a restart never reapplies
+    one. Returns all progress rows.
     """
     done = store.progress("api_fetches", FETCH_PROGRESS_SCHEMA).select("seq")
-    pending = responses.join(done, "seq", "left_anti").persist()
+    fetches = classify_fetches(responses.join(done, "seq", "left_anti")).drop("body").persist()
     try:
-        parsed = parse_api_payloads(pending)
-        wide = cat.clean_catalog_wide(parsed, keys=["seq", "product_id"], order=["seq", "pos"]).persist()
-        runs = (wide.groupBy("seq")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.sum((cat.catalog_violations(wide) > 0).cast("int")).alias("bad")))
-        valid = runs.where((F.col("n") > 0) & (F.col("bad") == 0)).select("seq", F.lit(True).alias("applied"))
-        valid = valid.persist()
-        outcomes = classify_fetches(pending).select("seq", "outcome")
-        progress = (outcomes.join(valid, "seq", "left")
+        runs = cat.clean_catalog_wide(products_of_fetches(fetches), keys=["seq", "product_id"], order=["seq", "pos"]).persist()
+        valid = (runs.groupBy("seq").agg(F.max(cat.catalog_violations(runs)).alias("worst")).where("worst = 0")
+                 .select("seq", F.lit(True).alias("applied")))
+        progress = (fetches.join(valid, "seq", "left")
                     .select("seq", "outcome", F.coalesce("applied", F.lit(False)).alias("applied"))).persist()
-        if runs_per_write is None:
-            groups = [(None, None)] if valid.limit(1).count() else []
-        else:
-            # One boundary per group of valid runs: a list of fetch numbers, not data rows.
-            seqs = [r.seq for r in valid.select("seq").orderBy("seq").collect()]
-            groups = [(seqs[i - 1] if i else None, seqs[min(i + runs_per_write, len(seqs)) - 1])
-                      for i in range(0, len(seqs), runs_per_write)]
-        for lo, hi in groups:
-            chosen = valid.select("seq")
-            if lo is not None:
-                chosen = chosen.where(F.col("seq") > lo)
-            if hi is not None:
-                chosen = chosen.where(F.col("seq") <= hi)
-            rows = wide.join(chosen, "seq", "left_semi")
-            latest = cat.keep_first(rows, ["product_id"], [F.desc("seq")])
-            token = _token()
-            store.write("products", cat.upsert_products(store.read("products"), cat.narrow_catalog(latest)),
-                        "overwrite", f"api-{token}")
-            if hi is not None:
-                store.record_progress("api_fetches", progress.where(
-                    (F.col("seq") <= hi) & ((F.col("seq") > lo) if lo is not None else F.lit(True))), token)
-        last = groups[-1][1] if groups and groups[-1][1] is not None else None
-        rest = progress if last is None else progress.where(F.col("seq") > last)
-        if last is None or rest.limit(1).count():
-            store.record_progress("api_fetches", rest, _token())
-        for df in (valid, wide, progress):
+        rows = cat.narrow_catalog(runs.join(progress.where("applied"), "seq", "left_semi"), ["seq"])
+        token = _token()
+        store.upsert_runs("products", rows, "seq", f"api-{token}")
+        store.record_progress("api_fetches", progress, token)
+        for df in (runs, progress):
             df.unpersist()
         return store.progress("api_fetches", FETCH_PROGRESS_SCHEMA)
     finally:
-        pending.unpersist()
+        fetches.unpersist()
 
 
 def _recover_half_written(store: TableStore) -> None:
@@ -221,12 +192,26 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
 
     judged = ords.judge_lines(pending, store.read("products")).persist()
     try:
-        verdicts = ords.file_verdicts(judged).persist()
+        return append_lines(store, judged, lambda lines: ords.price_stamp(lines, price_catalog), token, after_headers)
+    finally:
+        judged.unpersist()
+
+
+def append_lines(store: TableStore, judged: DataFrame, priced: Callable[[DataFrame], DataFrame], token: str,
+                 after_headers=None) -> OrderLoad:
+    """Append the lines of all files without a violation, and the new headers they bring.
+
+    ``priced`` adds the price that accepted lines are stored at. Segments are
+    named by ``token``: a repeated call after a stop goes on with what is
+    missing. Stored lines keep their file and landing time as further columns.
+    """
+    verdicts = ords.file_verdicts(judged).persist()
+    try:
         if verdicts.limit(1).count() == 0:
-            verdicts.unpersist()
             return OrderLoad(store.spark.createDataFrame([], FILE_REPORT_SCHEMA), None)
-        loaded = verdicts.where(F.col("status") == "loaded").select("file_name")
-        accepted = judged.join(loaded, "file_name", "left_semi")
+        loaded = verdicts.where(F.col("status") == "loaded")
+        accepted = judged.join(loaded.select("file_name"), "file_name", "left_semi")
+        segment = f"load-{token}"
 
         firsts = ords.first_headers(accepted)
         # Only stored headers within the batch's id range can match. Order ids
@@ -237,27 +222,25 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
         if lo is not None:
             stored_ids = stored_ids.where(F.col("order_id").between(F.lit(lo), F.lit(hi)))
         new_headers = (firsts.join(stored_ids, "order_id", "left_anti")
-                       .select("order_id", "customer_id", F.col("order_date_parsed").alias("order_date"),
-                               "file_name")).persist()
-        segment = f"load-{token}"
+                       .select("order_id", "customer_id", F.col("order_date_parsed").alias("order_date"), "file_name"))
         # Sorted by id, so the segment's own statistics stay narrow for later loads.
-        store.write("order_headers", new_headers.sortWithinPartitions("order_id"), "append", segment)
+        store.write("order_headers", new_headers.sortWithinPartitions("order_id"), "append", segment, also=("file_name",))
         if after_headers is not None:
             after_headers()
 
-        start = stored_max_item_id(store)
-        stamped = ords.price_stamp(accepted, price_catalog)
-        loaded_files = verdicts.where(F.col("status") == "loaded").select("landed_at", "file_name")
-        items = ords.dense_line_ids(stamped, int(start), "order_item_id", files=loaded_files).select(
-            "order_item_id", "order_id", "product_id",
-            F.col("quantity_parsed").alias("quantity"), "unit_price_at_order")
-        store.write("order_items", items, "append", segment, commit=False)
-        # Ids have no gaps, so the count of accepted lines gives the largest.
-        n_items = verdicts.where(F.col("status") == "loaded").agg(F.sum("lines_in")).first()[0] or 0
-        store.record_progress("order_item_ids", store.spark.createDataFrame(
-            [(int(start) + int(n_items),)], ITEM_IDS_SCHEMA), token)
-
-        headers_per_file = new_headers.groupBy("file_name").agg(F.count(F.lit(1)).alias("headers_written"))
+        if not store.is_committed("order_items", segment):
+            start = stored_max_item_id(store)
+            items = ords.dense_line_ids(priced(accepted), int(start), "order_item_id", files=loaded).select(
+                "order_item_id", "order_id", "product_id",
+                F.col("quantity_parsed").alias("quantity"), "unit_price_at_order", "file_name", "landed_at")
+            store.write("order_items", items, "append", segment, commit=False, also=("file_name", "landed_at"))
+            # Ids have no gaps, so the count of accepted lines gives the largest.
+            n_items = loaded.agg(F.sum("lines_in")).first()[0] or 0
+            store.record_progress("order_item_ids", store.spark.createDataFrame(
+                [(int(start) + int(n_items),)], ITEM_IDS_SCHEMA), token)
+
+        headers_per_file = (store.read_segments("order_headers", [segment], also="file_name string")
+                            .groupBy("file_name").agg(F.count(F.lit(1)).alias("headers_written")))
         report = (verdicts.join(headers_per_file, "file_name", "left")
                   .select("file_name", "landed_at", F.col("lines_in").cast("bigint"), "status",
                           F.coalesce("headers_written", F.lit(0)).cast("bigint").alias("headers_written"),
@@ -265,10 +248,8 @@ def load_order_files(store: TableStore, lines: DataFrame, price_catalog: DataFra
                           .cast("bigint").alias("lines_written"), "reject_reason", "reject_line_no"))
         store.record_progress("order_files", report, token)
         store.commit("order_items", "append", segment)
-        new_headers.unpersist()
-        verdicts.unpersist()
     finally:
-        judged.unpersist()
+        verdicts.unpersist()
     return OrderLoad(store.progress_batch("order_files", token, FILE_REPORT_SCHEMA), segment)
 
 

@@ -11,22 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from shopflow.functions.parsing import json_number_text
-from shopflow.schemas import CANONICAL_TO_ALIAS, PRODUCT_FIELDS
-
-# Every key an object may use for a product field, canonical or alias, read as text.
-_OBJECT_KEYS = PRODUCT_FIELDS + [CANONICAL_TO_ALIAS[f] for f in PRODUCT_FIELDS]
-OBJECT_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in _OBJECT_KEYS])
-# The same keys read as numbers: a value that is no JSON number gives NULL.
-NUMBERS_SCHEMA = T.StructType([T.StructField(k, T.DoubleType()) for k in _OBJECT_KEYS])
-
-
-def parsed_body(df: DataFrame) -> Column:
-    """The body as an array with each element's JSON text, or NULL when it is not a JSON array."""
-    return F.when(F.json_array_length("body").isNotNull(), F.from_json("body", T.ArrayType(T.StringType())))
 
+from shopflow.schemas import PRODUCT_FIELDS
+from shopflow.sources.jsontext import products_of_array
 
 def fetch_outcome(status: Column, objects: Column) -> Column:
     """'connection_failed', 'http_error', 'not_an_array' or 'ok'."""
@@ -37,13 +24,18 @@ def fetch_outcome(status: Column, objects: Column) -> Column:
 
 
 def classify_fetches(responses: DataFrame) -> DataFrame:
-    """Each fetch with its outcome and parsed objects (NULL unless ok)."""
-    objects = parsed_body(responses)
+    """Each fetch with its outcome and the products of its body (NULL unless ok)."""
+    body = F.when(F.col("status") < 400, F.col("body"))
     return (responses
-            .withColumn("_objects", objects)
-            .withColumn("outcome", fetch_outcome(F.col("status"), F.col("_objects")))
-            .withColumn("objects", F.when(F.col("outcome") == "ok", F.col("_objects")))
-            .drop("_objects"))
+            .withColumn("objects", products_of_array(body))
+            .withColumn("outcome", fetch_outcome(F.col("status"), F.col("objects"))))
+
+
+def products_of_fetches(fetches: DataFrame) -> DataFrame:
+    """One raw product row per element of each classified fetch that is ok."""
+    exploded = fetches.where(F.col("outcome") == "ok").select("seq", "fetched_at", F.posexplode("objects").alias("pos", "o"))
+    return exploded.select("seq", "fetched_at", F.col("pos").cast("int").alias("pos"),
+                           *[F.col(f"o.{f}").alias(f) for f in PRODUCT_FIELDS])
 
 
 def parse_api_payloads(responses: DataFrame) -> DataFrame:
@@ -54,20 +46,7 @@ def parse_api_payloads(responses: DataFrame) -> DataFrame:
     unless it is null. Strings stay exactly as they are; numbers get their
     shortest plain decimal form.
     """
-    fetched = classify_fetches(responses).where(F.col("outcome") == "ok")
-    exploded = fetched.select("seq", "fetched_at", F.posexplode("objects").alias("pos", "element"))
-    text = F.when(F.col("element").startswith("{"), F.col("element"))
-    parsed = exploded.select("seq", "fetched_at", "pos", F.from_json(text, OBJECT_SCHEMA).alias("o"),
-                             F.from_json(text, NUMBERS_SCHEMA).alias("n"))
-
-    def value(key: str) -> Column:
-        return F.when(F.col(f"n.{key}").isNotNull(), json_number_text(f"o.{key}")).otherwise(F.col(f"o.{key}"))
-
-    def field(name: str) -> Column:
-        return F.coalesce(value(name), value(CANONICAL_TO_ALIAS[name])).alias(name)
-
-    return parsed.select("seq", "fetched_at", F.col("pos").cast("int").alias("pos"),
-                           *[field(f) for f in PRODUCT_FIELDS])
+    return products_of_fetches(classify_fetches(responses))
 
 
 def response_summary(responses: DataFrame) -> DataFrame:

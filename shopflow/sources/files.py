@@ -15,11 +15,12 @@ of its split, plus the row count of the earlier splits of the same file
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.schemas import ORDER_CSV_FIELDS
+from shopflow.sources.records import csv_records
 
 
 def _positions(df: DataFrame) -> DataFrame:
@@ -61,49 +62,31 @@ def read_json_feed(spark: SparkSession, path: str, fields: list[str]) -> DataFra
     return _positions(df).select("file_name", F.col("_pos").alias("pos"), *fields)
 
 
-# One field after its comma: quoted, with doubled quotes inside, or plain.
-CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
-
-
-def _csv_fields(line: str) -> Column:
-    """All fields of a CSV line, however many, without their quotes."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
-    return F.transform(fields, lambda x: F.when(
-        x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
-        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
-
-
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Data lines of headered order CSV files, fields bound by header name.
+    """Data records of headered order CSV files, fields bound by header name.
 
     Each file's own header decides which position holds which field, so
     files may order their columns differently. Only an empty field is NULL
-    (no 'NA'/'null' tokens); doubled quotes inside quoted fields are
-    unescaped. ``line_no`` is the line in the file (2 for the first data
-    line; blank lines are skipped but counted) and ``landed_at`` the file's
-    modification time. A quoted line break inside a field is not supported.
+    (no 'NA'/'null' tokens). Quoted fields may hold commas, doubled quotes and
+    line breaks. ``line_no`` is the line of the file where the record starts
+    (2 for the first data line; blank lines are skipped but counted) and
+    ``landed_at`` the file's modification time.
     """
     try:
-        text = spark.read.text(path)
+        text = spark.read.option("lineSep", "\n").text(path)
         text.schema
     except Exception as error:
         if _missing_path(error):
             return spark.createDataFrame([], "file_name string, line_no bigint, landed_at timestamp, "
                                          + ", ".join(f"{c} string" for c in ORDER_CSV_FIELDS))
         raise
-    parsed = (_positions(text.select("value", F.col("_metadata.file_path").alias("file_name"),
-                                     F.col("_metadata.file_modification_time").alias("landed_at"), "_metadata"))
-              .withColumn("_v", _csv_fields("value")))
-    headers = (parsed.where(F.col("_pos") == 0)
-               .select("file_name", F.transform("_v", lambda x: F.trim(x)).alias("_h")))
-    data = parsed.where((F.col("_pos") > 0) & (F.col("value") != "")).join(headers, "file_name")
-
-    def field(name: str):
-        value = F.get("_v", F.array_position("_h", name).cast("int") - 1)
-        return F.when(value != "", value).alias(name)
-
-    return data.select("file_name", (F.col("_pos") + 1).alias("line_no"), "landed_at",
-                       *[field(c) for c in ORDER_CSV_FIELDS])
+    lines = _positions(text.select("value", F.col("_metadata.file_path").alias("file_name"),
+                                   F.col("_metadata.file_modification_time").alias("landed_at"), "_metadata"))
+    records = csv_records(lines.withColumnRenamed("_pos", "line"), ORDER_CSV_FIELDS)
+    landed = text.select(F.col("_metadata.file_path").alias("file_name"),
+                         F.col("_metadata.file_modification_time").alias("landed_at")).distinct()
+    return records.join(landed, "file_name").select(
+        "file_name", (F.col("line") + 1).alias("line_no"), "landed_at", *ORDER_CSV_FIELDS)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,

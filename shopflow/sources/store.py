@@ -6,7 +6,10 @@ folder while reading it, so each stored table is a list of immutable
 
 * an ``overwrite`` commit starts a new version of the table (the upserted
   catalog, or an initial load);
-* an ``append`` commit adds a segment (the headers or lines of one load).
+* an ``append`` commit adds a segment (the headers or lines of one load);
+* an ``upsert`` commit adds rows that replace those of the same key. One Spark
+  job writes the rows of many runs, and each run is then committed as a version
+  of its own; readers keep the latest row of each key.
 
 A segment becomes visible only when its commit marker exists: an empty
 file in ``_log/<table>/`` whose name is ``<sequence>.<op>.<segment>``.
@@ -20,10 +23,15 @@ are ordinary append-only Parquet tables under ``_progress/``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.schemas import STORED_SCHEMAS
+from shopflow.schemas import PRIMARY_KEYS, STORED_SCHEMAS
+
+# After so many writes of upserts, a table is written anew as a whole.
+COMPACT_AFTER = 20
+RUN = "_run"
 
 
 class TableStore:
@@ -87,15 +95,21 @@ class TableStore:
             out.append((int(seq), op, segment))
         return sorted(out)
 
-    def live_segments(self, table: str) -> list[str]:
-        """Names of the committed segments of the current version, oldest first."""
+    def live_segments(self, table: str, version: int | None = None) -> list[str]:
+        """Names of the committed segments of the current version (or an earlier one), oldest first."""
         live: list[str] = []
-        for _, op, segment in self._commits(table):
+        for seq, op, segment in self._commits(table):
+            if version is not None and seq > version:
+                break
             if op == "overwrite":
                 live = []
             live.append(segment)
         return live
 
+    def versions(self, table: str) -> list[int]:
+        """The number of every version a table has had, oldest first."""
+        return [seq for seq, _, _ in self._commits(table)]
+
     def segments(self, table: str) -> list[str]:
         """Paths of the committed segments of the current version, oldest first."""
         return [self._segment_path(table, s) for s in self.live_segments(table)]
@@ -123,35 +137,75 @@ class TableStore:
         """Names of every committed segment of a table, in commit order."""
         return [segment for _, _, segment in self._commits(table)]
 
-    def read(self, table: str) -> DataFrame:
-        """The committed contents of a stored table."""
-        schema = self.schema(table)
-        paths = self.segments(table)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def read(self, table: str, version: int | None = None, also: str | None = None) -> DataFrame:
+        """The committed contents of a stored table, now or at an earlier version.
+
+        ``also`` names further columns, as a schema text, that some segments
+        were written with; rows of others have NULL there.
+        """
+        schema = self._with(table, also)
+        live = self.live_segments(table, version)
+        paths = [self._segment_path(table, s) for s in live if "@" not in s]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        last = {s.split("@")[0]: int(s.split("@")[1]) for s in live if "@" in s}
+        if not last:
+            return rows
+        key, with_run = PRIMARY_KEYS[table], T.StructType(schema.fields + [T.StructField(RUN, T.LongType())])
+        changes = [self.spark.read.schema(with_run).parquet(self._path(table, written)).where(F.col(RUN) <= run)
+                   .withColumn("_write", F.lit(k)) for k, (written, run) in enumerate(last.items())]
+        changed = changes[0]
+        for more in changes[1:]:
+            changed = changed.unionByName(more)
+        latest = Window.partitionBy(key).orderBy(F.desc("_write"), F.desc(RUN))
+        changed = changed.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(*rows.columns)
+        return rows.join(changed.select(key), key, "left_anti").select(*rows.columns).unionByName(changed)
 
     def read_segment(self, table: str, segment: str) -> DataFrame:
         """The rows of one segment of a stored table."""
         return self.read_segments(table, [segment])
 
-    def read_segments(self, table: str, segments: list[str]) -> DataFrame:
-        """The rows of several segments of a stored table."""
+    def read_segments(self, table: str, segments: list[str], also: str | None = None) -> DataFrame:
+        """The rows of several segments of a stored table; ``also`` as in ``read``."""
         paths = [self._segment_path(table, s) for s in segments]
-        return self.spark.read.schema(self.schema(table)).parquet(*paths)
+        return self.spark.read.schema(self._with(table, also)).parquet(*paths)
+
+    def _with(self, table: str, also: str | None) -> T.StructType:
+        more = T._parse_datatype_string(also).fields if also else []
+        return T.StructType(self.schema(table).fields + more)
+
+    def upsert_runs(self, table: str, df: DataFrame, run: str, name: str) -> None:
+        """Write the rows of several runs at once, and commit each run as one version, in rising order.
 
-    def write(self, table: str, df: DataFrame, op: str, segment: str, commit: bool = True) -> str:
+        ``run`` is a column of whole numbers, and a run has each key once. A
+        repeated call with the same ``name`` continues where the first stopped.
+        """
+        fields, path = [f.name for f in self.schema(table).fields], self._path(table, name)
+        if not self.exists(table, name, "_SUCCESS"):
+            rows = df.select(*fields, F.col(run).cast("bigint").alias(RUN))
+            rows.hint("rebalance", RUN).write.mode("overwrite").partitionBy(RUN).parquet(path)
+        runs = sorted(int(n.split("=")[1]) for n in self._list_names(path) if n.startswith(f"{RUN}="))
+        commits = self._commits(table)
+        done, seq = {s for _, _, s in commits}, commits[-1][0] if commits else 0
+        for number in runs:
+            if f"{name}@{number}" not in done:
+                seq += 1
+                self._touch(self._path("_log", table), f"{seq:010d}.upsert.{name}@{number}")
+        if len({s.split("@")[0] for s in self.live_segments(table) if "@" in s}) > COMPACT_AFTER:
+            self.write(table, self.read(table), "overwrite", f"whole-{seq:010d}")
+
+    def write(self, table: str, df: DataFrame, op: str, segment: str, commit: bool = True, also: tuple[str, ...] = ()) -> str:
         """Write ``df`` as a segment and (by default) commit it.
 
         Rewriting an uncommitted segment of the same name replaces it; a
-        committed segment is never rewritten. Returns the segment path.
+        committed segment is never rewritten. Columns named in ``also`` are kept
+        besides those of the table. Returns the segment path.
         """
         if op not in ("overwrite", "append"):
             raise ValueError(op)
         path = self._path(table, segment)
         if not self.is_committed(table, segment):
             cols = [f.name for f in self.schema(table).fields]
-            df.select(*cols).write.mode("overwrite").parquet(path)
+            df.select(*cols, *also).write.mode("overwrite").parquet(path)
             if commit:
                 self._commit(table, op, segment)
         return path

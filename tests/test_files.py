@@ -77,7 +77,7 @@ def test_order_csv_line_numbers_survive_file_splits(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         df = read_order_csv(spark, str(tmp_path))
-        assert df.rdd.getNumPartitions() > 5
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
         got = {r.line_no: r.order_id for r in df.collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)

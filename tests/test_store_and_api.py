@@ -104,17 +104,48 @@ def test_product_service(spark):
     assert got == {1: (200, None), 2: (404, None)}
 
 
-def test_api_runs_written_one_version_per_valid_run(spark, scratch):
+def test_each_valid_api_run_is_a_version(spark, scratch):
     responses = spark.createDataFrame(RESPONSES, RESPONSE_SCHEMA)
-    grouped = TableStore(spark, scratch + "-g")
-    grouped.reset()
-    ingest.ingest_api_fetches(grouped, responses)
-    each = TableStore(spark, scratch + "-e")
-    each.reset()
-    ingest.ingest_api_fetches(each, responses, runs_per_write=1)
-    assert sorted(map(tuple, each.read("products").collect())) == sorted(map(tuple, grouped.read("products").collect()))
-    versions = [s for s in each.live_segments("products")]
-    api_versions = [s for s in each.committed_segments("products") if s.startswith("api-")]
-    assert len(api_versions) == 2 and len(versions) == 1
-    seqs = sorted(r.seq for r in each.progress("api_fetches", ingest.FETCH_PROGRESS_SCHEMA).collect())
+    store = TableStore(spark, scratch)
+    store.reset()
+    before = len(store.versions("products"))
+    ingest.ingest_api_fetches(store, responses)
+    versions = store.versions("products")[before:]
+    assert len(versions) == 2  # runs 1 and 7
+    names = [{r.product_id: r.name for r in store.read("products", v).collect()} for v in versions]
+    assert names == [{"A1": "Lamp", "A2": "Mug", "A3": "Both keys"}, {"A1": "Lamp v3", "A2": "Mug", "A3": "Both keys"}]
+    seqs = sorted(r.seq for r in store.progress("api_fetches", ingest.FETCH_PROGRESS_SCHEMA).collect())
     assert seqs == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_upserts_are_merged_into_whole_tables(spark, scratch, monkeypatch):
+    monkeypatch.setattr("shopflow.sources.store.COMPACT_AFTER", 2)
+    store = TableStore(spark, scratch)
+    store.reset()
+    for k in range(5):
+        rows = spark.createDataFrame([(f"P{k}", "new", D(k), 1), ("P0", f"round {k}", D(k), 1), ("P0", "later", D(k), 2)],
+                                     "product_id string, name string, price decimal(10,2), run int")
+        full = rows.selectExpr("product_id", "name", "'c' category", "'b' brand", "price", "cast(null as decimal(3,2)) rating",
+                               "0 reviews_count", "run").where("product_id <> 'P0' OR name <> 'new'")
+        store.upsert_runs("products", full, "run", f"k{k}")
+        store.upsert_runs("products", full, "run", f"k{k}")  # again: nothing more to do
+    got = {r.product_id: (r.name, r.price) for r in store.read("products").collect()}
+    assert got == {"P0": ("later", D(4)), **{f"P{k}": ("new", D(k)) for k in range(1, 5)}}
+    assert sum("@" in s for s in store.committed_segments("products")) == 10
+    assert any(s.startswith("whole-") for s in store.live_segments("products"))
+
+
+def test_api_values_keep_their_text(spark):
+    body = """ [{"product_id": "12E3", "name": "{\\"a\\": 1}", "price": 1e-20, "rating": 4.0, "reviews_count": 1e3},
+        "{\\"product_id\\": \\"X\\", \\"name\\": \\"text\\"}", 5, null,
+        {"item_id": 4, "price": 1234567890123456789.1250, "name": true, "brand": [1.50, "x"], "category": "\\ud83d"},
+        {"price": 1e999999999, "rating": -2.50e1, "reviews_count": -0.0}] """
+    rows = [(1, None, 200, body), (2, None, 200, '[{"name": "x"}] trailing'), (3, None, 200, "[NaN]"), (4, None, 200, "[" * 100_000),
+            (5, None, 200, '{"a": []}'), (6, None, 404, "[]")]
+    responses = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    got = [tuple(r)[3:] for r in parse_api_payloads(responses).orderBy("seq", "pos").collect()]
+    nothing = (None,) * 7
+    assert got[:5] == [("12E3", '{"a": 1}', None, None, "0.00000000000000000001", "4.0", "1000"), nothing, nothing, nothing,
+                       ("4", "true", "?", '[1.5,"x"]', "1234567890123456789.125", None, None)]
+    assert got[5][4:] == ("9" * 1000, "-25.0", "-0.0") and len(got) == 6
+    assert {r.outcome: r.n_fetches for r in response_summary(responses).collect()} == {"ok": 1, "not_an_array": 4, "http_error": 1}

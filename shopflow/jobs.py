@@ -10,8 +10,9 @@ session's checkpoint root, so the input tables are never modified.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopflow.operators import approx, catalog, fact as fact_ops, orders, quality, reports, requests
+from shopflow.operators import approx, catalog, customers, fact as fact_ops, history, orders, quality, reports, requests
 from shopflow.plans import dashboard, ingest
 from shopflow.plans.drops import ingest_drops, ingested_lines
 from shopflow.plans.service import ProductService
@@ -420,6 +421,28 @@ def drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested_lines(store)
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each order day's revenue changed as later files landed, after a full ingest."""
+    store = _ingested_store(spark, tables_dir)
+    landed = store.read("order_items", also="landed_at timestamp")
+    return history.revenue_restatements(fact_ops.order_lines(landed, store.read("order_headers"), also=["landed_at"]))
+
+
+def _catalog_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.catalog_writes(_products(spark, tables_dir), ingest.valid_feed_catalog(tables.read_raw_feeds(spark, tables_dir)),
+                                  ingest.valid_api_rows(tables.read_table(spark, tables_dir, "api_responses")))
+
+
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each product over the stored catalog, the feeds and all API runs, with the run that set it."""
+    return history.catalog_history(_catalog_writes(spark, tables_dir))
+
+
+def price_at_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed order line with its product's catalog price at the end of the order date."""
+    return history.price_at_order_date(tables.read_order_lines(spark, tables_dir), _catalog_writes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- audits
 
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,3 +539,28 @@ def product_api_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product service's answers to every logged lookup (200 with the record, or 404)."""
     service = ProductService(tables.read_raw_feeds(spark, tables_dir))
     return service.answer(tables.read_table(spark, tables_dir, "lookup_requests"))
+
+
+def filtered_dashboard(spark: SparkSession, tables_dir: str, category: str | None = "Kitchen", brand: str | None = None,
+                       start: str | None = "2023-03-01", end: str | None = "2023-08-31") -> DataFrame:
+    """Every figure of the dashboard for a choice of category, brand and dates (None: no filter)."""
+    fact = dashboard.materialize_fact(stored_fact(spark, tables_dir), scratch_folder(spark, "sales-fact"))
+    return dashboard.stack_report(dashboard.sales_report(fact, category, brand, start, end))
+
+
+def request_facets_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The categories and brands sold in the date window of every logged dashboard request."""
+    days = stored_lines(spark, tables_dir).select("product_id", "order_date").distinct()
+    sales = days.join(_products(spark, tables_dir), "product_id").select(
+        "order_date", F.explode(F.create_map(F.lit("category"), "category", F.lit("brand"), "brand")).alias("facet", "value"))
+    return requests.facets_by_window(tables.read_table(spark, tables_dir, "report_requests"), sales.where("value IS NOT NULL").distinct())
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with the number of orders of both and of each."""
+    return customers.products_bought_together(stored_lines(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by first order month: who comes back how many months later, and what they spend."""
+    return customers.customer_cohorts(stored_lines(spark, tables_dir))

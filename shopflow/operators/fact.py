@@ -49,12 +49,12 @@ def sales_fact(items: DataFrame, products: DataFrame, headers: DataFrame) -> Dat
     )
 
 
-def order_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
+def order_lines(items: DataFrame, headers: DataFrame, also: list[str] | None = None) -> DataFrame:
     """Fact rows without product attributes: lines with a header, their order
     date and revenue. Reports keyed by product aggregate these first and
     attach attributes afterwards, so the product join sees one row per
-    product instead of one per line."""
-    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price_at_order")
+    product instead of one per line. ``also`` names further line columns to keep."""
+    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price_at_order", *(also or []))
     heads = headers.select("order_id", "customer_id", "order_date")
     return lines.join(heads, "order_id", "inner").withColumn("item_revenue", line_revenue())
 

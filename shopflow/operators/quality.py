@@ -28,13 +28,12 @@ CONSTRAINTS = {
 def constraint_audit(df: DataFrame, table: str) -> DataFrame:
     """(table_name, constraint_name, n_violations) for every rule of one table.
 
-    A primary key counts rows minus distinct non-NULL keys, plus NULL keys.
+    A primary key counts rows with a NULL key, and those beyond the first of each key.
     Lengths count characters.
     """
     key = PRIMARY_KEYS[table]
     aggs = {
-        f"pk_{key}": (F.count(F.lit(1)) - F.countDistinct(key)
-                      + F.count_if(F.col(key).isNull())),
+        f"pk_{key}": F.count(F.lit(1)) - F.countDistinct(key),
     }
     for c in NOT_NULL[table]:
         aggs[f"nn_{c}"] = F.count_if(F.col(c).isNull())

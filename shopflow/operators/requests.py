@@ -15,7 +15,9 @@ distinct counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.reports import MONEY, gap_fill_days, top_per_group
@@ -126,3 +128,23 @@ def request_top_products(requests: DataFrame, fact: DataFrame, k: int = 10) -> D
                 F.sum("units").cast("bigint").alias("total_quantity")))
     return top_per_group(per, ["request_id"], k).select(
         "request_id", "rank", "product_id", "total_revenue", "total_quantity")
+
+
+def next_sale_index(sales: DataFrame, first_day: dt.date | None) -> DataFrame:
+    """(facet, value, day, next_sold): the next day on or after each day on which a value was sold.
+
+    ``sales`` holds (facet, value, order_date). The index covers all days from
+    ``first_day`` to the last sale of each value, however many lines there are.
+    """
+    before = F.lag("order_date").over(Window.partitionBy("facet", "value").orderBy("order_date"))
+    start = F.coalesce(F.date_add(before, 1), F.lit(first_day))
+    return sales.distinct().withColumn("_start", start).select(
+        "facet", "value", F.explode(F.sequence("_start", "order_date")).alias("day"), F.col("order_date").alias("next_sold"))
+
+
+def facets_by_window(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """The facet values sold in each request's date window: one look at the index, on the day the window starts."""
+    first_day = sales.agg(F.min("order_date")).first()[0]
+    windows = requests.select("request_id", "end_date", F.greatest("start_date", F.lit(first_day)).alias("day"))
+    found = windows.join(next_sale_index(sales, first_day), "day")
+    return found.where("end_date IS NULL OR next_sold <= end_date").select("request_id", "facet", "value")

@@ -12,11 +12,15 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.operators import fact as fact_ops
 from shopflow.operators import reports
+from shopflow.schemas import STORED_SCHEMAS
 
 MONTH = "order_month"
+_TYPES = {f.name: f.dataType for fields in STORED_SCHEMAS.values() for f in fields} | {"item_revenue": T.DecimalType(21, 2)}
+FACT_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in fact_ops.FACT_COLUMNS])
 
 
 def materialize_fact(fact: DataFrame, path: str) -> DataFrame:
@@ -33,7 +37,8 @@ def materialize_fact(fact: DataFrame, path: str) -> DataFrame:
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """A materialized fact, keeping the month column for partition pruning."""
-    return spark.read.parquet(path)
+    schema = T.StructType(FACT_SCHEMA.fields + [T.StructField(MONTH, T.StringType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def filter_materialized(fact: DataFrame, category=None, brand=None, start=None, end=None) -> DataFrame:
@@ -113,9 +118,9 @@ def sales_report(fact: DataFrame, category=None, brand=None, start=None, end=Non
 
 
 def _plain_share(c) -> F.Column:
-    """A share rounded to six places as plain text without trailing zeros ('0.28952')."""
+    """A share rounded to six places as plain text without trailing zeros ('0.28952', '1')."""
     text = F.round(c, 6).cast("decimal(20,6)").cast("string")
-    return F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
+    return F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
 
 
 def stack_report(parts: dict) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators import catalog as cat
 from shopflow.operators import orders as ords
-from shopflow.sources.api import classify_fetches, products_of_fetches
+from shopflow.sources.api import classify_fetches, parse_api_payloads, products_of_fetches
 from shopflow.sources.store import TableStore
 
 FILE_REPORT_SCHEMA = T.StructType([
@@ -112,6 +112,20 @@ def ingest_feed_catalog(store: TableStore, raw_feeds: DataFrame) -> CatalogLoad:
         wide.unpersist()
 
 
+def valid_api_rows(responses: DataFrame) -> DataFrame:
+    """The cleaned products of every fetch that would be applied, with seq and fetched_at."""
+    runs = cat.clean_catalog_wide(parse_api_payloads(responses), keys=["seq", "product_id"], order=["seq", "pos"])
+    broken = runs.where(cat.catalog_violations(runs) > 0).select("seq").distinct()
+    return cat.narrow_catalog(runs.join(broken, "seq", "left_anti"), ["seq", "fetched_at"])
+
+
+def valid_feed_catalog(raw_feeds: DataFrame) -> DataFrame | None:
+    """The cleaned feed catalog, or None if the ingest would refuse it."""
+    wide = cat.clean_catalog_wide(raw_feeds)
+    rows, bad = check_catalog_batch(wide)
+    return cat.narrow_catalog(wide) if rows and not bad else None
+
+
 def ingest_api_fetches(store: TableStore, responses: DataFrame) -> DataFrame:
     """Apply every pending landed API fetch, in seq order, to stored products.
 

@@ -297,20 +297,20 @@ GROUP BY i.product_id
 
 CONSTRAINT_AUDIT = r"""
 SELECT 'products' AS table_name, 'pk_product_id' AS constraint_name,
-       (count(*) - count(DISTINCT product_id) + count(*) FILTER (WHERE product_id IS NULL))::BIGINT AS n_violations FROM products
+       (count(*) - count(DISTINCT product_id))::BIGINT AS n_violations FROM products
 UNION ALL SELECT 'products', 'nn_name', count(*) FILTER (WHERE name IS NULL) FROM products
 UNION ALL SELECT 'products', 'len_product_id', count(*) FILTER (WHERE length(product_id) > 50) FROM products
 UNION ALL SELECT 'products', 'len_name', count(*) FILTER (WHERE length(name) > 255) FROM products
 UNION ALL SELECT 'products', 'len_category', count(*) FILTER (WHERE length(category) > 100) FROM products
 UNION ALL SELECT 'products', 'len_brand', count(*) FILTER (WHERE length(brand) > 100) FROM products
 UNION ALL SELECT 'order_headers', 'pk_order_id',
-       count(*) - count(DISTINCT order_id) + count(*) FILTER (WHERE order_id IS NULL) FROM order_headers
+       count(*) - count(DISTINCT order_id) FROM order_headers
 UNION ALL SELECT 'order_headers', 'nn_customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM order_headers
 UNION ALL SELECT 'order_headers', 'nn_order_date', count(*) FILTER (WHERE order_date IS NULL) FROM order_headers
 UNION ALL SELECT 'order_headers', 'len_order_id', count(*) FILTER (WHERE length(order_id) > 50) FROM order_headers
 UNION ALL SELECT 'order_headers', 'len_customer_id', count(*) FILTER (WHERE length(customer_id) > 50) FROM order_headers
 UNION ALL SELECT 'order_items', 'pk_order_item_id',
-       count(*) - count(DISTINCT order_item_id) + count(*) FILTER (WHERE order_item_id IS NULL) FROM order_items
+       count(*) - count(DISTINCT order_item_id) FROM order_items
 UNION ALL SELECT 'order_items', 'nn_order_id', count(*) FILTER (WHERE order_id IS NULL) FROM order_items
 UNION ALL SELECT 'order_items', 'nn_product_id', count(*) FILTER (WHERE product_id IS NULL) FROM order_items
 UNION ALL SELECT 'order_items', 'nn_quantity', count(*) FILTER (WHERE quantity IS NULL) FROM order_items
@@ -672,27 +672,29 @@ SELECT file_name, original_file_name, n_lines FROM r WHERE rn > 1
 
 # ---------------------------------------------------------------- dashboard
 
-SALES_DASHBOARD = "WITH " + _FACT + r""",
-cat_rev AS (SELECT category, sum(item_revenue)::DECIMAL(31,2) AS total_revenue FROM fact
+# The stacked dashboard; {shown} says which rows of the fact the filtered sections count.
+_DASHBOARD = r""",
+shown AS (SELECT * FROM fact WHERE {shown}),
+cat_rev AS (SELECT category, sum(item_revenue)::DECIMAL(31,2) AS total_revenue FROM shown
             WHERE category IS NOT NULL GROUP BY category),
 prod AS (SELECT product_id, sum(item_revenue)::DECIMAL(31,2) AS total_revenue, sum(quantity)::BIGINT AS total_quantity,
-                count(DISTINCT order_id) AS number_of_orders FROM fact GROUP BY product_id),
-d AS (SELECT order_date, sum(item_revenue) AS revenue FROM fact GROUP BY order_date),
+                count(DISTINCT order_id) AS number_of_orders FROM shown GROUP BY product_id),
+d AS (SELECT order_date, sum(item_revenue) AS revenue FROM shown GROUP BY order_date),
 s AS (SELECT unnest(generate_series((SELECT min(order_date) FROM d)::TIMESTAMP,
                                    (SELECT max(order_date) FROM d)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS order_date)
 SELECT DISTINCT 'facet' AS section, 'category' AS item, 'value' AS metric, category AS value FROM fact WHERE category IS NOT NULL
 UNION ALL SELECT DISTINCT 'facet', 'brand', 'value', brand FROM fact WHERE brand IS NOT NULL
 UNION ALL SELECT 'bounds', '', 'min_date', CAST(min(order_date) AS VARCHAR) FROM fact
 UNION ALL SELECT 'bounds', '', 'max_date', CAST(max(order_date) AS VARCHAR) FROM fact
-UNION ALL SELECT 'kpi', '', 'total_revenue', CAST(COALESCE(sum(item_revenue), 0)::DECIMAL(31,2) AS VARCHAR) FROM fact
-UNION ALL SELECT 'kpi', '', 'total_orders', CAST(count(DISTINCT order_id) AS VARCHAR) FROM fact
-UNION ALL SELECT 'kpi', '', 'total_products_sold', CAST(COALESCE(sum(quantity), 0)::BIGINT AS VARCHAR) FROM fact
+UNION ALL SELECT 'kpi', '', 'total_revenue', CAST(COALESCE(sum(item_revenue), 0)::DECIMAL(31,2) AS VARCHAR) FROM shown
+UNION ALL SELECT 'kpi', '', 'total_orders', CAST(count(DISTINCT order_id) AS VARCHAR) FROM shown
+UNION ALL SELECT 'kpi', '', 'total_products_sold', CAST(COALESCE(sum(quantity), 0)::BIGINT AS VARCHAR) FROM shown
 UNION ALL SELECT 'daily', CAST(s.order_date AS VARCHAR), 'revenue', CAST(COALESCE(d.revenue, 0)::DECIMAL(31,2) AS VARCHAR)
           FROM s LEFT JOIN d ON s.order_date = d.order_date
 UNION ALL SELECT 'category', category, 'total_revenue', CAST(total_revenue AS VARCHAR) FROM cat_rev
 UNION ALL SELECT 'category', category, 'share',
           regexp_replace(regexp_replace(CAST(round(total_revenue::DOUBLE / (SELECT sum(total_revenue) FROM cat_rev)::DOUBLE, 6)
-                                             ::DECIMAL(20,6) AS VARCHAR), '0+$', ''), '\.$', '.0')
+                                             ::DECIMAL(20,6) AS VARCHAR), '0+$', ''), '\.$', '')
           FROM cat_rev
 UNION ALL SELECT 'top', product_id, m.metric, m.value FROM (
           SELECT product_id, total_revenue, total_quantity FROM prod ORDER BY total_revenue DESC, product_id LIMIT 10) t,
@@ -703,6 +705,11 @@ UNION ALL SELECT 'product', product_id, 'total_revenue', CAST(total_revenue AS V
 UNION ALL SELECT 'product', product_id, 'number_of_orders', CAST(number_of_orders AS VARCHAR) FROM prod
 """
 
+SALES_DASHBOARD = "WITH " + _FACT + _DASHBOARD.format(shown="true")
+
+FILTERED_DASHBOARD = "WITH " + _FACT + _DASHBOARD.format(
+    shown="category = 'Kitchen' AND order_date BETWEEN DATE '2023-03-01' AND DATE '2023-08-31'")
+
 STORE_RESET = r"""
 SELECT * FROM (VALUES
   ('products', 1, 'product_id', 'string'), ('products', 2, 'name', 'string'),
@@ -764,3 +771,77 @@ q AS (
 )
 SELECT q.*, COALESCE(won.products_won, 0) AS products_won FROM q LEFT JOIN won ON q.feed_rank = won.feed_rank
 """
+
+# ---------------------------------------------------------------- history and customers
+
+# What the stored catalog, the feeds and every valid API run wrote.
+_WRITES = _FEED_INGEST + "," + _API_ROWS + r""",
+api_as_raw AS (SELECT seq AS feed_rank, '' AS file_name, pos, product_id, name, category, brand, price, rating,
+                      reviews_count FROM api_raw),""" + _PARSE.format(src="api_as_raw", dst="api_parsed") + "," \
+    + _KEEP_FIRST_WIDE.format(src="api_parsed", dst="runs", keys="feed_rank, product_id", order="pos") + r""",
+valid AS (SELECT feed_rank FROM runs GROUP BY feed_rank HAVING count(*) FILTER (WHERE """ + _RULES + r""") = 0),
+api_writes AS (
+  SELECT r.product_id, r.name, r.category, r.brand, r.price::DECIMAL(10,2) AS price, r.rating::DECIMAL(3,2) AS rating,
+         r.reviews_count::INTEGER AS reviews_count, a.seq, a.fetched_at
+  FROM runs r JOIN valid v ON r.feed_rank = v.feed_rank JOIN api_responses a ON a.seq = r.feed_rank)"""
+
+CATALOG_HISTORY = _WRITES + r""",
+writes AS (
+  SELECT 0 AS step, NULL::BIGINT AS seq, NULL::TIMESTAMPTZ AS fetched_at, * FROM products
+  UNION ALL SELECT 1, NULL, NULL, * FROM clean WHERE (SELECT n > 0 AND bad = 0 FROM stats)
+  UNION ALL SELECT 2, seq, fetched_at, product_id, name, category, brand, price, rating, reviews_count FROM api_writes),
+valued AS (SELECT *, [name, category, brand, price::VARCHAR, rating::VARCHAR, reviews_count::VARCHAR] AS vals FROM writes),
+changed AS (SELECT * FROM (SELECT *, lag(vals) OVER (PARTITION BY product_id ORDER BY step, seq) AS earlier FROM valued)
+            WHERE earlier IS NULL OR earlier IS DISTINCT FROM vals)
+SELECT product_id, row_number() OVER w::INTEGER AS version, ['stored', 'feeds', 'api'][step + 1] AS set_by, seq, fetched_at,
+       name, category, brand, price, rating, reviews_count, lead(step) OVER w IS NULL AS is_current
+FROM changed WINDOW w AS (PARTITION BY product_id ORDER BY step, seq)
+"""
+
+PRICE_AT_ORDER_DATE = _WRITES + "," + _TYPED + r""",
+lines AS (SELECT file_name, line_no, product_id, order_date_parsed AS order_date FROM typed
+          WHERE product_id IS NOT NULL AND order_date_parsed IS NOT NULL),
+api_set AS (SELECT l.file_name, l.line_no, max(w.seq) AS seq, arg_max([w.price], w.seq)[1] AS price
+            FROM lines l JOIN api_writes w ON w.product_id = l.product_id AND w.fetched_at::DATE <= l.order_date
+            GROUP BY l.file_name, l.line_no)
+SELECT l.*, CASE WHEN a.seq IS NOT NULL THEN a.price ELSE c.price END AS price,
+       CASE WHEN a.seq IS NOT NULL THEN 'api' WHEN c.product_id IS NOT NULL THEN 'catalog' END AS set_by, a.seq
+FROM lines l LEFT JOIN api_set a ON a.file_name = l.file_name AND a.line_no = l.line_no LEFT JOIN cat c ON c.product_id = l.product_id
+"""
+
+REVENUE_RESTATEMENTS = _ORDER_LOAD + "," + _FACT_AFTER + r""",
+numbered AS (SELECT row_number() OVER (ORDER BY landed_at, file_name, line_no)
+                    + COALESCE((SELECT max(order_item_id) FROM order_items), 0) AS order_item_id, landed_at::DATE AS reported_on FROM accepted),
+known AS (SELECT f.order_date, n.reported_on, f.item_revenue FROM fact f LEFT JOIN numbered n ON n.order_item_id = f.order_item_id),
+days AS (SELECT order_date, reported_on, count(*) AS n_lines, sum(item_revenue)::DECIMAL(31,2) AS revenue_added
+         FROM known WHERE reported_on IS NOT NULL GROUP BY ALL),
+bases AS (SELECT d.*, COALESCE((SELECT sum(k.item_revenue) FROM known k WHERE k.order_date = d.order_date
+                                AND (k.reported_on IS NULL OR k.reported_on < d.reported_on)), 0)::DECIMAL(31,2) AS revenue_before FROM days d)
+SELECT order_date, reported_on, n_lines, revenue_before, revenue_added, (revenue_before + revenue_added)::DECIMAL(31,2) AS revenue_after
+FROM bases
+"""
+
+REQUEST_FACETS_BY_WINDOW = "WITH " + _FACT + r""",
+sold AS (SELECT DISTINCT 'category' AS facet, category AS value, order_date FROM fact WHERE category IS NOT NULL
+         UNION ALL SELECT DISTINCT 'brand', brand, order_date FROM fact WHERE brand IS NOT NULL)
+SELECT DISTINCT r.request_id, s.facet, s.value FROM report_requests r JOIN sold s
+  ON (r.start_date IS NULL OR s.order_date >= r.start_date) AND (r.end_date IS NULL OR s.order_date <= r.end_date)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = "WITH " + _FACT + r""",
+b AS (SELECT DISTINCT order_id, product_id FROM fact),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS n_orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT p.*, (SELECT n FROM n WHERE product_id = product_a) AS orders_a, (SELECT n FROM n WHERE product_id = product_b) AS orders_b FROM p
+"""
+
+CUSTOMER_COHORTS = "WITH " + _FACT + r""",
+m AS (SELECT *, date_trunc('month', order_date)::DATE AS month,
+             min(date_trunc('month', order_date)::DATE) OVER (PARTITION BY customer_id) AS cohort_month FROM fact),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM m GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since,
+       (SELECT cohort_size FROM sizes s WHERE s.cohort_month = m.cohort_month) AS cohort_size,
+       count(DISTINCT customer_id) AS n_customers, count(DISTINCT order_id) AS n_orders, sum(item_revenue)::DECIMAL(31,2) AS revenue
+FROM m GROUP BY cohort_month, month
+"""

@@ -7,7 +7,7 @@ A drop holds up to two JSON product feeds and one order CSV:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.parsing import parse_int, parse_order_date
@@ -18,6 +18,23 @@ from shopflow.sources.records import csv_records
 FEEDS = ["products_source_1", "products_source_2"]
 
 
+def read_drop_folders(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+    """All folders below a path as drops, one row each.
+
+    A folder may hold ``products_source_1.json``, ``products_source_2.json`` and
+    ``orders.csv``. It is known by a hash of its name and landed when its last
+    file did. ``date_format`` is how the order dates are written.
+    """
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        "value", F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1).alias("folder"),
+        F.regexp_extract("_metadata.file_name", r"^(.*?)\.(json|csv)$", 1).alias("name"))
+    texts = [F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in (*FEEDS, "orders")]
+    drops = files.where(F.col("name").isin(*FEEDS, "orders")).groupBy("folder").agg(F.max("landed_at").alias("landed_at"), *texts)
+    return drops.select(F.xxhash64("folder").alias("drop_id"), "landed_at", *FEEDS, "orders",
+                        F.lit(date_format).cast("string").alias("date_format"))
+
+
 def drop_records(drops: DataFrame) -> DataFrame:
     """(drop_id, record_no, order_id, ...) of all order CSVs, every field as text."""
     lines = drops.where("orders IS NOT NULL").select(

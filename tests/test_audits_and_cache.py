@@ -22,8 +22,8 @@ def test_constraint_audit_counts_each_rule(spark):
         ("P5", "é" * 255, None, None, None, None, 0),   # 255 characters is fine
     ], PRODUCT)
     got = {r.constraint_name: r.n_violations for r in quality.constraint_audit(products, "products").collect()}
-    # Rows minus distinct non-NULL ids, plus NULL ids: 6 - 4 + 1.
-    assert got == {"pk_product_id": 3, "nn_name": 1, "len_product_id": 1, "len_name": 1,
+    # The NULL key and the second P1, each counted once.
+    assert got == {"pk_product_id": 2, "nn_name": 1, "len_product_id": 1, "len_name": 1,
                    "len_category": 1, "len_brand": 1}
 
 

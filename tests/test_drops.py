@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from shopflow import jobs
+from shopflow.__main__ import main
 from shopflow.plans import drops as plan
 from shopflow.schemas import CANONICAL_TO_ALIAS, MAX_LENGTHS, PRODUCT_FIELDS
 from shopflow.sources.drops import drop_orders
@@ -162,3 +163,15 @@ def test_records_over_block_ends(spark, monkeypatch):
     rows = drop_orders(spark.createDataFrame([(1, DAY, None, None, "\n".join(lines), None)], DROP)).collect()
     assert sorted((r.record_no, r.order_id, r.quantity) for r in rows) == [
         (k + 1, f"O{k}\n\nx" if k % 3 == 0 else f"O{k}", k) for k in range(200)]
+
+
+def test_raw_folders_from_the_command_line(spark, tmp_path, capsys):
+    for number, (name, price) in enumerate([("first", "1.00"), ("second", "2.00")], 1):
+        place = tmp_path / "landing" / name
+        place.mkdir(parents=True)
+        (place / "products_source_1.json").write_text(json.dumps([{"product_id": "P1", "name": "x", "price": price}]))
+        (place / "orders.csv").write_text(f"order_id,customer_id,order_date,product_id,quantity,note\nO{number},C1,31/01/2024,P1,2,\"a\nb\"\n")
+        main(["ingest", str(tmp_path / "landing"), "--store", str(tmp_path / "store"), "--date-format", "dd/MM/yyyy"])
+        assert capsys.readouterr().out.count("|loaded|") == number
+    items = TableStore(spark, str(tmp_path / "store")).read("order_items").collect()
+    assert sorted((r.order_id, r.unit_price_at_order) for r in items) == [("O1", Decimal("1.00")), ("O2", Decimal("2.00"))]

@@ -73,6 +73,13 @@ PAIRS = {
     "customer_summary": ref.CUSTOMER_SUMMARY,
     "product_api_service": ref.PRODUCT_API_SERVICE,
     "catalog_quality_summary": ref.CATALOG_QUALITY_SUMMARY,
+    "filtered_dashboard": ref.FILTERED_DASHBOARD,
+    "catalog_history": ref.CATALOG_HISTORY,
+    "price_at_order_date": ref.PRICE_AT_ORDER_DATE,
+    "revenue_restatements": ref.REVENUE_RESTATEMENTS,
+    "request_facets_by_window": ref.REQUEST_FACETS_BY_WINDOW,
+    "products_bought_together": ref.PRODUCTS_BOUGHT_TOGETHER,
+    "customer_cohorts": ref.CUSTOMER_COHORTS,
 }
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopflow.llm.tables import free_name, shards
-from shopflow.llm.textarrays import Texts, mix, pieces, texts_of
+from shopflow.llm.textarrays import Texts, chunks, mix, pieces, texts_of
 
 # The most common words of English, French, German and Spanish.
 ANCHORS = """
@@ -106,6 +106,15 @@ def _sets(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return size, np.repeat(np.arange(len(size)).astype(np.uint64) << np.uint64(32), size) | codes
 
 
+def _likeness(one: pa.Array, other: pa.Array, floor: float = 0.0) -> np.ndarray:
+    (size_a, all_a), (size_b, all_b) = _sets(pc.fill_null(one, "0:")), _sets(pc.fill_null(other, "0:"))
+    longer, shorter = np.maximum(np.maximum(size_a, size_b), 1), np.minimum(size_a, size_b)
+    open_ = shorter >= floor * longer
+    both = np.intersect1d(all_a[np.repeat(open_, size_a)], all_b[np.repeat(open_, size_b)], assume_unique=True)
+    shared = np.bincount((both >> np.uint64(32)).astype(np.int64), minlength=len(size_a))
+    return shared / np.maximum(size_a + size_b - shared, 1)
+
+
 def likeness(one: Column, other: Column, floor: float = 0.0) -> Column:
     """Jaccard likeness of two fingerprints, 0 to 1.
 
@@ -115,49 +124,66 @@ def likeness(one: Column, other: Column, floor: float = 0.0) -> Column:
     @F.arrow_udf("double")
     def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in batches:
-            (size_a, all_a), (size_b, all_b) = _sets(pc.fill_null(a, "0:")), _sets(pc.fill_null(b, "0:"))
-            longer, shorter = np.maximum(np.maximum(size_a, size_b), 1), np.minimum(size_a, size_b)
-            open_ = shorter >= floor * longer
-            both = np.intersect1d(all_a[np.repeat(open_, size_a)], all_b[np.repeat(open_, size_b)], assume_unique=True)
-            shared = np.bincount((both >> np.uint64(32)).astype(np.int64), minlength=len(a))
-            yield pa.array(shared / np.maximum(size_a + size_b - shared, 1))
+            yield pa.array(_likeness(a, b, floor))
 
     return compare(one, other)
 
 
-def with_next_text(docs: DataFrame, blocks_per_shard: int = 4) -> DataFrame:
-    """Documents (doc_id, text) with `next_text`, the text of the next one by descending id; the last one's is the first.
+def compare_in_order(rows: DataFrame, version: str, copy: str) -> DataFrame:
+    """Fingerprint each text once and compare it with another version of it and with the text of the row after it.
 
-    Ids are cut into blocks of about equal size. Each block also gets a copy of
-    the first document of the block after it, so every text is moved once and
-    blocks are worked on alone. A null id counts as the smallest; documents
-    that share an id are ordered by a hash of their text. Input columns named
-    next_text are replaced.
+    `rows` has text, a column `version` with the other text, and the marks and
+    order that `with_next` leaves with `copies`. The three give way to
+    fingerprint, version_fingerprint, to_version and to_next, the last two being
+    likenesses. One Python step does it all, so fingerprints are never moved.
+    """
+    others = [c for c in rows.columns if c not in ("text", version, copy)]
+
+    def finished(batch: pa.RecordBatch, own: pa.Array, after: pa.Array) -> pa.RecordBatch:
+        other = _fingerprint(batch.column(version))
+        done = [own, other, pa.array(_likeness(own, other)), pa.array(_likeness(own, pa.concat_arrays([own[1:], after[:1]])))]
+        names = ["fingerprint", "version_fingerprint", "to_version", "to_next"]
+        whole = pa.RecordBatch.from_arrays([batch.column(c) for c in others] + done, others + names)
+        return whole.filter(pc.invert(batch.column(copy)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in chunks(batches, "text"):
+            own = _fingerprint(batch.column("text"))
+            if last:
+                yield finished(*last, own)
+            last = batch, own
+        if last:
+            yield finished(*last, last[1])  # the last row is a copy
+
+    kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others)
+    return rows.mapInArrow(compare, f"{kinds}, fingerprint string, version_fingerprint string, to_version double, to_next double")
+
+
+def with_next(docs: DataFrame, copies: str | None = None, blocks_per_shard: int = 4) -> DataFrame:
+    """Documents (doc_id, text, ...) with `next_text`, the text of the next one by descending id.
+
+    The last document's next is the first. Ids are cut into blocks of about
+    equal size. Each block also gets a copy of the first document of the block
+    after it, so every text is moved once and blocks are worked on alone. A null
+    id counts as the smallest; documents that share an id are ordered by a hash
+    of their text. An input column named next_text is replaced. With `copies`,
+    the copied rows stay, in order behind their block, marked in a column of that name.
     """
     docs = docs.drop("next_text")
     block, guest, place = (free_name(docs, c) for c in ("block", "guest", "place"))
     number = F.coalesce(F.col("doc_id"), F.lit(-2**63))
     n = blocks_per_shard * shards(docs)
-    shares = [k / n for k in range(1, n)]
-    limits = np.unique(np.array(docs.agg(F.percentile_approx(number, shares, 20 * n)).first()[0] or [], np.int64))
-
-    def block_of(ids: pa.Array) -> np.ndarray:
-        return np.searchsorted(limits, ids.to_numpy(zero_copy_only=False), "left")
-
-    @F.arrow_udf("int")
-    def own_block(ids: pa.Array) -> pa.Array:
-        return pa.array(block_of(ids), pa.int32())
-
-    first = dict(docs.groupBy(own_block(number)).agg(F.max(number)).collect())
-    order = sorted(first)
-    goes_to = {first[b]: order[(k + 1) % len(order)] for k, b in enumerate(order)}
-
-    @F.arrow_udf("array<int>")
-    def all_blocks(ids: pa.Array) -> pa.Array:
-        return pa.array([[b, *([goes_to[i]] if i in goes_to else [])] for b, i in zip(block_of(ids).tolist(), ids.to_pylist())],
-                        pa.list_(pa.int32()))
-
-    dealt = docs.select("*", F.posexplode(all_blocks(number)).alias(guest, block)).withColumn(place, F.xxhash64("text"))
+    found = docs.agg(F.percentile_approx(number, [k / n for k in range(1, n)] or [0.5], 20 * n), F.max(number)).first()
+    # Each limit is the largest id of its block, and so the first document of it.
+    limits = sorted({*(found[0] or []), *([found[1]] if found[1] is not None else [])})
+    first = F.array(*map(F.lit, limits)) if limits else F.array(F.lit(0))
+    own = F.size(F.filter(first, lambda limit: limit < number))
+    blocks = F.when(F.get(first, own) == number, F.array(own, F.pmod(own + 1, F.lit(max(len(limits), 1))))).otherwise(F.array(own))
+
+    dealt = docs.select("*", F.posexplode(blocks).alias(guest, block)).withColumn(place, F.xxhash64("text"))
     line = Window.partitionBy(block).orderBy(guest, F.col("doc_id").desc_nulls_last(), place)
-    return (dealt.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(line))
-            .where(F.col(guest) == 0).drop(block, guest, place))
+    rows = dealt.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(line))
+    if copies:
+        return rows.withColumn(copies, F.col(guest) > 0).drop(block, guest, place)
+    return rows.where(F.col(guest) == 0).drop(block, guest, place)

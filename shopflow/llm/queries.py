@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, extraction, fingerprints, lines, mixing, near, passages, pii, quality, substrings, warc
+from shopflow.llm import bpe, extraction, lines, mixing, near, passages, pii, quality, substrings, warc
 from shopflow.llm.tables import stored
 from shopflow.session import scratch_folder
 from shopflow.sources.tables import read_table
@@ -73,21 +73,6 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
-def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of each document and of a version of it whose second half comes from the next document."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    pairs = fingerprints.with_next_text(docs).select(
-        "doc_id", size.cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        fingerprints.fingerprint("text").alias("fingerprint"), fingerprints.fingerprint(edited).alias("edited_fingerprint"),
-        fingerprints.fingerprint("next_text").alias("next_fingerprint"))
-    return pairs.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-
-
 def drop_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the 13-word passages that an earlier one has; the rest as a digest."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -1,6 +1,8 @@
 """Tokens, fingerprints, archives and private data."""
 
 import os
+import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -8,7 +10,7 @@ import tiktoken
 import zstandard
 from pyspark.sql import functions as F
 
-from shopflow.llm import bpe, fingerprints, pii, warc
+from shopflow.llm import bpe, fingerprints, pii, textarrays, warc
 from shopflow.llm.boosting import BoostedTrees
 
 
@@ -43,12 +45,50 @@ def test_fingerprints_tell_texts_apart(spark, docs, rows):
 
 
 def test_next_text_goes_by_descending_id(spark):
-    docs = spark.createDataFrame([(i * i, f"text {i}") for i in range(50)], "doc_id long, text string").repartition(7)
-    got = {r.text: r.next_text for r in fingerprints.with_next_text(docs).collect()}
+    texts = [(i * i, f"text {i}") for i in range(50)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(7)
+    got = {r.text: r.next_text for r in fingerprints.with_next(docs).collect()}
     assert got == {f"text {i}": f"text {(i - 1) % 50}" for i in range(50)}
-    one = fingerprints.with_next_text(spark.createDataFrame([(7, "alone")], "doc_id long, text string")).collect()
+    one = fingerprints.with_next(spark.createDataFrame([(7, "alone")], "doc_id long, text string")).collect()
     assert len(one) == 1 and one[0].text == one[0].next_text
-    assert fingerprints.with_next_text(docs.limit(0)).count() == 0
+    assert fingerprints.with_next(docs.limit(0)).count() == 0
+    # Null and equal ids: each row is the next of exactly one other.
+    odd = spark.createDataFrame([(None, "a"), (None, "b"), (3, "c"), (3, "d"), (3, None), (9, "e")], "doc_id long, text string")
+    got = fingerprints.with_next(odd).collect()
+    assert sorted(str(r.next_text) for r in got) == sorted(str(r.text) for r in got) and len(got) == 6
+    assert {r.text for r in got if r.next_text == "e"} <= {"a", "b"}
+
+
+def plain_chains(text, anchors=frozenset(fingerprints.ANCHORS)):
+    """Word chains of a text of plain words: each common word, or the first, with the next two content words."""
+    words = re.findall(r"[0-9a-z]+", text.lower())
+    chains, last = set(), -1
+    for k, word in enumerate(words):
+        last = k if word in anchors else last
+        if word in anchors or k == 0 or k - last > fingerprints.PATIENCE:
+            chains.add((word, *[w for w in words[k + 1:] if w not in anchors][:fingerprints.CHAIN]))
+    return chains
+
+
+def test_chains_and_likeness_like_brute_force(spark, monkeypatch):
+    rng = random.Random(6)
+    vocabulary = ["the", "of", "and", "die", "und", "le"] + ["".join(rng.choices("abcdefgh", k=4)) for _ in range(60)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(1, 80))) for _ in range(60)] + ["list " * 30, "a"]
+    docs = spark.createDataFrame([(i, t, v) for i, t, v in zip(range(len(texts), 0, -1), texts, reversed(texts))],
+                                 "doc_id long, text string, version string").repartition(5)
+    monkeypatch.setattr(textarrays, "CHUNK_TEXTS", 3)
+    got = fingerprints.compare_in_order(fingerprints.with_next(docs, copies="copy").drop("next_text"), "version", "copy").collect()
+
+    def alike(one, two):
+        one, two = plain_chains(one), plain_chains(two)
+        return len(one & two) / len(one | two)
+
+    assert len(got) == len(texts)
+    for r in got:
+        k = len(texts) - r.doc_id
+        assert int(r.fingerprint.split(":")[0]) == len(plain_chains(texts[k]))
+        assert abs(r.to_version - alike(texts[k], texts[-1 - k])) < 1e-9
+        assert abs(r.to_next - alike(texts[k], texts[(k + 1) % len(texts)])) < 1e-9
 
 
 def test_archives_round_trip(spark, scratch):

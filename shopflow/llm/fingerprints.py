@@ -182,8 +182,11 @@ def with_next(docs: DataFrame, copies: str | None = None, blocks_per_shard: int
     blocks = F.when(F.get(first, own) == number, F.array(own, F.pmod(own + 1, F.lit(max(len(limits), 1))))).otherwise(F.array(own))
 
     dealt = docs.select("*", F.posexplode(blocks).alias(guest, block)).withColumn(place, F.xxhash64("text"))
-    line = Window.partitionBy(block).orderBy(guest, F.col("doc_id").desc_nulls_last(), place)
-    rows = dealt.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(line))
+    order = [F.col(guest), F.col("doc_id").desc_nulls_last(), F.col(place)]
+    line = Window.partitionBy(block).orderBy(*order)
+    # Sorted here, so that the order holds even where next_text is not used.
+    rows = dealt.repartition(block).sortWithinPartitions(block, *order)
+    rows = rows.withColumn("next_text", F.lead(F.coalesce("text", F.lit(""))).over(line))
     if copies:
         return rows.withColumn(copies, F.col(guest) > 0).drop(block, guest, place)
     return rows.where(F.col(guest) == 0).drop(block, guest, place)

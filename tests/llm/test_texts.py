@@ -55,7 +55,7 @@ def test_next_text_goes_by_descending_id(spark):
     # Null and equal ids: each row is the next of exactly one other.
     odd = spark.createDataFrame([(None, "a"), (None, "b"), (3, "c"), (3, "d"), (3, None), (9, "e")], "doc_id long, text string")
     got = fingerprints.with_next(odd).collect()
-    assert sorted(str(r.next_text) for r in got) == sorted(str(r.text) for r in got) and len(got) == 6
+    assert sorted(r.next_text for r in got) == sorted(r.text or "" for r in got) and len(got) == 6
     assert {r.text for r in got if r.next_text == "e"} <= {"a", "b"}
 
 

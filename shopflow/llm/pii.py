@@ -35,8 +35,7 @@ PROPOSED_KINDS = {
     "secret": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}",
     "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "identity": r"(?<![0-9.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9-])",
-    "contact": (r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])"
-                r"|[A-Za-z0-9._%+-]+ ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z0-9-]+)+"),
+    "contact": r"(?<![0-9+])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
 }
 # Words that announce each proposed kind.
 CUES = {
@@ -54,6 +53,14 @@ _PROPOSED = {kind: re.compile(pattern) for kind, pattern in PROPOSED_KINDS.items
 _CUES = {kind: re.compile(pattern, re.IGNORECASE) for kind, pattern in CUES.items()}
 _DIGIT = re.compile("[0-9]")
 
+# An address is looked for from its @ on, then back over its name. A search from
+# the front would start anew at every letter of a text without addresses.
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_AT = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_SPELT_AT = re.compile(r" ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z0-9-]+)+")
+# Numbers are taken whole, for the same reason; those with three more after dots may be IP addresses.
+_NUMBER = re.compile(r"[0-9]++(?P<more>(?:\.[0-9]++){3})?+")
+
 Span = tuple[str, int, int]
 
 
@@ -64,22 +71,45 @@ def passes_luhn(digits: str) -> bool:
 
 def _valid(kind: str, found: str) -> bool:
     digits = "".join(c for c in found if c in "0123456789")
-    return {"email": lambda: True, "ip": lambda: all(int(part) <= 255 for part in found.split(".")),
+    return {"email": lambda: True, "ip": lambda: all(len(p) < 4 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in found.split("."))),
             "card": lambda: 13 <= len(digits) <= 19 and passes_luhn(digits),
             "phone": lambda: 9 <= len(digits) <= 15}[kind]()
 
 
+def _addresses(text: str, rest: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Start and end of each address whose part from the @ on is matched by `rest`."""
+    last = at = 0
+    while found := rest.search(text, at):
+        start = found.start()
+        while start > last and text[start - 1] in _NAME:
+            start -= 1
+        if start < found.start():
+            yield start, found.end()
+            last = at = found.end()
+        else:
+            at = found.start() + 1
+
+
+def _places(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    if kind == "email":
+        return _addresses(text, _AT)
+    if kind == "ip":
+        return (m.span() for m in _NUMBER.finditer(text) if m["more"])
+    return (m.span() for m in _FIXED[kind].finditer(text))
+
+
 def fixed_spans(text: str) -> list[Span]:
     """Spans (kind, start, end) of checkable formats, by kind, then start."""
     kinds = [*["email"] * ("@" in text), *(["ip", "card", "phone"] if _DIGIT.search(text) else [])]
-    return [(kind, m.start(), m.end()) for kind in kinds for m in _FIXED[kind].finditer(text) if _valid(kind, m[0])]
+    return [(kind, a, b) for kind in kinds for a, b in _places(kind, text) if _valid(kind, text[a:b])]
 
 
 def proposals(text: str) -> list[Span]:
     """Every span that might be private, overlaps included."""
-    if not _DIGIT.search(text) and "(" not in text and "[" not in text:
-        return []
-    return [(kind, m.start(), m.end()) for kind, pattern in _PROPOSED.items() for m in pattern.finditer(text)]
+    spelt = [("contact", a, b) for a, b in _addresses(text, _SPELT_AT)] if "(" in text or "[" in text else []
+    if not _DIGIT.search(text):
+        return spelt
+    return [(kind, m.start(), m.end()) for kind, pattern in _PROPOSED.items() for m in pattern.finditer(text)] + spelt
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -179,11 +209,14 @@ class Judge:
         if not spans:
             return []
         scores = self.trees.score(np.array([features(text, s) for s in spans], float))
-        kept: list[Span] = []
+        kept, covered = [], bytearray(len(text))
+        for _, start, end in taken:
+            covered[start:end] = b"\1" * (end - start)
         for k in np.argsort(-scores, kind="stable"):
             kind, start, end = spans[k]
-            if scores[k] >= self.least[kind] and all(end <= a or b <= start for _, a, b in [*taken, *kept]):
+            if scores[k] >= self.least[kind] and covered.find(1, start, end) < 0:
                 kept.append(spans[k])
+                covered[start:end] = b"\1" * (end - start)
         return sorted(kept, key=lambda s: (list(PROPOSED_KINDS).index(s[0]), s[1]))
 
 
@@ -195,7 +228,8 @@ def find_private(text: Column, judge: Judge | None = None) -> Column:
 
     Fixed kinds come first, in the order of FIXED_KINDS, then the proposed
     ones; within a kind, spans are in order and do not overlap. Null and empty
-    texts have none.
+    texts have none. Texts are searched whole, in time that grows with their
+    length, however long their words and numbers are.
     """
     model = judge or Judge.fit()
     trees, least = model.trees, model.least

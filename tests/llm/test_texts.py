@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -129,6 +130,25 @@ def test_fixed_spans_follow_their_formats():
         ("email", "a.b@mail.example.com"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (212) 555-0100")]
 
 
+def test_fixed_formats_are_the_leftmost_matches():
+    rng = random.Random(4)
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", "B", "1", "25", "300", ".", "@", "@", " ", "-", "_", "+", "(", "x.y", "1.2.3.4", "é", "0001"], k=rng.randint(1, 25)))
+        for kind, pattern in pii.FIXED_KINDS.items():
+            want = [m.span() for m in re.finditer(pattern, text) if pii._valid(kind, m[0])]
+            assert [(a, b) for k, a, b in pii.fixed_spans(text) if k == kind] == want
+
+
+def test_endless_words_and_numbers_take_seconds(spark):
+    texts = ["7" * 5000 + ".1.1.1", "a" * 1_000_000 + "1", "1" * 1_000_000, "a@" * 300_000 + "1", "1.2." * 200_000, "(at" * 200_000 + "1",
+             "+1" + "(" * 500_000, "a1b2c3d4e5f6a7b8 " * 40_000, "x" * 500_000 + " [at] mail [dot] com 1", "0" * 6000 + "10.1.1.1"]
+    began = time.monotonic()
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string").coalesce(1)
+    got = {r.k: [(s.kind, s.end - s.start) for s in r.s] for r in rows.select("k", pii.find_private(F.col("text")).alias("s")).collect()}
+    assert time.monotonic() - began < 60
+    assert not {"ip", "card"} & {k for k, _ in got[0]} and got[9] == [("ip", 6008)]
+
+
 def test_judge_is_right_on_examples_it_has_not_seen():
     judge = pii.Judge.fit()
     texts, private = pii.made_up_examples(2000, seed=99)

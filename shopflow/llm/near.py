@@ -109,8 +109,15 @@ def shingles_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def common_shingles(sets: DataFrame) -> DataFrame:
-    """(node, common): how many of a set's shingles any other set has, too."""
+    """(node, common, usual): how many of a set's shingles any other set has, too, and how central the set is.
+
+    `usual` says how many sets of the same batch have a shingle of this one, in
+    thousandths and on average. Of the variants of one text, the one with the
+    fewest changes has the most.
+    """
     n = shards(sets)
+    # Both travel as one number: `usual` in the upper half.
+    upper = np.int64(32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "shingles"):
@@ -120,7 +127,10 @@ def common_shingles(sets: DataFrame) -> DataFrame:
             codes, owner = codes[order], owner[order]
             new = np.append(True, codes[1:] != codes[:-1])
             again = ~new | np.append(~new[1:], False)
-            found, times = np.unique(owner[again], return_counts=True)
+            group = np.cumsum(new) - 1
+            found, at, times = np.unique(owner[again], return_inverse=True, return_counts=True)
+            usual = np.bincount(at, np.bincount(group)[group[again]], len(found)) * 1000 / times
+            times = times + (usual.astype(np.int64) << upper)
             rows = [(k, None, found[own].tobytes(), times[own].astype(np.int64).tobytes())
                     for k, own in dealt((mix(found.view(np.uint64)) % np.uint64(n)).astype(np.int64), n)]
             # One entry per shingle goes on; where sets of this batch share it, they have been counted.
@@ -141,9 +151,10 @@ def common_shingles(sets: DataFrame) -> DataFrame:
 
     def added(node: np.ndarray, count: np.ndarray, deal: bool = False) -> pa.Table:
         found, at = np.unique(node, return_inverse=True)
-        total = np.bincount(at, count, len(found)).astype(np.int64)
+        total = np.zeros(len(found), np.int64)
+        np.add.at(total, at, count)
         if not deal:
-            return pa.table({"node": found, "common": total})
+            return pa.table({"node": found, "common": total & np.int64(2**32 - 1), "usual": total >> upper})
         rows = [(k, found[own].tobytes(), total[own].tobytes())
                 for k, own in dealt((mix(found.view(np.uint64)) % np.uint64(n)).astype(np.int64), n)]
         return pa.Table.from_pylist([dict(zip(("shard", "nodes", "counts"), r)) for r in rows], pa.schema(
@@ -154,7 +165,7 @@ def common_shingles(sets: DataFrame) -> DataFrame:
 
     schema = pa.schema([("shard", pa.int32()), ("codes", pa.binary()), ("nodes", pa.binary()), ("counts", pa.binary())])
     counted = sets.mapInArrow(count, "shard int, codes binary, nodes binary, counts binary")
-    return per_shard(per_shard(counted, judge, "shard int, nodes binary, counts binary"), total, "node long, common long")
+    return per_shard(per_shard(counted, judge, "shard int, nodes binary, counts binary"), total, "node long, common long, usual long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -189,8 +200,8 @@ def linked_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     """(node, component) of every set that is linked, directly or not, to one with a smaller number.
 
     A posting may hold thousands of variants of one text. So its sets are first
-    compared only with the one that has the least of its own, the most central
-    variant. That mostly joins them all; pairs of sets that are still apart are
+    compared only with the most central of them, whose shingles most of the
+    others have. That joins nearly all; pairs of sets that are still apart are
     then compared one by one, so no link is lost.
     """
     posted = stored(postings(sets), "postings")
@@ -202,7 +213,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
              .join(posted.groupBy("node").agg(F.collect_list("value").alias("posted")), "node"))
     posted = stored(posted.join(facts, "node"), "postings")
 
-    centre = F.max(F.struct(F.col("common") / F.col("n"), "node"))["node"].alias("centre")
+    centre = F.max(F.struct("usual", F.col("common") / F.col("n"), "node"))["node"].alias("centre")
     centres = posted.join(posted.groupBy("value").agg(centre), "value").where("node = centre")
     joined = components(confirmed(_met(posted, centres, percent, F.expr("x.node <> y.node")).distinct(), shingles, percent))
 

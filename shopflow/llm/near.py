@@ -33,6 +33,11 @@ SHINGLE, PERCENT = 5, 80
 # a longer signature of one byte a number, such pairs agree in 192 of 240 on
 # average, and in fewer than 167 about once in thirty thousand.
 LONG_COORDINATES, LONG_MATCHES = 240, 167
+# A set's parity bits, 64 to a number: each shingle flips one. Two sets differ in
+# at least as many shingles as bits, which rules out pairs without losing any.
+PARITY_BITS = 2048
+# How many sets of a posting all its others are compared with first.
+CENTRES = 4
 
 # To sort the shingles of many texts at once, a text's place in the batch takes the upper bits of a hash.
 OWNER_BITS, HASH_BITS = np.uint64(16), np.uint64(48)
@@ -63,6 +68,19 @@ def _least(codes: np.ndarray, bounds: np.ndarray, factors: np.ndarray) -> np.nda
     return np.stack([np.minimum.reduceat(codes * f, bounds) >> np.uint64(32) for f in factors], 1).astype(np.uint32)
 
 
+def _parities(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Parity bits of each set: a row per non-empty set, a column per 64 bits."""
+    width = np.uint64(PARITY_BITS // 64)
+    bit = codes >> np.uint64(65 - PARITY_BITS.bit_length())
+    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    place = owner * width + (bit >> np.uint64(6))  # rises, as a set's hashes do
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
+    found = np.zeros((len(bounds) - 1) * int(width), np.uint64)
+    if len(first):
+        found[place[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (bit & np.uint64(63)), first)
+    return found.reshape(-1, int(width)).view(np.int64)
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document its place (doc, mark), and size, identity (node) and MinHash signature of its shingle set."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,18 +111,18 @@ def postings(sets: DataFrame) -> DataFrame:
 
 
 def shingles_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, shingles, long_signature) of the documents in `wanted` (node, doc, mark), which have words."""
+    """(node, shingles, long_signature, parity) of the documents in `wanted` (node, doc, mark), which have words."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             bounds, codes = _sets(batch.column("text"), size)
             numbers = _least(codes, bounds[:-1], _FACTORS[COORDINATES:]).astype(np.uint8).view(np.int8)
-            offsets = pa.array(np.arange(len(numbers) + 1) * LONG_COORDINATES, pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), binary_array(codes.view(np.uint8), bounds * 8),
-                 pa.ListArray.from_arrays(offsets, pa.array(numbers.ravel()))], ["node", "shingles", "long_signature"])
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
+                     for x in (numbers, _parities(codes, bounds))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), binary_array(codes.view(np.uint8), bounds * 8), *lists],
+                                             ["node", "shingles", "long_signature", "parity"])
 
     rows = known(docs).join(wanted, ["doc", "mark"]).select("node", "text").mapInArrow(
-        collect, "node long, shingles binary, long_signature array<tinyint>")
+        collect, "node long, shingles binary, long_signature array<tinyint>, parity array<long>")
     return rows.dropDuplicates(["node"])
 
 
@@ -189,10 +207,12 @@ def _possible(percent: int) -> Column:
 
 
 def _met(some: DataFrame, others: DataFrame, percent: int, condition: Column) -> DataFrame:
-    """Pairs (a, b) that meet in a posting, may be alike by their sizes, and agree in enough coordinates."""
+    """Pairs (a, b) that meet in a posting, may be alike by their sizes and parity bits, and agree in enough coordinates."""
+    differ = F.aggregate(F.zip_with("x.parity", "y.parity", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, v: s + v)
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
     agree = F.aggregate(F.zip_with("x.long_signature", "y.long_signature", lambda p, q: (p == q).cast("int")),
                         F.lit(0), lambda s, v: s + v)
-    meet = (F.col("x.value") == F.col("y.value")) & condition & _possible(percent) & (agree >= LONG_MATCHES)
+    meet = (F.col("x.value") == F.col("y.value")) & condition & _possible(percent) & near & (agree >= LONG_MATCHES)
     return some.alias("x").join(others.alias("y"), meet).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
@@ -200,29 +220,36 @@ def linked_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> Da
     """(node, component) of every set that is linked, directly or not, to one with a smaller number.
 
     A posting may hold thousands of variants of one text. So its sets are first
-    compared only with the most central of them, whose shingles most of the
-    others have. That joins nearly all; pairs of sets that are still apart are
-    then compared one by one, so no link is lost.
+    compared with a few of them only: the most central one, whose shingles most
+    of the others have, and some drawn by hash, which differ from posting to
+    posting. That joins nearly all. Sets that are still apart from most of
+    their posting are then compared with each of the others, so no link is lost.
     """
     posted = stored(postings(sets), "postings")
     wanted = posted.select("node").distinct().join(sets.select("node", "doc", "mark"), "node")
     shingles = stored(shingles_of(docs, wanted, size), "shingles")
-    facts = (shingles.select("node", (F.octet_length("shingles") / 8).alias("n"), "long_signature")
+    facts = (shingles.select("node", (F.octet_length("shingles") / 8).alias("n"), "long_signature", "parity")
              .join(common_shingles(shingles.select("node", "shingles")), "node")
              .where(100 * F.col("common") >= percent * F.col("n"))
              .join(posted.groupBy("node").agg(F.collect_list("value").alias("posted")), "node"))
     posted = stored(posted.join(facts, "node"), "postings")
 
-    centre = F.max(F.struct("usual", F.col("common") / F.col("n"), "node"))["node"].alias("centre")
-    centres = posted.join(posted.groupBy("value").agg(centre), "value").where("node = centre")
-    joined = components(confirmed(_met(posted, centres, percent, F.expr("x.node <> y.node")).distinct(), shingles, percent))
+    central = F.max(F.struct("usual", F.col("common") / F.col("n"), "node"))["node"]
+    drawn = [F.max(F.struct(F.xxhash64("node", "value", F.lit(i)), "node"))["node"] for i in range(1, CENTRES)]
+    centres = posted.groupBy("value").agg(F.array_distinct(F.array(central, *drawn)).alias("nodes"))
+    centres = posted.join(centres.select("value", F.explode("nodes").alias("node")), ["value", "node"])
+    met = _met(posted, centres, percent, F.expr("x.node <> y.node"))
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    joined = components(confirmed(met, shingles, percent))
 
     apart = posted.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = apart.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    apart = stored(apart.join(several.where("least < most").select("value"), "value"), "postings")
+    parts = apart.groupBy("value", "component").count()
+    most = parts.groupBy("value").agg(F.max(F.struct("count", "component"))["component"].alias("most"), F.count("*").alias("parts"))
+    apart = stored(apart.join(most.where("parts > 1").select("value", "most"), "value"), "postings")
     # Each pair counts in the first posting that it shares, and in no other.
-    once = F.expr("x.node < y.node AND x.component <> y.component AND array_min(array_intersect(x.posted, y.posted)) = x.value")
-    rest = _met(apart, apart, percent, once)
+    once = F.expr("x.component <> y.component AND (x.node < y.node OR y.component = y.most)"
+                  " AND array_min(array_intersect(x.posted, y.posted)) = x.value")
+    rest = _met(apart.where("component <> most"), apart, percent, once)
     return components(confirmed(rest, shingles, percent).union(joined.toDF("a", "b")))
 
 

@@ -102,6 +102,47 @@ def test_variants_that_only_chains_connect(spark):
     assert {r.component for r in got} == {0}
 
 
+def test_many_variants_around_the_limit_like_brute_force(spark, monkeypatch):
+    """Variants of one text, most of them a little too far from each other: few pairs are compared in full, no link is lost."""
+    rng, base = random.Random(8), [f"word{k}" for k in range(150)]
+    texts = []
+    for i in range(300):
+        w = list(base)
+        for k in rng.sample(range(150), rng.choice([2, 4, 5, 6])):
+            w[k] = f"other{i}x{k}"
+        texts.append((i, " ".join(w)))
+    sets, group = {i: shingles(t, 4) for i, t in texts}, {i: i for i, _ in texts}
+
+    def top(i):
+        return i if group[i] == i else top(group[i])
+
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and top(a) != top(b):
+                group[max(top(a), top(b))] = min(top(a), top(b))
+    compared, confirmed = [], near.confirmed
+
+    def watched(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near, "confirmed", watched)
+    got = near.near_groups(spark.createDataFrame(texts, "doc_id long, text string"), size=4, percent=80).collect()
+    assert {r.doc: r.component for r in got} == {i: top(i) for i in group}
+    assert len({top(i) for i in group}) > 1
+    assert sum(compared) < 300 * 299 / 2 / 5
+
+
+def test_parity_bits_differ_no_more_than_the_sets():
+    rng = np.random.default_rng(4)
+    for n in (1, 40, 3000):
+        pool = np.unique(rng.integers(0, 2**63, 2 * n, dtype=np.uint64) << np.uint64(16))
+        one, other = (np.sort(rng.choice(pool, n, replace=False)) for _ in range(2))
+        parities = near._parities(np.concatenate([one, other]), np.array([0, n, 2 * n])).view(np.uint64)
+        assert np.bitwise_count(parities[0] ^ parities[1]).sum() <= len(np.setxor1d(one, other))
+        assert not np.any(near._parities(np.concatenate([one, one]), np.array([0, n, 2 * n])) - near._parities(one, np.array([0, n])))
+
+
 def test_shingle_counts_of_a_batch_are_dealt_to_all_tasks(spark, monkeypatch):
     """Sets that share all shingles within their batch: each is counted, and no task gets all the counts."""
     codes = np.arange(1, 6, dtype=np.uint64).tobytes()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.tables import free_name
 
 MAX_SHARE = 0.02
-MIN_PAGES = 4
+MIN_PAGES = 2
 
 
 def _lines(text: Column) -> Column:
@@ -29,8 +29,9 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_share: float =
     """Per site, the hashes of the lines on more than `max_share` of its pages: (site, boilerplate array).
 
     Pages with the same text count as one page, so a copied page does not
-    turn its own lines into boilerplate. `min_pages` keeps chance repeats on
-    small sites. A page of n lines can make at most n / max_share lines of its
+    turn its own lines into boilerplate. A line on a
+    single page repeats nothing, whatever its share; from `min_pages` on the
+    share alone decides, on small sites as on large ones. A page of n lines can make at most n / max_share lines of its
     site boilerplate, so the arrays stay short however large the site is.
     """
     hashes = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), _has_word), lambda line: F.xxhash64(line)))

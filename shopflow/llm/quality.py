@@ -164,12 +164,13 @@ def quality_rules(docs: DataFrame, by: Sequence[str] = ("lang", "source")) -> Da
     Null languages and sources form groups of their own; null and empty texts
     are not kept. Repeated rows are judged alike. An empty table gives an
     empty result. Input columns of the names added are replaced. The counts
-    are stored without the texts and joined to them by a hash.
+    are stored without the texts and joined to them by a hash, which also
+    says which of the `by` columns are null: hashing passes over nulls.
     """
     added = [*COUNTS, "base_failed", "distance", "kept"]
     docs = docs.drop(*added)
     key = free_name(docs, "quality_key")
-    keyed = docs.withColumn(key, F.xxhash64(*by, "text"))
+    keyed = docs.withColumn(key, F.xxhash64(*by, *[F.col(c).isNull() for c in by], "text"))
     measured = stored(measure(keyed.select(key, *by, "text")).select(key, *by, *COUNTS, "base_failed"), "quality-counts")
     judged = judge(measured, ordinary_limits(measured, by), by).dropDuplicates([key])
     return keyed.join(judged.select(key, *added), key).select(*docs.columns, *added)

@@ -60,11 +60,20 @@ def test_boilerplate_is_judged_per_site(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in lines.drop_boilerplate(docs).collect()}
     assert got[1] == ("own 1\n", 4, 2)
-    assert got[11] == ("own 11\nmenu\n\nshared", 4, 0)  # three pages are too few to tell
+    assert got[11] == ("own 11\n", 4, 2)
     assert got[20] == ("copied page\nwith lines", 2, 0)  # copies are one page
     assert got[40] == (None, 0, 0) and got[41] == ("", 1, 0)
 
 
+def test_boilerplate_depends_on_the_share_of_pages_alone(spark):
+    """Sites of 50 and 500 pages: a line on 4 % of the pages goes from both, one on a single page or on 2 % from neither."""
+    rows = [(site * 1000 + i, f"own {i}" + "\noften" * (i % 25 == 0) + "\nseldom" * (i % 50 == 1), f"site {site}")
+            for site, n in ((1, 50), (2, 500)) for i in range(n)]
+    got = lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.n_dropped} == {d for d, text, _ in rows if "often" in text}
+    assert {r.doc_id for r in got if "seldom" in r.text} == {d for d, text, _ in rows if "seldom" in text}
+
+
 def test_quality_counts_like_brute_force(docs, rows):
     want = Counter()
     for doc, text, *_ in rows:
@@ -89,6 +98,17 @@ def test_outliers_are_rejected_and_ordinary_texts_kept(spark):
     assert {r.doc_id for r in got.collect() if not r.kept} == {100, 101}
 
 
+def test_null_language_and_null_source_are_different_groups(spark):
+    """The same made-up text in two groups, of which only one finds it ordinary."""
+    ordinary = " ".join(f"{a}{b}" for a in ("ka", "lo", "mi") for b in range(30))
+    odd = " ".join(f"$$${k}###|" for k in range(90))
+    rows = [(i, f"{ordinary} {'more ' * (i % 7)}{i}", None, "en") for i in range(60)] + [(100, odd, None, "en")]
+    rows += [(200, odd, "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = quality.quality_rules(docs).where("doc_id >= 100").collect()
+    assert len(got) == 2 and len({r.distance for r in got}) == 2
+
+
 def test_clashing_columns_and_empty_tables(docs, no_docs):
     assert quality.quality_rules(docs).count() == docs.count()
     assert quality.quality_rules(docs).where("limits = 'x'").count() == docs.count()

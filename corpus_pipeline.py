@@ -3,7 +3,8 @@
 STAGES lists the stages in order. Each takes the documents that the one before
 it left, as (spark, docs, tables_dir), and returns the next ones. `run` writes
 every stage's result as Parquet below the session's shared checkpoint folder
-and reads it back, so a stage that fails can start again from the last result.
+and reads it back, so each stage starts from files that every executor can
+read. Each run starts from the first stage, in folders of its own.
 """
 
 from __future__ import annotations

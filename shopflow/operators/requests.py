@@ -21,7 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.operators.reports import MONEY, gap_fill_days, top_per_group
+from shopflow.operators.toplists import TOP_SCHEMA, best_of_block
 
+FILTER = ["shape", "k_category", "k_brand"]
+# Products of one filter choice that are ranked in one task.
+PRODUCT_BLOCK = 16_000
 _SHAPES = [(True, True), (True, False), (False, True), (False, False)]
 
 
@@ -88,45 +92,38 @@ def request_daily_revenue(requests: DataFrame, fact: DataFrame) -> DataFrame:
         "request_id", "order_date", "revenue")
 
 
+def _asked_slices(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows once for each of the given filters that they pass; '' stands for no filter."""
+    shaped = _expand_shapes(df).where("(shape < 2 OR k_category IS NOT NULL) AND (shape % 2 = 0 OR k_brand IS NOT NULL)")
+    return shaped.fillna("", ["k_category", "k_brand"]).join(keys, FILTER)
+
+
 def request_top_products(requests: DataFrame, fact: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-revenue products for every request.
 
-    Requests without a date range use whole-period totals per product. For a
-    request with a range, calendar months lying wholly inside it are read
-    from per-product monthly totals and only the partial months at its two
-    ends from daily totals, so the join emits at most (months + ~60 edge
-    days) rows per matching product rather than one per day.
+    Each choice of filters and dates is answered once, however many requests
+    make it; dates outside the fact's days don't count as a difference. The
+    products that pass a filter are dealt into blocks, and each block gives its
+    k best for every date range (``shopflow.operators.toplists``), so no row is
+    made for a request and a product that isn't among them.
     """
-    req = _requests_side(requests)
-    per_day = (fact.groupBy("product_id", "category", "brand", "order_date")
-               .agg(F.sum("item_revenue").alias("rev"), F.sum("quantity").alias("units")))
-    shaped_days = _expand_shapes(per_day).withColumn("_month", F.trunc("order_date", "month"))
-    shaped_months = (shaped_days.groupBy("shape", "k_category", "k_brand", "product_id", "_month")
-                     .agg(F.sum("rev").alias("rev"), F.sum("units").alias("units")))
-    dated = req.where(F.col("start_date").isNotNull() | F.col("end_date").isNotNull())
-    undated = req.where(F.col("start_date").isNull() & F.col("end_date").isNull())
-
-    def keys(a: DataFrame, b: DataFrame) -> list:
-        return [a["shape"] == b["shape"], a["k_category"].eqNullSafe(b["k_category"]),
-                a["k_brand"].eqNullSafe(b["k_brand"])]
-
-    month_end = F.last_day(F.col("_month"))
-    whole_month = ((dated["start_date"].isNull() | (F.col("_month") >= dated["start_date"]))
-                   & (dated["end_date"].isNull() | (month_end <= dated["end_date"])))
-    by_month = (shaped_months.join(dated, keys(shaped_months, dated) + [whole_month])
-                .select("request_id", "product_id", "rev", "units"))
-    in_range = ((dated["start_date"].isNull() | (F.col("order_date") >= dated["start_date"]))
-                & (dated["end_date"].isNull() | (F.col("order_date") <= dated["end_date"])))
-    by_day = (shaped_days.join(dated, keys(shaped_days, dated) + [in_range, ~whole_month])
-              .select("request_id", "product_id", "rev", "units"))
-    whole = (shaped_days.groupBy("shape", "k_category", "k_brand", "product_id")
-             .agg(F.sum("rev").alias("rev"), F.sum("units").alias("units")))
-    all_time = whole.join(undated, keys(whole, undated)).select("request_id", "product_id", "rev", "units")
-    per = (by_month.unionByName(by_day).unionByName(all_time)
-           .groupBy("request_id", "product_id")
-           .agg(F.sum("rev").cast(MONEY).alias("total_revenue"),
-                F.sum("units").cast("bigint").alias("total_quantity")))
-    return top_per_group(per, ["request_id"], k).select(
+    first, last = fact.agg(F.min("order_date"), F.max("order_date")).first()
+    asked = (_requests_side(requests).fillna("", ["k_category", "k_brand"])
+             .withColumn("start_date", F.greatest("start_date", F.lit(first).cast("date")))
+             .withColumn("end_date", F.least("end_date", F.lit(last).cast("date"))).where("start_date <= end_date"))
+    choices = asked.select(*FILTER, "start_date", "end_date").distinct()
+    blocks = (_asked_slices(fact.select("product_id", "category", "brand").distinct(), choices.select(*FILTER).distinct())
+              .groupBy(*FILTER).agg(F.ceil(F.count("*") / PRODUCT_BLOCK).cast("int").alias("blocks")))
+    days = fact.groupBy("product_id", "category", "brand", "order_date").agg(
+        (F.sum("item_revenue").cast(MONEY) * 100).cast("decimal(38,0)").alias("cents"), F.sum("quantity").cast("bigint").alias("units"))
+    sales = _asked_slices(days, blocks).select(
+        *FILTER, F.pmod(F.xxhash64("product_id"), "blocks").cast("int").alias("block"), "product_id", "order_date", "cents", "units")
+    ranges = choices.join(blocks, FILTER).select(
+        *FILTER, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "start_date", "end_date")
+    best = sales.groupBy(*FILTER, "block").cogroup(ranges.groupBy(*FILTER, "block")).applyInArrow(best_of_block(k), TOP_SCHEMA)
+    best = best.withColumn("total_revenue", (F.col("cents") / 100).cast(MONEY)).withColumnRenamed("units", "total_quantity")
+    choice = [*FILTER, "start_date", "end_date"]
+    return asked.join(top_per_group(best, choice, k), choice).select(
         "request_id", "rank", "product_id", "total_revenue", "total_quantity")
 
 

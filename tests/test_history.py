@@ -125,3 +125,26 @@ def test_dashboard_without_a_choice_and_without_a_match(spark):
     nothing = jobs.filtered_dashboard(spark, where, category="no such category").where("section NOT IN ('facet', 'bounds')").collect()
     assert sorted(map(tuple, nothing)) == [("kpi", "", "total_orders", "0"), ("kpi", "", "total_products_sold", "0"),
                                            ("kpi", "", "total_revenue", "0.00")]
+
+
+def test_best_products_of_date_ranges(spark):
+    """Ties, sums below zero and beyond 64 bits, and ranges partly or wholly outside the sales (made-up lines)."""
+    day, huge = dt.date(2024, 5, 1), D("99999999999999999999.00")
+    sales = [(f"P{i}", "A", "x" if i % 2 else None, day + dt.timedelta(days=i % 4), D(v), 1, f"O{i}")
+             for i, v in enumerate([5, 5, -3, huge, 7, 5, -1, 2])] + [("P3", "A", "x", day, huge, 2, "O9")]
+    fact = spark.createDataFrame(sales, "product_id string, category string, brand string, order_date date, "
+                                        "item_revenue decimal(31,2), quantity int, order_id string")
+    asked = [(1, None, None, None, None), (2, "A", "x", day, day), (3, None, "x", None, day + dt.timedelta(days=1)),
+             (4, "A", None, day + dt.timedelta(days=2), dt.date(2030, 1, 1)), (5, "", None, None, None),
+             (6, None, None, dt.date(2030, 1, 1), None), (7, None, None, None, None)]
+    logged = spark.createDataFrame(asked, "request_id long, category string, brand string, start_date date, end_date date")
+    want = []
+    for number, category, brand, start, end in asked:
+        sums = {}
+        for p, c, b, d, revenue, units, _ in sales:
+            if category in (None, c) and brand in (None, b) and (start or d) <= d <= (end or d):
+                before = sums.get(p, (0, 0))
+                sums[p] = (before[0] + revenue, before[1] + units)
+        best = sorted(sums.items(), key=lambda x: (-x[1][0], x[0]))[:3]
+        want += [(number, rank, p, *both) for rank, (p, both) in enumerate(best, start=1)]
+    assert sorted(map(tuple, requests.request_top_products(logged, fact, 3).collect())) == want

@@ -50,3 +50,10 @@ def test_product_reports_aggregate_before_the_product_join(spark):
     plan = _plan(jobs.product_summary(spark, d))
     # The product table is joined above the per-product aggregation.
     assert plan.index("LeftOuter") < plan.index("HashAggregate")
+
+
+def test_top_products_of_requests_are_ranked_before_requests_join(spark):
+    """No row is made for a request and a product that isn't among its best."""
+    plan = _plan(jobs.request_top_products(spark, helpers.tables_dir("sf0.001")))
+    assert "FlatMapCoGroupsInArrow" in plan
+    assert "request_id" not in plan[plan.index("FlatMapCoGroupsInArrow ("):].split("\n\n")[0]

@@ -5,6 +5,7 @@ API bodies and product rows below are made up for the tests.
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -149,3 +150,16 @@ def test_api_values_keep_their_text(spark):
                        ("4", "true", "?", '[1.5,"x"]', "1234567890123456789.125", None, None)]
     assert got[5][4:] == ("9" * 1000, "-25.0", "-0.0") and len(got) == 6
     assert {r.outcome: r.n_fetches for r in response_summary(responses).collect()} == {"ok": 1, "not_an_array": 4, "http_error": 1}
+
+
+def test_many_runs_are_committed_with_one_marker(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.reset()
+    before, markers = len(store.versions("products")), len(os.listdir(f"{scratch}/_log/products"))
+    rows = spark.range(1, 41).selectExpr("'P' product_id", "concat('run ', id) name", "'c' category", "'b' brand", "cast(1 as decimal(10,2)) price",
+                                         "cast(null as decimal(3,2)) rating", "0 reviews_count", "id run")
+    store.upsert_runs("products", rows, "run", "many")
+    versions = store.versions("products")[before:]
+    assert len(versions) == 40 and len([f for f in os.listdir(f"{scratch}/_log/products") if not f.startswith(".")]) <= markers + 1
+    assert [store.read("products", v).first().name for v in (versions[0], versions[6], versions[-1])] == ["run 1", "run 7", "run 40"]
+    assert [r.name for r in TableStore(spark, scratch).read("products").collect()] == ["run 40"]

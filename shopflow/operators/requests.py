@@ -72,8 +72,12 @@ def daily_slices(fact: DataFrame) -> DataFrame:
 
 def request_kpis(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Headline totals for every request; a request matching nothing gets zeros."""
-    req = _requests_side(requests)
-    m = _match(daily_slices(fact), req)
+    return kpis_of_slices(requests, daily_slices(fact))
+
+
+def kpis_of_slices(requests: DataFrame, slices: DataFrame) -> DataFrame:
+    """``request_kpis`` from the fact's daily slices."""
+    m = _match(slices, _requests_side(requests))
     per = m.groupBy("request_id").agg(F.sum("revenue").alias("r"), F.sum("orders").alias("o"),
                                        F.sum("units").alias("u"))
     return (requests.select("request_id").join(per, "request_id", "left")

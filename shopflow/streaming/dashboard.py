@@ -1,10 +1,10 @@
 """Rerun the dashboard's reports whenever readers change their filter selection.
 
 Selection changes (request_id, requested_at, category, brand, start_date,
-end_date) arrive as a stream. Each micro-batch of changes is answered in
-one set-based pass over the materialized fact -- the per-request reports
-of ``shopflow.operators.requests`` -- and the answers are appended to a
-Parquet sink, one row of headline totals per selection change.
+end_date) arrive as a stream. The fact is reduced once to its daily slices
+(``shopflow.operators.requests``), which stay cached; each micro-batch of
+changes is answered in one set-based pass over them. The answers are appended
+to a Parquet sink, one row of headline totals per selection change.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.requests import request_kpis
+from shopflow.operators.requests import daily_slices, kpis_of_slices
 
 SELECTION_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -29,12 +29,13 @@ SELECTION_SCHEMA = T.StructType([
 def start_selection_stream(spark: SparkSession, landing: str, fact: DataFrame, sink: str, checkpoint: str,
                            selections_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
     """Answer each streamed selection change with its headline totals."""
+    slices = daily_slices(fact).persist()
     changes = (spark.readStream.schema(SELECTION_SCHEMA)
                .option("maxFilesPerTrigger", selections_per_batch)
                .parquet(landing))
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
-        answers = (request_kpis(batch, fact)
+        answers = (kpis_of_slices(batch, slices)
                    .join(batch.select("request_id", "requested_at", "category", "brand", "start_date", "end_date"),
                          "request_id")
                    .withColumn("batch_id", F.lit(epoch_id).cast("bigint")))

@@ -16,7 +16,7 @@ from shopflow.operators import approx, catalog, customers, fact as fact_ops, his
 from shopflow.plans import dashboard, ingest
 from shopflow.plans.drops import ingest_drops, ingested_lines
 from shopflow.plans.service import ProductService
-from shopflow.session import scratch_folder
+from shopflow.session import ensure_settings, scratch_folder
 from shopflow.sources import api, drops, tables
 from shopflow.sources.store import TableStore
 
@@ -306,6 +306,7 @@ def order_headers_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFra
 def open_store(spark: SparkSession, tables_dir: str) -> TableStore:
     """A new store under the checkpoint root whose first version of each stored
     table is the tables folder's file (linked, not copied)."""
+    ensure_settings(spark)
     store = TableStore(spark, scratch_folder(spark, "store"))
     store.link_initial({name: tables.table_path(tables_dir, name)
                         for name in ("products", "order_headers", "order_items")})

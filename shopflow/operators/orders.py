@@ -22,6 +22,7 @@ MAX_KEY_LENGTH = 50
 # Rules a landed line can break, in the order they are judged.
 LINE_RULES = ["missing_order_id", "missing_customer_id", "missing_product_id",
               "bad_order_date", "bad_quantity", "too_long"]
+UNKNOWN_PRODUCT = "unknown_product"
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def judge_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Typed lines whose violation also covers products missing from the catalog."""
     typed = known_flag(typed_lines(lines), catalog)
     violation = F.coalesce(F.col("violation"),
-                           F.when(~F.col("_known"), F.lit("unknown_product")))
+                           F.when(~F.col("_known"), F.lit(UNKNOWN_PRODUCT)))
     return typed.withColumn("violation", violation).drop("_known")
 
 
@@ -73,15 +74,19 @@ def batch_violations(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def file_verdicts(judged: DataFrame) -> DataFrame:
     """One row per landed file: lines_in, 'loaded' or 'rejected', and the rule
-    that the first bad line breaks."""
-    first_bad = F.min(F.when(F.col("violation").isNotNull(), F.struct("line_no", "violation")))
+    that the first bad line breaks.
+
+    A bad line is one number, its line number and then its rule: Spark sums up
+    numbers by hashing, but would sort all lines for the least of a text.
+    """
+    rules = F.array(*map(F.lit, sorted([*LINE_RULES, UNKNOWN_PRODUCT])))
+    bad = F.col("line_no").cast("bigint") * 16 + F.array_position(rules, F.col("violation"))
     return (judged.groupBy("file_name", "landed_at")
-            .agg(F.count(F.lit(1)).alias("lines_in"),
-                 first_bad.alias("_bad"))
+            .agg(F.count(F.lit(1)).alias("lines_in"), F.min(bad).alias("_bad"))
             .select("file_name", "landed_at", "lines_in",
                     F.when(F.col("_bad").isNotNull(), F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
-                    F.col("_bad.violation").alias("reject_reason"),
-                    F.col("_bad.line_no").cast("bigint").alias("reject_line_no")))
+                    F.get(rules, (F.col("_bad").bitwiseAND(15) - 1).cast("int")).alias("reject_reason"),
+                    F.shiftright("_bad", 4).alias("reject_line_no")))
 
 
 def header_extract(lines: DataFrame) -> DataFrame:

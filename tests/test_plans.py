@@ -1,9 +1,11 @@
 """Physical-plan properties that matter at scale."""
 
 from shopflow import jobs
+from shopflow.operators import orders
 from shopflow.plans import dashboard
 from shopflow.session import scratch_folder
 
+import fixture_data as fx
 import helpers
 
 
@@ -57,3 +59,23 @@ def test_top_products_of_requests_are_ranked_before_requests_join(spark):
     plan = _plan(jobs.request_top_products(spark, helpers.tables_dir("sf0.001")))
     assert "FlatMapCoGroupsInArrow" in plan
     assert "request_id" not in plan[plan.index("FlatMapCoGroupsInArrow ("):].split("\n\n")[0]
+
+
+def test_small_cached_tables_take_few_partitions(spark):
+    cached = jobs.catalog_clean(spark, helpers.tables_dir("sf0.001")).persist()
+    try:
+        cached.count()
+        assert cached.rdd.getNumPartitions() == 1
+    finally:
+        cached.unpersist()
+
+
+def test_file_verdicts_do_not_sort_the_lines(spark):
+    # The broken lines are made up for the test.
+    day = fx.LANDED
+    lines = fx.lines(spark, [("a.csv", 7, day, None, "C1", "2024-02-27", "P1", "2"), ("a.csv", 5, day, "O1", "C1", "2024-02-27", "P1", "x"),
+                             ("b.csv", 2, day, "O1", "C1", "2024-02-27", "P1", "2")])
+    verdicts = orders.file_verdicts(orders.typed_lines(lines))
+    assert "SortAggregate" not in _plan(verdicts)
+    assert sorted((r.file_name, r.status, r.reject_reason, r.reject_line_no) for r in verdicts.collect()) == [
+        ("a.csv", "rejected", "bad_quantity", 5), ("b.csv", "loaded", None, None)]

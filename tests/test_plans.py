@@ -4,6 +4,8 @@ from shopflow import jobs
 from shopflow.operators import orders
 from shopflow.plans import dashboard
 from shopflow.session import scratch_folder
+from shopflow.sources.store import TableStore
+from shopflow.streaming.reports import DAILY, RunningTotals
 
 import fixture_data as fx
 import helpers
@@ -79,3 +81,11 @@ def test_file_verdicts_do_not_sort_the_lines(spark):
     assert "SortAggregate" not in _plan(verdicts)
     assert sorted((r.file_name, r.status, r.reject_reason, r.reject_line_no) for r in verdicts.collect()) == [
         ("a.csv", "rejected", "bad_quantity", 5), ("b.csv", "loaded", None, None)]
+
+
+def test_totals_without_rows_start_no_python_workers(spark, scratch):
+    store = TableStore(spark, scratch)
+    RunningTotals(store)
+    rows = store.read(DAILY)
+    assert rows.schema.names == ["order_date", "revenue"] and rows.count() == 0
+    assert "ExistingRDD" not in _plan(rows)

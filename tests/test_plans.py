@@ -89,3 +89,12 @@ def test_totals_without_rows_start_no_python_workers(spark, scratch):
     rows = store.read(DAILY)
     assert rows.schema.names == ["order_date", "revenue"] and rows.count() == 0
     assert "ExistingRDD" not in _plan(rows)
+
+
+def test_line_scans_are_split_into_small_tasks(spark):
+    """Also in a session that someone else has set up with Spark's usual sizes."""
+    for name in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
+        spark.conf.set(f"spark.sql.{name}", "128m")
+    jobs.duplicate_order_lines(spark, helpers.tables_dir("sf0.001"))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"

@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,8 +115,9 @@ def ingest_feed_catalog(store: TableStore, raw_feeds: DataFrame) -> CatalogLoad:
 def valid_api_rows(responses: DataFrame) -> DataFrame:
     """The cleaned products of every fetch that would be applied, with seq and fetched_at."""
     runs = cat.clean_catalog_wide(parse_api_payloads(responses), keys=["seq", "product_id"], order=["seq", "pos"])
-    broken = runs.where(cat.catalog_violations(runs) > 0).select("seq").distinct()
-    return cat.narrow_catalog(runs.join(broken, "seq", "left_anti"), ["seq", "fetched_at"])
+    # Counted beside the rows rather than joined to them: a join would parse every body twice.
+    worst = F.max(cat.catalog_violations(runs)).over(Window.partitionBy("seq"))
+    return cat.narrow_catalog(runs.withColumn("_worst", worst).where("_worst = 0"), ["seq", "fetched_at"])
 
 
 def valid_feed_catalog(raw_feeds: DataFrame) -> DataFrame | None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopflow.schemas import PRODUCT_FIELDS
 from shopflow.sources.jsontext import products_of_array
 
+
 def fetch_outcome(status: Column, objects: Column) -> Column:
     """'connection_failed', 'http_error', 'not_an_array' or 'ok'."""
     return (F.when(status.isNull(), F.lit("connection_failed"))
@@ -24,10 +25,16 @@ def fetch_outcome(status: Column, objects: Column) -> Column:
 
 
 def classify_fetches(responses: DataFrame) -> DataFrame:
-    """Each fetch with its outcome and the products of its body (NULL unless ok)."""
+    """Each fetch with its outcome and the products of its body (NULL unless ok).
+
+    Stored bodies compress so well that one file split holds very many of them.
+    They are dealt anew by their size, so that no task parses more than a few.
+    Spark would parse a body again for each filter by what it holds, unless the
+    function counts as one that may not be repeated.
+    """
     body = F.when(F.col("status") < 400, F.col("body"))
-    return (responses
-            .withColumn("objects", products_of_array(body))
+    return (responses.hint("rebalance")
+            .withColumn("objects", products_of_array.asNondeterministic()(body))
             .withColumn("outcome", fetch_outcome(F.col("status"), F.col("objects"))))
 
 

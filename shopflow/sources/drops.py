@@ -3,6 +3,9 @@
 A drop holds up to two JSON product feeds and one order CSV:
 ``drop_id, landed_at, products_source_1, products_source_2, orders`` and
 ``date_format``, how its sender writes order dates (NULL: ISO).
+
+Stored texts compress well, so one file split holds very many of them. They are
+dealt anew by their size before they are read, and each feed is parsed once.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def read_drop_folders(spark: SparkSession, path: str, date_format: str | None =
 
 def drop_records(drops: DataFrame) -> DataFrame:
     """(drop_id, record_no, order_id, ...) of all order CSVs, every field as text."""
-    lines = drops.where("orders IS NOT NULL").select(
+    lines = drops.where("orders IS NOT NULL").select("drop_id", "orders").hint("rebalance").select(
         F.col("drop_id").alias("file_name"), F.posexplode(F.split("orders", "\n")).alias("line", "value"))
     return csv_records(lines, ORDER_CSV_FIELDS).withColumnRenamed("file_name", "drop_id").drop("line")
 
@@ -56,8 +59,8 @@ def drop_products(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A feed is a JSON array of objects or holds one object per line.
     """
-    files = drops.select("drop_id", F.posexplode(F.array(*FEEDS)).alias("feed_rank", "text")).where("text IS NOT NULL")
-    read = files.select("drop_id", (F.col("feed_rank") + 1).alias("feed_rank"), products_of_feed("text").alias("products"))
+    files = drops.select("drop_id", F.posexplode(F.array(*FEEDS)).alias("feed_rank", "text")).where("text IS NOT NULL").hint("rebalance")
+    read = files.select("drop_id", (F.col("feed_rank") + 1).alias("feed_rank"), products_of_feed.asNondeterministic()("text").alias("products"))
     rows = read.select("drop_id", "feed_rank", F.posexplode("products").alias("pos", "p"))
     return (rows.select("drop_id", "feed_rank", "pos", *[F.col(f"p.{f}").alias(f) for f in PRODUCT_FIELDS]),
             read.where("products IS NULL").select("drop_id").distinct())

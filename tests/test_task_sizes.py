@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopflow.plans.ingest import valid_api_rows
 from shopflow.sources.api import classify_fetches
+from shopflow.sources.drops import drop_records
 
 
 @contextlib.contextmanager
@@ -44,6 +45,14 @@ def test_response_bodies_are_dealt_to_tasks_by_size(spark):
     assert len({r.task for r in tasks}) > 2
 
 
+def test_order_csvs_are_dealt_to_tasks_by_size(spark):
+    rng = random.Random(2)  # made-up order ids
+    rows = [(i, "order_id\n" + "\n".join(rng.randbytes(20).hex() for _ in range(100))) for i in range(40)]
+    drops = spark.createDataFrame(rows, "drop_id bigint, orders string").coalesce(1)
+    assert drop_records(drops).count() == 4000
+    assert "REBALANCE" in drop_records(drops)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bodies_are_parsed_once_to_find_the_valid_runs(spark):
     rows = [(1, 200, '[{"product_id": "A", "name": "a"}, {"product_id": "B", "name": "b"}]'),
             (2, 200, json.dumps([{"product_id": "C", "name": "c"}, {"product_id": "D" * 51, "name": "too long an id"}])),

@@ -5,7 +5,9 @@ a sort-merge join into a broadcast join once the real size of a side is
 known, splits skewed join partitions (one product may carry a tenth of all
 order lines), and coalesces small shuffle partitions. Order lines and catalog
 rows are short and compress well, so Spark's usual partition sizes hold many
-millions of them. Smaller ones bound the memory that a task sorts or groups in.
+millions of them. Smaller ones bound the memory that a task sorts or groups in,
+and what it reads of a cached table. Shuffles start with many partitions, since
+adaptive execution merges small ones but does not divide large ones.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "400",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "8m",
     # Cached tables take as many partitions as their rows need, not one for each shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",

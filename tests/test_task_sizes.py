@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from shopflow.plans.ingest import valid_api_rows
+from shopflow.session import ensure_settings
 from shopflow.sources.api import classify_fetches
 from shopflow.sources.drops import drop_records
 
@@ -61,3 +62,10 @@ def test_bodies_are_parsed_once_to_find_the_valid_runs(spark):
     valid = valid_api_rows(fetches)
     assert sorted((r.seq, r.product_id, r.name) for r in valid.collect()) == [(1, "A", "a"), (1, "B", "b"), (3, "A", "new")]
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_tables_are_read_in_small_splits(spark, scratch):
+    spark.range(2_000_000).select(F.rand(1)).coalesce(1).write.parquet(scratch + "/numbers")
+    with settings(spark, **{"spark.sql.files.minPartitionNum": "1"}):
+        ensure_settings(spark)
+        assert spark.read.parquet(scratch + "/numbers").rdd.getNumPartitions() >= 2

@@ -61,13 +61,21 @@ def _match(slices: DataFrame, req: DataFrame) -> DataFrame:
 
 
 def daily_slices(fact: DataFrame) -> DataFrame:
-    """Revenue, units and distinct orders per (shape, category, brand, day)."""
+    """Revenue, units and distinct orders per (shape, category, brand, day).
+
+    An order counts once in each slice: at the first of its rows there. So the
+    orders are summed up like revenue, and no task holds the ids of a slice's orders.
+    """
     per_order = (fact.groupBy("order_id", "category", "brand", "order_date")
                  .agg(F.sum("item_revenue").alias("rev"), F.sum("quantity").alias("units")))
-    return (_expand_shapes(per_order)
+
+    def first_of(*keys: str) -> Column:
+        return (F.row_number().over(Window.partitionBy("order_id", "order_date", *keys).orderBy("category", "brand")) == 1).cast("int")
+
+    firsts = per_order.select("*", F.array(first_of(), first_of("brand"), first_of("category"), F.lit(1)).alias("firsts"))
+    return (_expand_shapes(firsts)
             .groupBy("shape", "k_category", "k_brand", "order_date")
-            .agg(F.sum("rev").alias("revenue"), F.sum("units").alias("units"),
-                 F.countDistinct("order_id").alias("orders")))
+            .agg(F.sum("rev").alias("revenue"), F.sum("units").alias("units"), F.sum(F.get("firsts", "shape")).alias("orders")))
 
 
 def request_kpis(requests: DataFrame, fact: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import helpers
 from shopflow import jobs
+from shopflow.operators.requests import daily_slices
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -23,3 +24,18 @@ def test_reports_add_up_to_the_headline_totals(spark, folder):
     assert months[0] == k.total_revenue and months[1] == k.total_orders
     shares = jobs.category_share(spark, d).agg(F.sum("share")).first()[0]
     assert abs(shares - 1.0) < 1e-9
+
+
+def test_orders_of_a_slice_are_counted_without_keeping_their_ids(spark):
+    """Made-up lines: one order with two categories and brands, and another that shares one of each."""
+    rows = [("O1", "Toys", "A", 1), ("O1", "Toys", "B", 2), ("O1", "Garden", "A", 3), ("O1", None, None, 4), ("O2", "Toys", "A", 5)]
+    fact = spark.createDataFrame(rows, "order_id string, category string, brand string, quantity int").withColumns(
+        {"order_date": F.lit("2024-01-05").cast("date"), "item_revenue": F.col("quantity").cast("decimal(21,2)")})
+    slices = daily_slices(fact)
+    assert "distinct" not in slices._jdf.queryExecution().executedPlan().toString()
+    found = {(r.shape, r.k_category, r.k_brand): (int(r.revenue), r.units, r.orders) for r in slices.collect()}
+    assert found == {
+        (0, None, None): (15, 15, 2),
+        (1, None, "A"): (9, 9, 2), (1, None, "B"): (2, 2, 1), (1, None, None): (4, 4, 1),
+        (2, "Toys", None): (8, 8, 2), (2, "Garden", None): (3, 3, 1), (2, None, None): (4, 4, 1),
+        (3, "Toys", "A"): (6, 6, 2), (3, "Toys", "B"): (2, 2, 1), (3, "Garden", "A"): (3, 3, 1), (3, None, None): (4, 4, 1)}

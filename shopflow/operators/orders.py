@@ -39,12 +39,12 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     violation = (F.when(F.col("order_id").isNull(), F.lit("missing_order_id"))
                  .when(F.col("customer_id").isNull(), F.lit("missing_customer_id"))
                  .when(F.col("product_id").isNull(), F.lit("missing_product_id"))
-                 .when(date.isNull(), F.lit("bad_order_date"))
-                 .when(qty.isNull(), F.lit("bad_quantity"))
+                 .when(F.col("order_date_parsed").isNull(), F.lit("bad_order_date"))
+                 .when(F.col("quantity_parsed").isNull(), F.lit("bad_quantity"))
                  .when(too_long, F.lit("too_long")))
+    # The rules look at the parsed columns, so that no text is parsed again for them.
     return (lines
-            .withColumn("order_date_parsed", date)
-            .withColumn("quantity_parsed", qty)
+            .withColumns({"order_date_parsed": date, "quantity_parsed": qty})
             .withColumn("violation", violation))
 
 

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from shopflow.operators.orders import typed_lines
 from shopflow.plans.ingest import valid_api_rows
 from shopflow.session import ensure_settings
 from shopflow.sources.api import classify_fetches
@@ -69,3 +70,14 @@ def test_tables_are_read_in_small_splits(spark, scratch):
     with settings(spark, **{"spark.sql.files.minPartitionNum": "1"}):
         ensure_settings(spark)
         assert spark.read.parquet(scratch + "/numbers").rdd.getNumPartitions() >= 2
+
+
+def test_order_lines_are_judged_without_parsing_them_again(spark):
+    """Made-up lines, of which the second has no real day and the third no whole number."""
+    lines = spark.range(3).select(
+        *[F.concat(F.lit("X"), "id").alias(c) for c in ("order_id", "customer_id", "product_id")],
+        F.when(F.col("id") == 1, "2024-02-30").otherwise(F.concat(F.lit("2024-01-0"), F.col("id") + 1)).alias("order_date"),
+        F.when(F.col("id") == 2, "1.5").otherwise(F.col("id").cast("string")).alias("quantity"))
+    typed = typed_lines(lines)
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    assert [r.violation for r in typed.orderBy("order_id").collect()] == [None, "bad_order_date", "bad_quantity"]

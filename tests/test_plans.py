@@ -96,5 +96,5 @@ def test_line_scans_are_split_into_small_tasks(spark):
     for name in ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"):
         spark.conf.set(f"spark.sql.{name}", "128m")
     jobs.duplicate_order_lines(spark, helpers.tables_dir("sf0.001"))
-    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
